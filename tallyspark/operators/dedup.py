@@ -15,7 +15,8 @@ class Latest:
     conflicts: DataFrame   # keys whose latest ``order_col`` carries different values
 
 
-def latest_per_key(df: DataFrame, key: str, order_col: str, values: Sequence[str]) -> Latest:
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order_col: str,
+                   values: Sequence[str]) -> Latest:
     """Keep, per key, the row with the greatest ``order_col``.
 
     Exact copies count once.  Keys where different rows share the greatest
@@ -24,17 +25,21 @@ def latest_per_key(df: DataFrame, key: str, order_col: str, values: Sequence[str
     map-side, so a hot key is cheap); conflicts are the rows at the winning
     time whose values differ from the winner.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     vals = list(values)
-    best = (df.groupBy(key)
+    best = (df.groupBy(*keys)
             .agg(F.max(F.struct(F.col(order_col), *[F.col(v) for v in vals])).alias("_w")))
-    rows = best.select(key, *[F.col(f"_w.{c}").alias(c) for c in [order_col, *vals]])
+    rows = best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in [order_col, *vals]])
     differs = None
     for v in vals:
         d = ~F.col(f"d.{v}").eqNullSafe(F.col(f"b._w.{v}"))
         differs = d if differs is None else (differs | d)
-    conflicts = (df.alias("d")
-                 .join(best.alias("b"), F.col(f"d.{key}") == F.col(f"b.{key}"))
+    on = None
+    for k in keys:
+        e = F.col(f"d.{k}") == F.col(f"b.{k}")
+        on = e if on is None else (on & e)
+    conflicts = (df.alias("d").join(best.alias("b"), on)
                  .where((F.col(f"d.{order_col}") == F.col(f"b._w.{order_col}")) & differs)
-                 .select(F.col(f"d.{key}").alias(key))
+                 .select(*[F.col(f"d.{k}").alias(k) for k in keys])
                  .distinct())
     return Latest(rows, conflicts)

@@ -56,6 +56,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it
+    (HDFS, object stores and local disks alike)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath))
+    except Exception:
+        pass
     try:
         spark.read.format("parquet").schema(T.StructType([])).load(path)
         return True
@@ -94,29 +103,43 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
     return True
 
 
-def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Append ``df`` to the table at ``path`` and return the rows written.
+def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                metrics: dict | None = None) -> dict:
+    """Append ``df`` to the table at ``path``.
 
-    The count comes from an observation on the write itself, so the rows are
-    computed once.
+    Returns ``rows`` written plus any aggregate ``metrics``, observed on the
+    write itself so the rows are computed once.
     """
     obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
-    w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    aggs = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in (metrics or {}).items()]
+    w = df.observe(obs, *aggs).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return int(obs.get.get("rows", 0) or 0)
+    result = dict(obs.get)
+    result["rows"] = int(result.get("rows", 0) or 0)
+    return result
 
 
-def replace_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+def replace_rows(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                 metrics: dict | None = None, schema: T.StructType | None = None) -> dict:
     """Overwrite the whole table with ``df`` (static overwrite: partitions that
-    ``df`` has no rows for disappear too).  ``df`` must not read ``path``."""
+    ``df`` has no rows for disappear too).
+
+    For rebuilds whose contents do not depend on the old table: a stop during
+    the overwrite is repaired by running the rebuild again.  ``df`` must not
+    read ``path``.  Returns ``rows`` plus any aggregate ``metrics``."""
+    if schema is not None:
+        df = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
     obs = Observation(f"replace_{uuid.uuid4().hex[:8]}")
-    w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    aggs = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in (metrics or {}).items()]
+    w = df.observe(obs, *aggs).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     w.parquet(path)
-    return int(obs.get.get("rows", 0) or 0)
+    result = dict(obs.get)
+    result["rows"] = int(result.get("rows", 0) or 0)
+    return result
 
 
 _LOG_SCHEMA = T.StructType([
@@ -150,30 +173,33 @@ def _overwrite_from(spark: SparkSession, stage: str, path: str, schema: T.Struct
 
 def publish(df: DataFrame, path: str, schema: T.StructType,
             partition_by: Sequence[str] = (), dynamic: bool = False,
-            before_overwrite=None) -> int:
+            before_overwrite=None, metrics: dict | None = None) -> dict:
     """Replace the table at ``path`` with ``df`` through a staged copy.
 
     ``df`` may read the target itself: it is fully written to the stage before
     the target is touched.  With ``dynamic`` only the partitions present in
-    ``df`` are replaced.  Returns the rows published.  ``before_overwrite`` is
-    called between staging and overwriting (used to simulate a stop there).
+    ``df`` are replaced.  Returns the observed metrics of the published rows:
+    ``rows`` plus any aggregate columns given in ``metrics``.
+    ``before_overwrite`` is called between staging and overwriting.
     """
     spark = df.sparkSession
     run_id = uuid.uuid4().hex
     stage = f"{_staging_root(path)}/{run_id}"
     ordered = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
     obs = Observation(f"stage_{run_id[:8]}")
-    w = ordered.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    aggs = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in (metrics or {}).items()]
+    w = ordered.observe(obs, *aggs).write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(stage)
-    rows = int(obs.get.get("rows", 0) or 0)
+    result = dict(obs.get)
+    result["rows"] = int(result.get("rows", 0) or 0)
     _log(spark, path, run_id, "staged", stage, dynamic)
     if before_overwrite is not None:
         before_overwrite()
     _overwrite_from(spark, stage, path, schema, partition_by, dynamic)
     _log(spark, path, run_id, "published", stage, dynamic)
-    return rows
+    return result
 
 
 def recover_publishes(spark: SparkSession, path: str, schema: T.StructType,
