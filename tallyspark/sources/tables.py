@@ -180,7 +180,8 @@ def publish(df: DataFrame, path: str, schema: T.StructType,
     the target is touched.  With ``dynamic`` only the partitions present in
     ``df`` are replaced.  Returns the observed metrics of the published rows:
     ``rows`` plus any aggregate columns given in ``metrics``.
-    ``before_overwrite`` is called between staging and overwriting.
+    ``before_overwrite(stage_path)`` is called between staging and
+    overwriting (a stop there is what ``recover_publishes`` repairs).
     """
     spark = df.sparkSession
     run_id = uuid.uuid4().hex
@@ -196,7 +197,7 @@ def publish(df: DataFrame, path: str, schema: T.StructType,
     result["rows"] = int(result.get("rows", 0) or 0)
     _log(spark, path, run_id, "staged", stage, dynamic)
     if before_overwrite is not None:
-        before_overwrite()
+        before_overwrite(stage)
     _overwrite_from(spark, stage, path, schema, partition_by, dynamic)
     _log(spark, path, run_id, "published", stage, dynamic)
     return result
