@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.jobs import inputs
-from tallyspark.plans import models
+from tallyspark.plans import model_job, models
+from tallyspark.workspace import new_run_dir
 
 # Report date of the fixed-date mart: the 90 days up to the end of 2024.
 AS_OF_MART = dt.date(2024, 12, 31)
@@ -47,3 +48,19 @@ def top_customers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount and row count per sale day, all days."""
     return models.daily_totals(inputs.raw_sales(spark, data_dir))
+
+
+def build_sales_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish staging, monthly revenue v1 and v2 and the mart; report row counts."""
+    return model_job.build_sales_models(
+        spark, inputs.raw_sales(spark, data_dir), inputs.raw_customers(spark, data_dir),
+        new_run_dir(spark, "build_sales_models"))
+
+
+BUILD_SALES_MODELS_SQL = f"""
+SELECT 'stg_sales' AS model, count(*) AS row_count FROM ({models.STAGE_SALES_SQL})
+UNION ALL SELECT 'stg_customers', count(*) FROM ({models.STAGE_CUSTOMERS_SQL})
+UNION ALL SELECT 'monthly_revenue_v1', count(*) FROM ({models.MONTHLY_REVENUE_SQL})
+UNION ALL SELECT 'monthly_revenue_v2', count(*) FROM ({models.MONTHLY_REVENUE_METRICS_SQL})
+UNION ALL SELECT 'top_customers', count(*) FROM ({models.TOP_CUSTOMERS_90D_SQL})
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def insert_missing(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -14,10 +15,23 @@ def insert_missing(target: DataFrame, source: DataFrame, key: Sequence[str]) ->
     return target.unionByName(new.select(*target.columns))
 
 
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+def _null_safe_anti(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in key])
+    cond = None
+    for k in key:
+        e = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = e if cond is None else (cond & e)
+    return left.join(r, cond, "left_anti")
+
+
+def upsert(target: DataFrame, source: DataFrame, key: Sequence[str],
+           null_safe: bool = False) -> DataFrame:
     """Matched keys take the source row, new keys are inserted, target-only
-    keys keep their row."""
-    kept = target.join(source.select(*key), list(key), "left_anti")
+    keys keep their row.  With ``null_safe`` a NULL key matches a NULL key."""
+    if null_safe:
+        kept = _null_safe_anti(target, source, key)
+    else:
+        kept = target.join(source.select(*key), list(key), "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 
