@@ -35,15 +35,16 @@ def sum_money(c: Column | str) -> Column:
 def ratio_to_cents(total: Column | str, n: Column | str, precision: int = 14) -> Column:
     """total / n rounded to cents, half away from zero; NULL when n is 0.
 
-    With c = |total| in cents, the rounded quotient is floor((2c + n) / 2n).
-    The floor is taken exactly as (x - x mod 2n) / 2n, which divides evenly,
-    so the result is exact for any decimal(38,2) total.
+    With T = |total| and the count n, the rounded value is
+    floor((2T + n/100) / (2n/100)) cents.  The floor is taken exactly as
+    (x - x mod y) with x = 2T + n/100 and y = 2n/100, which is a whole
+    multiple of y, so dividing it by 2n is exact: no intermediate decimal
+    rounding can move the last cent.  Exact for |total| below 10^31.
     """
     t = _col(total)
     cnt = _col(n).cast("decimal(20,0)")
-    cents = (F.abs(t) * 100).cast("decimal(38,0)")
-    x = (cents * 2 + cnt).cast("decimal(38,0)")
-    two_n = (cnt * 2).cast("decimal(38,0)")
-    q = ((x - F.pmod(x, two_n)) / two_n).cast("decimal(38,0)")
-    signed = F.when(t < 0, -q).otherwise(q)
-    return F.when(cnt != 0, (signed / 100).cast(f"decimal({precision},2)"))
+    x = (F.abs(t).cast("decimal(38,2)") * 2 + cnt * F.lit(0.01).cast("decimal(3,2)"))
+    y = cnt * F.lit(0.02).cast("decimal(3,2)")
+    r = (x - F.pmod(x, y)) / (cnt * 2)
+    signed = F.when(t < 0, -r).otherwise(r)
+    return F.when(cnt != 0, signed.cast(f"decimal({precision},2)"))
