@@ -15,12 +15,17 @@ def trailing_window(df: DataFrame, date_col: str, days: int,
     """Rows dated on or after ``anchor - days`` (so ``days + 1`` dates).
 
     Without an explicit ``anchor`` the window ends at the latest non-NULL date
-    of ``df`` itself, computed once as a scalar subquery (a one-row
-    aggregate), so no join is needed.  ``upper_bound`` also drops rows dated
-    after the anchor.
+    of ``df`` itself.  That one value is computed first (a one-row aggregate
+    over a single column) and the window is then applied as a literal bound,
+    which Spark pushes into the Parquet scan so that row groups outside the
+    window are skipped.  ``upper_bound`` also drops rows dated after the
+    anchor.  With no dated rows at all the window is empty.
     """
     if anchor is None:
-        anchor = df.select(F.max(date_col)).scalar()
+        latest = df.agg(F.max(date_col).alias("a")).first().a
+        if latest is None:
+            return df.where(F.lit(False))
+        anchor = F.lit(latest)
     cond = F.col(date_col) >= F.date_sub(anchor, days)
     if upper_bound:
         cond = cond & (F.col(date_col) <= anchor)
