@@ -26,7 +26,7 @@ def _reversed(c: str, dtype: T.DataType) -> Column:
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order_col: str,
-                   values: Sequence[str]) -> Latest:
+                   values: Sequence[str], with_conflict_flag: bool = False) -> Latest:
     """Keep, per key, the row with the greatest ``order_col``.
 
     Exact copies count once; keys where different rows share the greatest
@@ -37,7 +37,8 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order_col: str,
     reversed ordering of the values picks the smallest one; they differ
     exactly when the latest rows disagree.  The aggregation combines
     map-side, so a key on a third of all rows costs one partial row per task.
-    Value types without a reversed ordering fall back to a join.
+    Value types without a reversed ordering fall back to a join.  With
+    ``with_conflict_flag`` the rows also carry a boolean ``_conflict``.
     """
     keys = [key] if isinstance(key, str) else list(key)
     vals = list(values)
@@ -48,10 +49,12 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order_col: str,
                             *[_reversed(v, types[v]).alias(v) for v in vals],
                             *[F.col(v).alias(f"_raw_{v}") for v in vals])).alias("_lo")
         best = df.groupBy(*keys).agg(hi, lo)
-        rows = best.select(*keys, *[F.col(f"_hi.{c}").alias(c) for c in [order_col, *vals]])
         same = F.lit(True)
         for v in vals:
             same = same & F.col(f"_hi.{v}").eqNullSafe(F.col(f"_lo._raw_{v}"))
+        extra = [(~same).alias("_conflict")] if with_conflict_flag else []
+        rows = best.select(*keys, *[F.col(f"_hi.{c}").alias(c) for c in [order_col, *vals]],
+                           *extra)
         conflicts = best.where(~same).select(*keys)
         return Latest(rows, conflicts)
     best = df.groupBy(*keys).agg(hi)
@@ -66,4 +69,8 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order_col: str,
                  .where((F.col(f"d.{order_col}") == F.col(f"b._hi.{order_col}")) & differs)
                  .select(*[F.col(f"d.{k}").alias(k) for k in keys])
                  .distinct())
+    if with_conflict_flag:
+        flagged = conflicts.withColumn("_conflict", F.lit(True))
+        rows = (rows.join(flagged, keys, "left")
+                .withColumn("_conflict", F.coalesce("_conflict", F.lit(False))))
     return Latest(rows, conflicts)

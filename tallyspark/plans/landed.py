@@ -35,6 +35,7 @@ from tallyspark.operators.merge import unseen
 from tallyspark.plans import control
 from tallyspark.sources.tables import (
     append_rows,
+    partition_values,
     publish,
     read_or_empty,
     recover_publishes,
@@ -63,16 +64,22 @@ class LoadResult:
     failed: str | None = None
 
 
-def clean_source(landed: DataFrame, as_of: dt.datetime | None = None) -> CleanSource:
-    """S(as_of): the latest delivery of each id landed before ``as_of``."""
+def clean_source(landed: DataFrame, as_of: dt.datetime | None = None,
+                 materialize: bool = True) -> CleanSource:
+    """S(as_of): the latest delivery of each id landed before ``as_of``.
+
+    With ``materialize`` the per-id result is checkpointed once, so the
+    validation and the load read the same snapshot and the feed is
+    aggregated a single time."""
     src = landed if as_of is None else landed.where(F.col("landed_at") < F.lit(as_of))
-    latest = latest_per_key(src, KEY, "landed_at", VALUES)
+    latest = latest_per_key(src, KEY, "landed_at", VALUES, with_conflict_flag=True)
+    per_id = latest.rows.checkpoint(eager=True) if materialize else latest.rows
     valid = F.col(VALUES[0]).isNotNull()
     for c in VALUES[1:]:
         valid = valid & F.col(c).isNotNull()
-    return CleanSource(latest.rows.where(valid).select(*COLUMNS),
-                       latest.rows.where(~valid).select(*COLUMNS, "landed_at"),
-                       latest.conflicts)
+    return CleanSource(per_id.where(valid).select(*COLUMNS),
+                       per_id.where(~valid).select(*COLUMNS, "landed_at"),
+                       per_id.where(F.col("_conflict")).select(KEY))
 
 
 def check_source(src: CleanSource) -> None:
@@ -93,6 +100,22 @@ def target_watermark(target: DataFrame) -> dt.date:
     return target.agg(F.coalesce(F.max("sale_date"), F.lit(EPOCH_WATERMARK)).alias("w")).first().w
 
 
+def stored_watermark(spark: SparkSession, path: str) -> dt.date:
+    """Latest sale date of the stored target, reading only its newest month.
+
+    The month partitions are listed from the folder names, and only the
+    newest non-empty one is scanned; the whole table is scanned only if the
+    listing is unavailable."""
+    months = partition_values(spark, path, PARTITION)
+    full = read_or_empty(spark, path, TARGET_SCHEMA)
+    for m in months[:3]:
+        w = (full.where(F.col(PARTITION) == F.lit(m))
+             .agg(F.max("sale_date").alias("w")).first().w)
+        if w is not None:
+            return w
+    return target_watermark(full)
+
+
 def _append(df: DataFrame, path: str) -> dict:
     return append_rows(with_partition(df), path, [PARTITION],
                        metrics={"max_date": F.max("sale_date")})
@@ -118,7 +141,7 @@ def append_strict(spark: SparkSession, source: DataFrame, path: str) -> LoadResu
     If one of them carries an id that is already loaded the load fails before
     writing and the target is unchanged."""
     target = read_target(spark, path)
-    w = target_watermark(target)
+    w = stored_watermark(spark, path)
     candidates = source.where(F.col("sale_date") > F.lit(w))
     clash = candidates.join(target.select(KEY), KEY, "left_semi").select(KEY)
     enforce(clash, "strict append: ids already loaded")
@@ -130,7 +153,7 @@ def append_overlap(spark: SparkSession, source: DataFrame, path: str) -> LoadRes
     """Append source rows dated on or after the target's latest date whose id
     is nowhere in the target."""
     target = read_target(spark, path)
-    w = target_watermark(target)
+    w = stored_watermark(spark, path)
     new = unseen(source.where(F.col("sale_date") >= F.lit(w)), target, [KEY])
     out = _append(new, path)
     return LoadResult(w, out["rows"], out.get("max_date"))

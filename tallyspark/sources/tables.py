@@ -74,6 +74,31 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list:
+    """Values of a date partition column of the table at ``path``, newest
+    first, read from the folder names (no data files are opened).  Returns
+    an empty list when the table is missing or not partitioned."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return []
+        prefix = f"{column}="
+        values = []
+        for st in fs.listStatus(hpath):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(prefix):
+                raw = name[len(prefix):]
+                try:
+                    values.append(dt.date.fromisoformat(raw))
+                except ValueError:
+                    continue
+        return sorted(values, reverse=True)
+    except Exception:
+        return []
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a target table, or an empty one with the declared schema if it does
     not exist yet (a first load starts from an empty target)."""
