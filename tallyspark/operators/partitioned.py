@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.operators.merge import upsert
-from tallyspark.sources.tables import publish, read_or_empty
+from tallyspark.sources.tables import materialize, publish, read_or_empty
 
 
 def _matched(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -33,7 +33,7 @@ def upsert_partitioned(spark: SparkSession, updates: DataFrame, path: str,
     would end up empty the whole table is republished, because a dynamic
     overwrite cannot remove a partition.  Returns the number of updates.
     """
-    updates = updates.select(*schema.fieldNames()).checkpoint(eager=True)
+    updates = materialize(updates.select(*schema.fieldNames()))
     n = updates.count()
     if n == 0:
         return 0

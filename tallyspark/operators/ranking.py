@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.sources.tables import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -26,8 +28,8 @@ def row_number_global(df: DataFrame, order: Sequence[Column], out: str = "row_nu
     """Number all rows consecutively in ``order`` (1, 2, … plus ``start - 1``).
 
     ``order`` must be a total order for the numbering to be deterministic.
-    The bucketed rows are checkpointed (reliably, to the shared checkpoint
-    folder) so that the counts and the rows see the same bucket assignment.
+    The bucketed rows are written once to the shared work folder so that the
+    counts and the rows see the same bucket assignment.
     """
     nb = buckets or _bucket_count(df, 0)
     ids = (df.repartitionByRange(nb, *order)
@@ -35,8 +37,8 @@ def row_number_global(df: DataFrame, order: Sequence[Column], out: str = "row_nu
            .withColumn("_mid", F.monotonically_increasing_id()))
     ids = (ids.withColumn("_bucket", F.shiftright("_mid", _LOCAL_BITS))
            .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1) + 1)
-           .drop("_mid")
-           .checkpoint(eager=True))
+           .drop("_mid"))
+    ids = materialize(ids)
     counts = ids.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")

@@ -23,7 +23,13 @@ from tallyspark.operators.contracts import ContractViolation, enforce
 from tallyspark.operators.merge import upsert
 from tallyspark.plans import control
 from tallyspark.plans.models import daily_totals
-from tallyspark.sources.tables import publish, read_or_empty, recover_publishes, replace_rows
+from tallyspark.sources.tables import (
+    materialize,
+    publish,
+    read_or_empty,
+    recover_publishes,
+    replace_rows,
+)
 
 DAILY = schemas.DAILY_SALES
 CONTROL = schemas.LOAD_CONTROL
@@ -92,7 +98,7 @@ def daily_incremental(spark: SparkSession, raw_sales: DataFrame, daily_path: str
     ctl = read_or_empty(spark, control_path, CONTROL)
     w = control.read_watermark(ctl, pipeline)
     since = w - dt.timedelta(days=overlap_days)
-    batch = _stamped(daily_totals(raw_sales, since=since), now).checkpoint(eager=True)
+    batch = materialize(_stamped(daily_totals(raw_sales, since=since), now))
     stats = batch.agg(F.count(F.lit(1)).alias("days"), F.max("sale_date").alias("max_date")).first()
     _upsert_days(spark, batch, daily_path, before_overwrite)
     if stats.days > 0:
@@ -107,7 +113,7 @@ def daily_reprocess_range(spark: SparkSession, raw_sales: DataFrame, daily_path:
     lo = dt.datetime.combine(first, dt.time())
     hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
     in_range = raw_sales.where((F.col("sold_at") >= F.lit(lo)) & (F.col("sold_at") < F.lit(hi)))
-    batch = _stamped(daily_totals(in_range), now).checkpoint(eager=True)
+    batch = materialize(_stamped(daily_totals(in_range), now))
     _upsert_days(spark, batch, daily_path)
     return {"days": batch.count()}
 

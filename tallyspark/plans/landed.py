@@ -35,6 +35,7 @@ from tallyspark.operators.merge import unseen
 from tallyspark.plans import control
 from tallyspark.sources.tables import (
     append_rows,
+    materialize,
     partition_values,
     publish,
     read_or_empty,
@@ -65,15 +66,15 @@ class LoadResult:
 
 
 def clean_source(landed: DataFrame, as_of: dt.datetime | None = None,
-                 materialize: bool = True) -> CleanSource:
+                 snapshot: bool = True) -> CleanSource:
     """S(as_of): the latest delivery of each id landed before ``as_of``.
 
-    With ``materialize`` the per-id result is checkpointed once, so the
-    validation and the load read the same snapshot and the feed is
-    aggregated a single time."""
+    With ``snapshot`` the per-id result is written once to the shared work
+    folder, so the validation and the load read the same snapshot and the
+    feed is aggregated a single time."""
     src = landed if as_of is None else landed.where(F.col("landed_at") < F.lit(as_of))
     latest = latest_per_key(src, KEY, "landed_at", VALUES, with_conflict_flag=True)
-    per_id = latest.rows.checkpoint(eager=True) if materialize else latest.rows
+    per_id = materialize(latest.rows) if snapshot else latest.rows
     valid = F.col(VALUES[0]).isNotNull()
     for c in VALUES[1:]:
         valid = valid & F.col(c).isNotNull()
@@ -190,7 +191,7 @@ def upsert_by_id(spark: SparkSession, source: DataFrame, path: str) -> LoadResul
     """
     recover_publishes(spark, path, TARGET_SCHEMA, [PARTITION])
     target = read_or_empty(spark, path, TARGET_SCHEMA)
-    delta = changed_rows(source, target.select(*COLUMNS)).checkpoint(eager=True)
+    delta = materialize(changed_rows(source, target.select(*COLUMNS)))
     n_changed = delta.count()
     if n_changed == 0:
         return LoadResult(None, 0)

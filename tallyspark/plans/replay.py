@@ -24,7 +24,7 @@ from tallyspark.functions.dates import EPOCH_WATERMARK
 from tallyspark.operators.contracts import enforce
 from tallyspark.operators.dedup import latest_per_key
 from tallyspark.plans import landed as L
-from tallyspark.sources.tables import publish, recover_publishes
+from tallyspark.sources.tables import materialize, publish, recover_publishes
 
 REPORT_SCHEMA = "run_date date, watermark date, rows_written bigint"
 
@@ -88,7 +88,7 @@ def backfill_by_day(spark: SparkSession, landed: DataFrame, path: str,
 
     Returns the report."""
     recover_publishes(spark, path, L.TARGET_SCHEMA, [L.PARTITION])
-    versions = daily_versions(landed).checkpoint(eager=True)
+    versions = materialize(daily_versions(landed))
     if not dates_move_later(versions):
         rows, report = replay_set_based(versions)
         publish(L.with_partition(rows), path, L.TARGET_SCHEMA, [L.PARTITION])

@@ -107,6 +107,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared work folder and read
+    it back: cuts the lineage, fixes a snapshot that several later steps can
+    read consistently, and survives the loss of executors.  Unlike a reliable
+    RDD checkpoint it computes ``df`` in a single pass."""
+    from tallyspark.workspace import work_root
+
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/tallyspark/_materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def inline_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
     """A typed batch of literal rows (seed rows, parameters)."""
     return spark.createDataFrame(list(rows), schema)
