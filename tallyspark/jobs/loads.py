@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tallyspark import schemas
 from tallyspark.functions.dates import EPOCH_WATERMARK
 from tallyspark.jobs import inputs
-from tallyspark.operators.contracts import ContractViolation, enforce, duplicate_keys
-from tallyspark.operators.merge import insert_missing
+from tallyspark.operators.contracts import ContractViolation
+from tallyspark.operators.merge import insert_missing, require_unique
 from tallyspark.operators.ranking import row_number_global
 from tallyspark.plans import control, daily
 from tallyspark.plans import landed as L
@@ -254,7 +254,7 @@ def merge_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "merge_new_customers")
     path = copy_table(spark, data_dir, "raw_customers", f"{run_dir}/raw_customers")
     arrivals = inputs.customer_arrivals(spark, data_dir)
-    enforce(duplicate_keys(arrivals, "customer_id"), "customer arrivals: repeated customer ids")
+    require_unique(arrivals, ["customer_id"], "customer arrivals")
     current = read_or_empty(spark, path, schemas.RAW_CUSTOMERS)
     merged = insert_missing(current, arrivals.select(*schemas.RAW_CUSTOMERS.fieldNames()),
                             ["customer_id"])

@@ -8,6 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def require_unique(source: DataFrame, key: Sequence[str], what: str = "merge source") -> None:
+    """Refuse a merge whose source repeats a key (one aggregation, combined
+    map-side; reads at most five offending keys)."""
+    from tallyspark.operators.contracts import ContractViolation
+
+    dup = source.groupBy(*key).count().where(F.col("count") > 1).limit(5).collect()
+    if dup:
+        raise ContractViolation(f"{what}: repeated keys, e.g. {[r.asDict() for r in dup]}")
+
+
+def stamp_audit(df: DataFrame, column: str, now) -> DataFrame:
+    """Set a load-time column to ``now`` on every written row; rows arriving
+    without the column get it too (the column default)."""
+    value = F.lit(now).cast("timestamp_ntz")
+    if column in df.columns:
+        return df.withColumn(column, F.coalesce(value, F.col(column)))
+    return df.withColumn(column, value)
+
+
 def insert_missing(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert-only merge: target rows keep their values; source rows whose key
     is not in the target are added."""

@@ -81,6 +81,16 @@ def sorted_distinct_join(values: Column | str, sep: str) -> Column:
     return F.array_join(F.array_sort(F.collect_set(c)), sep)
 
 
+def ordered_string_agg(value: Column | str, order: Column | str, sep: str) -> Column:
+    """Aggregate: the group's values concatenated with ``sep`` in ``order``
+    (NULL values skipped).  The group's values meet in one task, so use it on
+    groups of bounded size, such as the words of one name."""
+    v = F.col(value) if isinstance(value, str) else value
+    o = F.col(order) if isinstance(order, str) else order
+    pairs = F.array_sort(F.collect_list(F.struct(o.alias("o"), v.alias("v"))))
+    return F.array_join(F.transform(pairs, lambda x: x["v"]), sep)
+
+
 def lateral_split(df: DataFrame, col: Column, sep: str, pos_col: str = "ordinal",
                   token_col: str = "token") -> DataFrame:
     """One row per piece of ``col`` split on ``sep`` (empty pieces kept), with

@@ -46,6 +46,9 @@ def with_watermarks(control: DataFrame, updates: Sequence[tuple[str, dt.date | N
     """``control`` with the given loads set to their dates and stamped ``now``;
     missing loads are inserted, all other rows keep every value."""
     spark = control.sparkSession
+    names = [p for p, _ in updates]
+    if len(set(names)) != len(names):
+        raise ValueError(f"a load is named twice in {names}")
     new = spark.createDataFrame([(p, d, now) for p, d in updates], schemas.LOAD_CONTROL)
     return upsert(control, new, ["pipeline"])
 

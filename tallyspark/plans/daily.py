@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import schemas
 from tallyspark.operators.contracts import ContractViolation, enforce
-from tallyspark.operators.merge import upsert
+from tallyspark.operators.merge import stamp_audit, upsert
 from tallyspark.plans import control
 from tallyspark.plans.models import daily_totals
 from tallyspark.sources.tables import (
@@ -42,7 +42,7 @@ def _recover(spark: SparkSession, daily_path: str, control_path: str) -> None:
 
 
 def _stamped(totals: DataFrame, now: dt.datetime) -> DataFrame:
-    return totals.withColumn("last_loaded_at", F.lit(now).cast("timestamp_ntz"))
+    return stamp_audit(totals, "last_loaded_at", now)
 
 
 def daily_full_refresh(spark: SparkSession, raw_sales: DataFrame, daily_path: str,

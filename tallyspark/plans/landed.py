@@ -31,7 +31,7 @@ from tallyspark import schemas
 from tallyspark.functions.dates import EPOCH_WATERMARK, month_start
 from tallyspark.operators.contracts import ContractViolation, enforce
 from tallyspark.operators.dedup import latest_per_key
-from tallyspark.operators.merge import unseen
+from tallyspark.operators.merge import require_unique, unseen
 from tallyspark.plans import control
 from tallyspark.sources.tables import (
     append_rows,
@@ -176,8 +176,9 @@ def append_with_control(spark: SparkSession, source: DataFrame, path: str, contr
 
 
 def changed_rows(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Source rows that are new or differ from the target row of their id."""
-    return source.select(*COLUMNS).exceptAll(target.select(*COLUMNS))
+    """Source rows that are new or differ from the target row of their id
+    (planned as a NULL-safe anti-join on all columns)."""
+    return source.select(*COLUMNS).subtract(target.select(*COLUMNS))
 
 
 def upsert_by_id(spark: SparkSession, source: DataFrame, path: str) -> LoadResult:
@@ -190,6 +191,7 @@ def upsert_by_id(spark: SparkSession, source: DataFrame, path: str) -> LoadResul
     cannot remove a partition.
     """
     recover_publishes(spark, path, TARGET_SCHEMA, [PARTITION])
+    require_unique(source, [KEY], "upsert source")
     target = read_or_empty(spark, path, TARGET_SCHEMA)
     delta = materialize(changed_rows(source, target.select(*COLUMNS)))
     n_changed = delta.count()

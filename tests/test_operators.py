@@ -65,3 +65,43 @@ def test_ratio_to_cents_rounds_half_away_from_zero(spark, total, n, want):
 def test_ratio_to_cents_zero_count_is_null(spark):
     df = spark.createDataFrame([(D("5.00"), 0)], "s decimal(38,2), n long")
     assert df.select(ratio_to_cents("s", "n").alias("r")).first().r is None
+
+
+def test_ordered_string_agg_rebuilds_split_names(spark):
+    from tallyspark.operators.relational import lateral_split, ordered_string_agg
+
+    # Made-up names with doubled and outer spaces.
+    df = spark.createDataFrame([(1, "b  a c"), (2, ""), (3, " x ")], "id long, s string")
+    tokens = lateral_split(df.select("id", F.trim("s").alias("s")), F.col("s"), " ")
+    back = tokens.groupBy("id").agg(ordered_string_agg("token", "ordinal", " ").alias("s"))
+    assert {r.id: r.s for r in back.collect()} == {1: "b  a c", 2: "", 3: "x"}
+
+
+def test_stamp_audit_sets_and_defaults(spark):
+    from tallyspark.operators.merge import stamp_audit
+
+    now = dt.datetime(2025, 1, 1, 12)
+    df = spark.createDataFrame([(1, None), (2, dt.datetime(2020, 1, 1))], "k long, at timestamp_ntz")
+    assert {r.k: r.at for r in stamp_audit(df, "at", now).collect()} == {1: now, 2: now}
+    assert stamp_audit(df.drop("at"), "at", now).first().at == now
+
+
+def test_merges_refuse_repeated_source_keys(spark):
+    from tallyspark.operators.contracts import ContractViolation
+    from tallyspark.operators.merge import require_unique
+
+    df = spark.createDataFrame([(1,), (1,), (2,)], "k long")
+    with pytest.raises(ContractViolation):
+        require_unique(df, ["k"])
+    require_unique(df.distinct(), ["k"])
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_ratio_to_cents_against_python_decimals(spark, seed):
+    rnd = random.Random(seed)
+    rows = [(D(rnd.randint(-10**9, 10**9)) / 100, rnd.randint(1, 10**6)) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "s decimal(38,2), n long")
+    got = [r.r for r in df.select(ratio_to_cents("s", "n", precision=38).alias("r")).collect()]
+    want = [(abs(s) / n).quantize(D("0.01"), rounding=decimal.ROUND_HALF_UP) * (1 if s >= 0 else -1)
+            for s, n in rows]
+    assert got == want
