@@ -218,3 +218,25 @@ def test_upsert_moves_a_row_between_months(spark):
     assert got == [(1, 1, 1, d(2024, 3, 1), D("5.00")), (2, 1, 1, d(2024, 2, 1), D("2.00"))]
     assert L.upsert_by_id(spark, landed_rows(spark, [(1, 1, 1, d(2024, 3, 1), D("5.00"))]),
                           path).rows_written == 0
+
+
+def test_incremental_equals_full_refresh_without_late_rows(spark, medium_dir):
+    from tallyspark.jobs import inputs
+
+    raw = inputs.raw_sales(spark, medium_dir).where(F.col("sold_at").isNotNull())
+    cut = t(2024, 6, 1)
+    run = new_run_dir(spark, "golden_incremental_vs_full")
+    inc_d, inc_c = f"{run}/inc_daily", f"{run}/inc_control"
+    full_d, full_c = f"{run}/full_daily", f"{run}/full_control"
+    daily.daily_full_refresh(spark, raw.where(F.col("sold_at") < F.lit(cut)), inc_d, inc_c,
+                             t(2025, 1, 1))
+    daily.daily_incremental(spark, raw, inc_d, inc_c, t(2025, 1, 2))
+    daily.daily_full_refresh(spark, raw, full_d, full_c, t(2025, 1, 2))
+
+    def totals(path):
+        return sorted((r.sale_date, r.total_amount, r.sale_count)
+                      for r in read_or_empty(spark, path, schemas.DAILY_SALES).collect())
+
+    assert totals(inc_d) == totals(full_d)
+    ctl = [read_or_empty(spark, p, schemas.LOAD_CONTROL) for p in (inc_c, full_c)]
+    assert control.read_watermark(ctl[0], "daily_sales") == control.read_watermark(ctl[1], "daily_sales")
