@@ -66,10 +66,9 @@ def target_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source and target row counts and the target's date range after a full copy."""
     t = L.read_target(spark, _full_copy(spark, data_dir, "load_summary"))
-    src = inputs.landed_sales(spark, data_dir).agg(F.count(F.lit(1)).alias("source_rows"))
-    tgt = t.agg(F.count(F.lit(1)).alias("target_rows"), F.min("sale_date").alias("min_date"),
-                F.max("sale_date").alias("max_date"))
-    return src.crossJoin(tgt)
+    source_rows = inputs.landed_sales(spark, data_dir).select(F.count(F.lit(1))).scalar()
+    return t.agg(source_rows.alias("source_rows"), F.count(F.lit(1)).alias("target_rows"),
+                 F.min("sale_date").alias("min_date"), F.max("sale_date").alias("max_date"))
 
 
 def rows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,7 @@ def backfill_by_day(spark: SparkSession, landed: DataFrame, path: str,
         publish(L.with_partition(rows), path, L.TARGET_SCHEMA, [L.PARTITION])
         report.write.mode("overwrite").parquet(report_path)
         return spark.read.schema(REPORT_SCHEMA).parquet(report_path)
+    # One value per landing day: the run list is bounded by the calendar.
     days = [r.run_date for r in versions.select("run_date").distinct().orderBy("run_date").collect()]
     log = []
     for day in days:
