@@ -57,6 +57,25 @@ def copy_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.read_target(spark, _full_copy(spark, data_dir, "copy_full_refresh"))
 
 
+def landed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids a full copy of the feed sets aside: their latest delivery lacks
+    a customer, product, date or amount."""
+    path = _full_copy(spark, data_dir, "landed_quarantine")
+    return read_or_empty(spark, L.quarantine_path(path), L.QUARANTINE_SCHEMA)
+
+
+def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load log of the strict and overlap append scenarios: one row per
+    run with the watermark it read, the rows it wrote and any refusal."""
+    run_dir = new_run_dir(spark, "append_run_log")
+    strict, overlap = f"{run_dir}/strict/loaded_sales", f"{run_dir}/overlap/loaded_sales"
+    strict_runs(spark, data_dir, strict)
+    overlap_runs(spark, data_dir, overlap)
+    logs = [read_or_empty(spark, run_log_path(p), L.RUN_LOG_SCHEMA) for p in (strict, overlap)]
+    return logs[0].unionByName(logs[1]).select("pipeline", "run", "watermark", "rows_written",
+                                                "refused")
+
+
 def target_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest sale date of the fully loaded target (1900-01-01 if empty)."""
     t = L.read_target(spark, _full_copy(spark, data_dir, "target_watermark"))
@@ -93,13 +112,20 @@ def _try(load, *args) -> L.LoadResult:
 
 def strict_runs(spark: SparkSession, data_dir: str, path: str, runs: int = 2) -> list[L.LoadResult]:
     """The strict append scenario: a run on the feed as of the cutoff, then
-    runs on the whole feed.  A failing run leaves the target unchanged."""
-    results = [_try(L.append_strict, spark, _clean(spark, data_dir, CUTOFF), path)]
-    for _ in range(runs - 1):
-        results.append(_try(L.append_strict, spark, _clean(spark, data_dir, None), path))
+    runs on the whole feed.  A failing run leaves the target unchanged.  Each
+    run is recorded in the load log next to the target."""
+    results = []
+    for i in range(runs):
+        res = _try(L.append_strict, spark, _clean(spark, data_dir, CUTOFF if i == 0 else None), path)
+        L.record_run(spark, run_log_path(path), "strict_append", i + 1, res, NOW)
+        results.append(res)
     return results
 
 
+def run_log_path(path: str) -> str:
+    return path.rstrip("/") + "__runs"
+
+
 def append_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict append: two runs around the cutoff; late rows at or before the
     first run's watermark are missed."""
@@ -116,8 +142,9 @@ def rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlap_runs(spark: SparkSession, data_dir: str, path: str) -> None:
-    L.append_overlap(spark, _clean(spark, data_dir, CUTOFF), path)
-    L.append_overlap(spark, _clean(spark, data_dir, None), path)
+    for i, as_of in enumerate([CUTOFF, None]):
+        res = L.append_overlap(spark, _clean(spark, data_dir, as_of), path)
+        L.record_run(spark, run_log_path(path), "overlap_append", i + 1, res, NOW)
 
 
 def append_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,6 +409,14 @@ CLEAN_SOURCE_AT_CONTROL_SEED_SQL = _clean_source_sql("2024-12-11 00:00:00")
 
 COPY_FULL_REFRESH_SQL = CLEAN_SOURCE_SQL
 
+LANDED_QUARANTINE_SQL = """
+SELECT DISTINCT l.sale_id, l.customer_id, l.product_id, l.sale_date, l.amount, l.landed_at
+FROM landed_sales l
+JOIN (SELECT sale_id, max(landed_at) AS t FROM landed_sales GROUP BY sale_id) m
+  ON l.sale_id = m.sale_id AND l.landed_at = m.t
+WHERE l.customer_id IS NULL OR l.product_id IS NULL OR l.sale_date IS NULL OR l.amount IS NULL
+"""
+
 TARGET_WATERMARK_SQL = f"""
 SELECT coalesce(max(sale_date), DATE '1900-01-01') AS watermark FROM ({CLEAN_SOURCE_SQL})
 """
@@ -445,6 +480,23 @@ SELECT * FROM ({CLEAN_SOURCE_SQL}) WHERE sale_date > (SELECT w FROM w)
   AND sale_id NOT IN (SELECT sale_id FROM seed)
 """
 
+APPEND_RUN_LOG_SQL = f"""
+WITH {_STRICT_RUNS_SQL},
+o1 AS ({CLEAN_SOURCE_AT_CUTOFF_SQL}),
+ow AS (SELECT coalesce(max(sale_date), DATE '1900-01-01') AS w FROM o1
+       WHERE sale_date >= DATE '1900-01-01'),
+o2 AS (SELECT * FROM s2 WHERE sale_date >= (SELECT w FROM ow)
+       AND sale_id NOT IN (SELECT sale_id FROM o1 WHERE sale_date >= DATE '1900-01-01'))
+SELECT 'strict_append' AS pipeline, 1 AS run, DATE '1900-01-01' AS watermark,
+       (SELECT count(*) FROM r1) AS rows_written, false AS refused
+UNION ALL SELECT 'strict_append', 2, (SELECT w FROM w1),
+       CASE WHEN (SELECT ok FROM ok2) THEN (SELECT count(*) FROM c2) ELSE 0 END,
+       NOT (SELECT ok FROM ok2)
+UNION ALL SELECT 'overlap_append', 1, DATE '1900-01-01',
+       (SELECT count(*) FROM o1 WHERE sale_date >= DATE '1900-01-01'), false
+UNION ALL SELECT 'overlap_append', 2, (SELECT w FROM ow), (SELECT count(*) FROM o2), false
+"""
+
 RECONCILE_LOADED_SALES_SQL = f"""
 WITH {_OVERLAP_RUNS_SQL}, s AS ({CLEAN_SOURCE_SQL}),
 j AS (SELECT coalesce(s.sale_id, t2.sale_id) AS sale_id,

@@ -122,20 +122,50 @@ def _append(df: DataFrame, path: str) -> dict:
                        metrics={"max_date": F.max("sale_date")})
 
 
+QUARANTINE_SCHEMA = T.StructType(schemas.LOADED_SALES.fields
+                                 + [T.StructField("landed_at", T.TimestampNTZType())])
+RUN_LOG_SCHEMA = T.StructType([
+    T.StructField("pipeline", T.StringType()),
+    T.StructField("run", T.IntegerType()),
+    T.StructField("watermark", T.DateType()),
+    T.StructField("rows_written", T.LongType()),
+    T.StructField("refused", T.BooleanType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("logged_at", T.TimestampNTZType()),
+])
+
+
+def quarantine_path(path: str) -> str:
+    """Where a full copy of ``path`` keeps the ids it set aside."""
+    return path.rstrip("/") + "__quarantine"
+
+
 def copy_full_refresh(spark: SparkSession, landed: DataFrame, path: str,
                       as_of: dt.datetime | None = None) -> LoadResult:
-    """Replace the target with every valid row of S(as_of).
+    """Replace the target with every valid row of S(as_of), and the target's
+    quarantine table with the kept rows that lack a required value.
 
-    The new contents do not depend on the old target, so it is overwritten
-    directly; a stop part-way is repaired by running the refresh again."""
+    The new contents do not depend on the old target, so both are
+    overwritten directly; a stop part-way is repaired by running the refresh
+    again."""
     recover_publishes(spark, path, TARGET_SCHEMA, [PARTITION])
     src = clean_source(landed, as_of)
     check_source(src)
+    replace_rows(src.quarantined, quarantine_path(path), schema=QUARANTINE_SCHEMA)
     out = replace_rows(with_partition(src.rows), path, [PARTITION],
                        metrics={"max_date": F.max("sale_date")}, schema=TARGET_SCHEMA)
     return LoadResult(None, out["rows"], out.get("max_date"))
 
 
+def record_run(spark: SparkSession, log_path: str, pipeline: str, run: int,
+               result: LoadResult, now: dt.datetime) -> None:
+    """Append one row per load run to a load log table: the watermark read,
+    the rows written and, for a refused run, why."""
+    row = (pipeline, run, result.watermark, result.rows_written, result.failed is not None,
+           result.failed, now)
+    spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+
+
 def append_strict(spark: SparkSession, source: DataFrame, path: str) -> LoadResult:
     """Append source rows dated strictly after the target's latest date.
 

@@ -8,12 +8,14 @@ from tests.oracle import assert_same
 
 # Loads of the landed feed: the odd tables hold ids whose latest deliveries
 # disagree, so every one of these must refuse to load there.
-FEED_LOADS = {"copy_full_refresh", "target_watermark", "load_summary", "rows_per_day",
+FEED_LOADS = {"copy_full_refresh", "landed_quarantine", "append_run_log", "target_watermark", "load_summary", "rows_per_day",
               "append_incremental", "rerun_check", "append_overlap", "upsert_by_id",
               "append_with_control", "reconcile_loaded_sales", "late_data_strategy_comparison"}
 
 CASES = [
     (jobs.copy_full_refresh, jobs.COPY_FULL_REFRESH_SQL),
+    (jobs.landed_quarantine, jobs.LANDED_QUARANTINE_SQL),
+    (jobs.append_run_log, jobs.APPEND_RUN_LOG_SQL),
     (jobs.target_watermark, jobs.TARGET_WATERMARK_SQL),
     (jobs.load_summary, jobs.LOAD_SUMMARY_SQL),
     (jobs.rows_per_day, jobs.ROWS_PER_DAY_SQL),
