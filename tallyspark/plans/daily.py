@@ -51,15 +51,17 @@ def daily_full_refresh(spark: SparkSession, raw_sales: DataFrame, daily_path: st
     """Rebuild every day from the raw sales and set the watermark to the latest.
 
     A raw row without a sale time has no day, which is the rollup's key, so
-    the load fails before writing anything.  The rollup does not depend on its
-    old contents, so it is overwritten directly; a stop before the watermark
-    write is repaired by running the refresh again.  Returns the row count and
-    latest day written."""
+    the load then fails before writing anything.  The raw table is scanned
+    once: the per-day totals (NULL day included) are written to a snapshot
+    of one row per day, which is checked and then published.  The rollup does
+    not depend on its old contents, so it is overwritten directly; a stop
+    before the watermark write is repaired by running the refresh again.
+    Returns the row count and latest day written."""
     _recover(spark, daily_path, control_path)
-    enforce(raw_sales.where(F.col("sold_at").isNull()).select("sale_id"),
+    totals = materialize(_stamped(daily_totals(raw_sales), now))
+    enforce(totals.where(F.col("sale_date").isNull()).select("sale_count"),
             "daily full refresh: sales without a sale time")
-    out = replace_rows(_stamped(daily_totals(raw_sales), now), daily_path,
-                       metrics={"max_date": F.max("sale_date")}, schema=DAILY)
+    out = replace_rows(totals, daily_path, metrics={"max_date": F.max("sale_date")}, schema=DAILY)
     control.write_watermarks(spark, control_path, [(pipeline, out.get("max_date"))], now)
     return out
 
