@@ -386,7 +386,7 @@ def load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------ expected-result SQL (DuckDB)
 # Final table contents of each load scenario, stated over the input tables
 # registered as views under their own names.
 

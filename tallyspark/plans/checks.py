@@ -28,7 +28,7 @@ def validate_raw_sales(raw_sales: DataFrame) -> DataFrame:
     return r.select("rule", "column_name", F.col("key").alias("sale_id"), "n_rows")
 
 
-# Reference SQL (DuckDB) for the two violation reports.
+# Expected-result SQL (DuckDB) for the two violation reports.
 VALIDATE_LANDED_SALES_SQL = """
 SELECT 'duplicate_key' AS rule, 'sale_id' AS column_name, sale_id, count(*) AS n_rows
 FROM landed_sales GROUP BY sale_id HAVING count(*) > 1

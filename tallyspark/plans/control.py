@@ -68,7 +68,7 @@ def empty_control(spark: SparkSession) -> DataFrame:
 WATERMARK_TYPE = T.DateType()
 
 
-# Reference SQL (DuckDB) for the control-table reads.
+# Expected-result SQL (DuckDB) for the control-table reads.
 WATERMARK_STATUS_SQL = """
 SELECT pipeline, last_loaded_date, updated_at FROM load_control WHERE pipeline = 'daily_sales'
 """

@@ -112,7 +112,7 @@ def daily_totals(raw_sales: DataFrame, since: dt.date | None = None) -> DataFram
                  F.count(F.lit(1)).alias("sale_count")))
 
 
-# Reference SQL (DuckDB) for the models above, over tables registered as views
+# Expected-result SQL (DuckDB) for the models above, over tables registered as views
 # under their own names.  Averages use integer cents so that DuckDB's
 # floating-point decimal division cannot move the last cent.
 STAGE_SALES_SQL = """

@@ -327,7 +327,7 @@ def day_loaded(daily: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the exact reports, over tables registered as
+# Expected-result SQL (DuckDB) for the exact reports, over tables registered as
 # views under their own names.
 
 _AVG_CENTS = ("CAST(sign({s}) * ((2 * abs({s} * 100)::HUGEINT + {n}) // (2 * {n}))::DECIMAL(38,0)"

@@ -1,4 +1,4 @@
-"""Load scenarios compared with reference SQL of their final table contents."""
+"""Load scenarios compared with SQL stating their final table contents."""
 
 import pytest
 
