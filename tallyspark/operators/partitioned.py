@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.operators.merge import upsert
-from tallyspark.sources.tables import materialize, publish, read_or_empty
+from tallyspark.sources.tables import (
+    materialize,
+    partition_values,
+    publish,
+    publish_stage,
+    read_or_empty,
+    stage_table,
+)
 
 
 def _matched(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -29,29 +36,33 @@ def upsert_partitioned(spark: SparkSession, updates: DataFrame, path: str,
     in the table at ``path``, rewriting only the touched partitions.
 
     Keys compare NULL-safely.  A touched partition is one an update lands in
-    or one that held an older row of an updated key.  If a touched partition
-    would end up empty the whole table is republished, because a dynamic
-    overwrite cannot remove a partition.  Returns the number of updates.
+    or one that held an older row of an updated key.  The merged touched
+    partitions are staged once; if the stage lacks a touched partition (all
+    of its rows moved away) the whole table is republished instead, because a
+    dynamic overwrite cannot remove a partition.  Returns the number of
+    updates.
     """
     updates = materialize(updates.select(*schema.fieldNames()))
     n = updates.count()
     if n == 0:
         return 0
     target = read_or_empty(spark, path, schema)
+    # Partitions are bounded by their domain (months, days), so the touched
+    # set is small: it is collected and broadcast.
     touched = (updates.select(partition)
                .union(_matched(target, updates, key).select(partition))
                .distinct()
                .withColumnRenamed(partition, "_p"))
-    # Partitions are bounded by their domain (months, days), so the touched
-    # set is broadcast.
+    touched_values = {r._p for r in touched.collect()}
     on_touched = target[partition].eqNullSafe(F.col("_p"))
     in_touched = target.join(F.broadcast(touched), on_touched, "left_semi")
     merged = upsert(in_touched, updates, key, null_safe=True)
-    emptied = touched.join(merged.select(partition).distinct(),
-                           F.col("_p").eqNullSafe(F.col(partition)), "left_anti")
-    if emptied.limit(1).count() > 0:
-        untouched = target.join(F.broadcast(touched), on_touched, "left_anti")
-        publish(untouched.unionByName(merged), path, schema, [partition])
+    staged = stage_table(merged, path, schema, [partition])
+    present = set(partition_values(spark, staged["stage"], partition))
+    if touched_values <= present:
+        publish_stage(spark, staged, path, schema, [partition], dynamic=True)
     else:
-        publish(merged, path, schema, [partition], dynamic=True)
+        untouched = target.join(F.broadcast(touched), on_touched, "left_anti")
+        restaged = spark.read.schema(schema).parquet(staged["stage"])
+        publish(untouched.unionByName(restaged), path, schema, [partition])
     return n

@@ -29,15 +29,15 @@ from pyspark.sql import types as T
 
 from tallyspark import schemas
 from tallyspark.functions.dates import EPOCH_WATERMARK, month_start
-from tallyspark.operators.contracts import ContractViolation, enforce
+from tallyspark.operators.contracts import enforce
 from tallyspark.operators.dedup import latest_per_key
 from tallyspark.operators.merge import require_unique, unseen
+from tallyspark.operators.partitioned import upsert_partitioned
 from tallyspark.plans import control
 from tallyspark.sources.tables import (
     append_rows,
     materialize,
     partition_values,
-    publish,
     read_or_empty,
     recover_publishes,
     replace_rows,
@@ -212,31 +212,16 @@ def changed_rows(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def upsert_by_id(spark: SparkSession, source: DataFrame, path: str) -> LoadResult:
-    """Merge ``source`` into the target by sale id.
+    """Merge ``source`` into the target by sale id: an id in both takes the
+    source row, a new id is inserted, a target-only id keeps its row.
 
     Only rows that are new or changed are merged, and only the months they
-    touch (including the old month of an id whose date moved) are rewritten,
-    by dynamic partition overwrite.  If a rewritten month would become empty
-    the whole table is republished instead, because a dynamic overwrite
-    cannot remove a partition.
-    """
+    touch (including the old month of an id whose date moved) are rewritten.
+    A second merge of the same source finds nothing changed and writes
+    nothing."""
     recover_publishes(spark, path, TARGET_SCHEMA, [PARTITION])
     require_unique(source, [KEY], "upsert source")
-    target = read_or_empty(spark, path, TARGET_SCHEMA)
-    delta = materialize(changed_rows(source, target.select(*COLUMNS)))
-    n_changed = delta.count()
-    if n_changed == 0:
-        return LoadResult(None, 0)
-    # Months are bounded by the calendar, so the touched set is broadcast.
-    moved_from = target.join(delta.select(KEY), KEY, "left_semi").select(PARTITION)
-    touched = with_partition(delta).select(PARTITION).union(moved_from).distinct()
-    kept = (target.join(F.broadcast(touched), PARTITION, "left_semi")
-            .join(delta.select(KEY), KEY, "left_anti"))
-    merged = kept.select(*COLUMNS, PARTITION).unionByName(with_partition(delta))
-    emptied = touched.join(merged.select(PARTITION).distinct(), PARTITION, "left_anti")
-    if emptied.limit(1).count() > 0:
-        untouched = target.join(touched, PARTITION, "left_anti")
-        publish(untouched.unionByName(merged), path, TARGET_SCHEMA, [PARTITION])
-    else:
-        publish(merged, path, TARGET_SCHEMA, [PARTITION], dynamic=True)
-    return LoadResult(None, n_changed)
+    target = read_target(spark, path)
+    delta = with_partition(changed_rows(source, target))
+    n = upsert_partitioned(spark, delta, path, TARGET_SCHEMA, [KEY], PARTITION)
+    return LoadResult(None, n)

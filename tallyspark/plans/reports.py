@@ -23,7 +23,6 @@ from tallyspark.operators.relational import (
     dense_rank_of_top,
     lateral_split,
     running_total,
-    sorted_distinct_join,
     top_n,
     top_n_per_group,
     trailing_window,

@@ -74,10 +74,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list:
     """Values of a date partition column of the table at ``path``, newest
-    first, read from the folder names (no data files are opened).  Returns
-    an empty list when the table is missing or not partitioned."""
+    first, read from the folder names (no data files are opened); a NULL
+    partition is listed last as None.  Returns an empty list when the table
+    is missing or not partitioned."""
     try:
         jvm = spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -85,16 +89,19 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list:
         if not fs.exists(hpath):
             return []
         prefix = f"{column}="
-        values = []
+        values, has_null = [], False
         for st in fs.listStatus(hpath):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith(prefix):
                 raw = name[len(prefix):]
+                if raw == NULL_PARTITION:
+                    has_null = True
+                    continue
                 try:
                     values.append(dt.date.fromisoformat(raw))
                 except ValueError:
                     continue
-        return sorted(values, reverse=True)
+        return sorted(values, reverse=True) + ([None] if has_null else [])
     except Exception:
         return []
 
@@ -209,18 +216,11 @@ def _overwrite_from(spark: SparkSession, stage: str, path: str, schema: T.Struct
     w.parquet(path)
 
 
-def publish(df: DataFrame, path: str, schema: T.StructType,
-            partition_by: Sequence[str] = (), dynamic: bool = False,
-            before_overwrite=None, metrics: dict | None = None) -> dict:
-    """Replace the table at ``path`` with ``df`` through a staged copy.
-
-    ``df`` may read the target itself: it is fully written to the stage before
-    the target is touched.  With ``dynamic`` only the partitions present in
-    ``df`` are replaced.  Returns the observed metrics of the published rows:
-    ``rows`` plus any aggregate columns given in ``metrics``.
-    ``before_overwrite(stage_path)`` is called between staging and
-    overwriting (a stop there is what ``recover_publishes`` repairs).
-    """
+def stage_table(df: DataFrame, path: str, schema: T.StructType,
+                partition_by: Sequence[str] = (), metrics: dict | None = None) -> dict:
+    """Write ``df`` completely to a new staging folder of the table at
+    ``path`` and log it.  Returns ``stage`` (its folder), ``run_id``, ``rows``
+    and any aggregate ``metrics``."""
     spark = df.sparkSession
     run_id = uuid.uuid4().hex
     stage = f"{_staging_root(path)}/{run_id}"
@@ -233,12 +233,38 @@ def publish(df: DataFrame, path: str, schema: T.StructType,
     w.parquet(stage)
     result = dict(obs.get)
     result["rows"] = int(result.get("rows", 0) or 0)
+    result["stage"], result["run_id"] = stage, run_id
+    return result
+
+
+def publish_stage(spark: SparkSession, staged: dict, path: str, schema: T.StructType,
+                  partition_by: Sequence[str] = (), dynamic: bool = False,
+                  before_overwrite=None) -> None:
+    """Overwrite the table at ``path`` from a complete stage, logging the
+    intent first and the end last so that a stop in between is recoverable."""
+    stage, run_id = staged["stage"], staged["run_id"]
     _log(spark, path, run_id, "staged", stage, dynamic)
     if before_overwrite is not None:
         before_overwrite(stage)
     _overwrite_from(spark, stage, path, schema, partition_by, dynamic)
     _log(spark, path, run_id, "published", stage, dynamic)
-    return result
+
+
+def publish(df: DataFrame, path: str, schema: T.StructType,
+            partition_by: Sequence[str] = (), dynamic: bool = False,
+            before_overwrite=None, metrics: dict | None = None) -> dict:
+    """Replace the table at ``path`` with ``df`` through a staged copy.
+
+    ``df`` may read the target itself: it is fully written to the stage before
+    the target is touched.  With ``dynamic`` only the partitions present in
+    ``df`` are replaced.  Returns the observed metrics of the published rows:
+    ``rows`` plus any aggregate columns given in ``metrics``.
+    ``before_overwrite(stage_path)`` is called between staging and
+    overwriting (a stop there is what ``recover_publishes`` repairs).
+    """
+    staged = stage_table(df, path, schema, partition_by, metrics)
+    publish_stage(df.sparkSession, staged, path, schema, partition_by, dynamic, before_overwrite)
+    return staged
 
 
 def recover_publishes(spark: SparkSession, path: str, schema: T.StructType,
