@@ -24,7 +24,7 @@ from tallyspark.functions.dates import EPOCH_WATERMARK
 from tallyspark.operators.contracts import enforce
 from tallyspark.operators.dedup import latest_per_key
 from tallyspark.plans import landed as L
-from tallyspark.sources.tables import materialize, publish, recover_publishes
+from tallyspark.sources.tables import materialize, recover_publishes, replace_rows
 
 REPORT_SCHEMA = "run_date date, watermark date, rows_written bigint"
 
@@ -91,7 +91,9 @@ def backfill_by_day(spark: SparkSession, landed: DataFrame, path: str,
     versions = materialize(daily_versions(landed))
     if not dates_move_later(versions):
         rows, report = replay_set_based(versions)
-        publish(L.with_partition(rows), path, L.TARGET_SCHEMA, [L.PARTITION])
+        # The replay defines the whole target from an empty start, so it is
+        # written directly; running the replay again repairs a stopped write.
+        replace_rows(L.with_partition(rows), path, [L.PARTITION], schema=L.TARGET_SCHEMA)
         report.write.mode("overwrite").parquet(report_path)
         return spark.read.schema(REPORT_SCHEMA).parquet(report_path)
     # One value per landing day: the run list is bounded by the calendar.
