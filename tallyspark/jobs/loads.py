@@ -156,7 +156,7 @@ def append_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_runs(spark: SparkSession, data_dir: str, path: str) -> None:
     L.copy_full_refresh(spark, inputs.landed_sales(spark, data_dir), path, CUTOFF)
-    L.upsert_by_id(spark, _clean(spark, data_dir, None), path)
+    L.upsert_by_id(spark, _clean(spark, data_dir, None), path, source_is_unique=True)
 
 
 def upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

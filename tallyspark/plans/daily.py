@@ -25,6 +25,7 @@ from tallyspark.plans import control
 from tallyspark.plans.models import daily_totals
 from tallyspark.sources.tables import (
     materialize,
+    materialize_observed,
     publish,
     read_or_empty,
     recover_publishes,
@@ -100,12 +101,12 @@ def daily_incremental(spark: SparkSession, raw_sales: DataFrame, daily_path: str
     ctl = read_or_empty(spark, control_path, CONTROL)
     w = control.read_watermark(ctl, pipeline)
     since = w - dt.timedelta(days=overlap_days)
-    batch = materialize(_stamped(daily_totals(raw_sales, since=since), now))
-    stats = batch.agg(F.count(F.lit(1)).alias("days"), F.max("sale_date").alias("max_date")).first()
+    batch, stats = materialize_observed(_stamped(daily_totals(raw_sales, since=since), now),
+                                        {"max_date": F.max("sale_date")})
     _upsert_days(spark, batch, daily_path, before_overwrite)
-    if stats.days > 0:
-        control.write_watermarks(spark, control_path, [(pipeline, stats.max_date)], now)
-    return {"watermark": w, "since": since, "days": stats.days, "max_date": stats.max_date}
+    if stats["rows"] > 0:
+        control.write_watermarks(spark, control_path, [(pipeline, stats["max_date"])], now)
+    return {"watermark": w, "since": since, "days": stats["rows"], "max_date": stats["max_date"]}
 
 
 def daily_reprocess_range(spark: SparkSession, raw_sales: DataFrame, daily_path: str,
@@ -115,9 +116,9 @@ def daily_reprocess_range(spark: SparkSession, raw_sales: DataFrame, daily_path:
     lo = dt.datetime.combine(first, dt.time())
     hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
     in_range = raw_sales.where((F.col("sold_at") >= F.lit(lo)) & (F.col("sold_at") < F.lit(hi)))
-    batch = materialize(_stamped(daily_totals(in_range), now))
+    batch, stats = materialize_observed(_stamped(daily_totals(in_range), now), {})
     _upsert_days(spark, batch, daily_path)
-    return {"days": batch.count()}
+    return {"days": stats["rows"]}
 
 
 def load_daily(spark: SparkSession, raw_sales: DataFrame, daily_path: str, control_path: str,

@@ -211,16 +211,20 @@ def changed_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     return source.select(*COLUMNS).subtract(target.select(*COLUMNS))
 
 
-def upsert_by_id(spark: SparkSession, source: DataFrame, path: str) -> LoadResult:
+def upsert_by_id(spark: SparkSession, source: DataFrame, path: str,
+                 source_is_unique: bool = False) -> LoadResult:
     """Merge ``source`` into the target by sale id: an id in both takes the
     source row, a new id is inserted, a target-only id keeps its row.
 
     Only rows that are new or changed are merged, and only the months they
     touch (including the old month of an id whose date moved) are rewritten.
     A second merge of the same source finds nothing changed and writes
-    nothing."""
+    nothing.  A source that may repeat an id is refused; ``source_is_unique``
+    skips that check for sources unique by construction, such as the rows of
+    a clean source (one aggregate row per id)."""
     recover_publishes(spark, path, TARGET_SCHEMA, [PARTITION])
-    require_unique(source, [KEY], "upsert source")
+    if not source_is_unique:
+        require_unique(source, [KEY], "upsert source")
     target = read_target(spark, path)
     delta = with_partition(changed_rows(source, target))
     n = upsert_partitioned(spark, delta, path, TARGET_SCHEMA, [KEY], PARTITION)

@@ -114,6 +114,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
+def materialize_observed(df: DataFrame, metrics: dict) -> tuple[DataFrame, dict]:
+    """``materialize`` that also returns aggregate ``metrics`` (plus ``rows``)
+    observed while writing, so no second job reads the snapshot for them."""
+    from tallyspark.workspace import work_root
+
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/tallyspark/_materialized/{uuid.uuid4().hex}"
+    obs = Observation(f"snapshot_{uuid.uuid4().hex[:8]}")
+    aggs = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in metrics.items()]
+    df.observe(obs, *aggs).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), dict(obs.get)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared work folder and read
     it back: cuts the lineage, fixes a snapshot that several later steps can
@@ -187,24 +200,53 @@ def replace_rows(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return result
 
 
-_LOG_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()),
-    T.StructField("event", T.StringType()),
-    T.StructField("stage_path", T.StringType()),
-    T.StructField("dynamic", T.BooleanType()),
-    T.StructField("logged_at", T.TimestampNTZType()),
-])
-
-
 def _staging_root(path: str) -> str:
     return path.rstrip("/") + "__staging"
 
 
-def _log(spark: SparkSession, path: str, run_id: str, event: str, stage: str,
-         dynamic: bool) -> None:
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    (spark.createDataFrame([(run_id, event, stage, dynamic, now)], _LOG_SCHEMA)
-     .coalesce(1).write.mode("append").parquet(_staging_root(path) + "/_log"))
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+PUBLISHED_MARKER = "_PUBLISHED"
+STATIC_MARKER = "_STATIC"
+
+
+def _touch(spark: SparkSession, folder: str, name: str) -> None:
+    fs, _ = _fs(spark, folder)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}"), True).close()
+
+
+def _has(spark: SparkSession, folder: str, name: str) -> bool:
+    fs, _ = _fs(spark, folder)
+    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")))
+
+
+def _mark_published(spark: SparkSession, stage: str) -> None:
+    """Record that ``stage`` has been published, as an empty marker file in
+    the stage folder (a file-system call, no Spark job)."""
+    _touch(spark, stage, PUBLISHED_MARKER)
+
+
+def _pending_stages(spark: SparkSession, path: str) -> list[str]:
+    """Complete stages (Spark's ``_SUCCESS`` present) of ``path`` that were
+    never marked published, oldest first."""
+    fs, root = _fs(spark, _staging_root(path))
+    if not fs.exists(root):
+        return []
+    jvm = spark.sparkContext._jvm
+    pending = []
+    for st in fs.listStatus(root):
+        if not st.isDirectory():
+            continue
+        stage = st.getPath()
+        done = fs.exists(jvm.org.apache.hadoop.fs.Path(stage, "_SUCCESS"))
+        published = fs.exists(jvm.org.apache.hadoop.fs.Path(stage, PUBLISHED_MARKER))
+        if done and not published:
+            pending.append((st.getModificationTime(), stage.toString()))
+    return [p for _, p in sorted(pending)]
 
 
 def _overwrite_from(spark: SparkSession, stage: str, path: str, schema: T.StructType,
@@ -240,14 +282,16 @@ def stage_table(df: DataFrame, path: str, schema: T.StructType,
 def publish_stage(spark: SparkSession, staged: dict, path: str, schema: T.StructType,
                   partition_by: Sequence[str] = (), dynamic: bool = False,
                   before_overwrite=None) -> None:
-    """Overwrite the table at ``path`` from a complete stage, logging the
-    intent first and the end last so that a stop in between is recoverable."""
-    stage, run_id = staged["stage"], staged["run_id"]
-    _log(spark, path, run_id, "staged", stage, dynamic)
+    """Overwrite the table at ``path`` from a complete stage and then mark the
+    stage published.  A complete stage without the mark is what a stopped
+    publish leaves behind, and ``recover_publishes`` finishes it."""
+    stage = staged["stage"]
+    if partition_by and not dynamic:
+        _touch(spark, stage, STATIC_MARKER)
     if before_overwrite is not None:
         before_overwrite(stage)
     _overwrite_from(spark, stage, path, schema, partition_by, dynamic)
-    _log(spark, path, run_id, "published", stage, dynamic)
+    _mark_published(spark, stage)
 
 
 def publish(df: DataFrame, path: str, schema: T.StructType,
@@ -269,21 +313,12 @@ def publish(df: DataFrame, path: str, schema: T.StructType,
 
 def recover_publishes(spark: SparkSession, path: str, schema: T.StructType,
                       partition_by: Sequence[str] = ()) -> int:
-    """Finish publishes of ``path`` that were staged but never completed.
-
-    Returns how many were finished.  The log holds one row per event, so it
-    stays as small as the number of runs.
-    """
-    log_path = _staging_root(path) + "/_log"
-    if not table_exists(spark, log_path):
-        return 0
-    log = spark.read.schema(_LOG_SCHEMA).parquet(log_path)
-    done = log.where(F.col("event") == "published").select("run_id")
-    pending = (log.where(F.col("event") == "staged")
-               .join(done, "run_id", "left_anti")
-               .orderBy("logged_at")
-               .collect())
-    for row in pending:
-        _overwrite_from(spark, row.stage_path, path, schema, partition_by, bool(row.dynamic))
-        _log(spark, path, row.run_id, "published", row.stage_path, bool(row.dynamic))
+    """Finish publishes of ``path`` that were staged but never completed,
+    oldest first, each with the overwrite mode it was started with.  Returns
+    how many were finished."""
+    pending = _pending_stages(spark, path)
+    for stage in pending:
+        dynamic = bool(partition_by) and not _has(spark, stage, STATIC_MARKER)
+        _overwrite_from(spark, stage, path, schema, partition_by, dynamic)
+        _mark_published(spark, stage)
     return len(pending)
