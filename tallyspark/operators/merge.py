@@ -54,6 +54,16 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str],
     return kept.unionByName(source.select(*target.columns))
 
 
+def loaded_keys(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keys of ``source`` that the target already holds.
+
+    Written as a semi-join that streams the target and probes the source's
+    keys, so when the source is a small incremental batch adaptive execution
+    broadcasts it and the target is only scanned, never shuffled."""
+    return target.select(*key).join(source.select(*key), list(key), "left_semi")
+
+
 def unseen(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Source rows whose key appears nowhere in the target."""
-    return source.join(target.select(*key), list(key), "left_anti")
+    """Source rows whose key appears nowhere in the target (the anti-join then
+    runs between the source and the few keys it shares with the target)."""
+    return source.join(loaded_keys(target, source, key), list(key), "left_anti")

@@ -31,7 +31,7 @@ from tallyspark import schemas
 from tallyspark.functions.dates import EPOCH_WATERMARK, month_start
 from tallyspark.operators.contracts import enforce
 from tallyspark.operators.dedup import latest_per_key
-from tallyspark.operators.merge import require_unique, unseen
+from tallyspark.operators.merge import loaded_keys, require_unique, unseen
 from tallyspark.operators.partitioned import upsert_partitioned
 from tallyspark.plans import control
 from tallyspark.sources.tables import (
@@ -174,7 +174,7 @@ def append_strict(spark: SparkSession, source: DataFrame, path: str) -> LoadResu
     target = read_target(spark, path)
     w = stored_watermark(spark, path)
     candidates = source.where(F.col("sale_date") > F.lit(w))
-    clash = candidates.join(target.select(KEY), KEY, "left_semi").select(KEY)
+    clash = loaded_keys(target, candidates, [KEY])
     enforce(clash, "strict append: ids already loaded")
     out = _append(candidates, path)
     return LoadResult(w, out["rows"], out.get("max_date"))
