@@ -36,7 +36,7 @@ from tallyspark.operators.partitioned import upsert_partitioned
 from tallyspark.plans import control
 from tallyspark.sources.tables import (
     append_rows,
-    materialize,
+    materialize_observed,
     partition_values,
     read_or_empty,
     recover_publishes,
@@ -55,6 +55,7 @@ class CleanSource:
     rows: DataFrame          # one valid row per sale id (LOADED_SALES columns)
     quarantined: DataFrame   # kept rows with a NULL required value
     conflicts: DataFrame     # ids whose latest deliveries disagree
+    conflict_count: int | None = None   # known when the snapshot was written
 
 
 @dataclass
@@ -74,16 +75,24 @@ def clean_source(landed: DataFrame, as_of: dt.datetime | None = None,
     feed is aggregated a single time."""
     src = landed if as_of is None else landed.where(F.col("landed_at") < F.lit(as_of))
     latest = latest_per_key(src, KEY, "landed_at", VALUES, with_conflict_flag=True)
-    per_id = materialize(latest.rows) if snapshot else latest.rows
+    count = None
+    per_id = latest.rows
+    if snapshot:
+        per_id, stats = materialize_observed(per_id, {"conflicts": F.count_if(F.col("_conflict"))})
+        count = int(stats.get("conflicts") or 0)
     valid = F.col(VALUES[0]).isNotNull()
     for c in VALUES[1:]:
         valid = valid & F.col(c).isNotNull()
     return CleanSource(per_id.where(valid).select(*COLUMNS),
                        per_id.where(~valid).select(*COLUMNS, "landed_at"),
-                       per_id.where(F.col("_conflict")).select(KEY))
+                       per_id.where(F.col("_conflict")).select(KEY), count)
 
 
 def check_source(src: CleanSource) -> None:
+    """Refuse a source whose latest deliveries of an id disagree (the count
+    observed on the snapshot write avoids another pass when it is zero)."""
+    if src.conflict_count == 0:
+        return
     enforce(src.conflicts, "landed feed: different rows share an id's latest landing time")
 
 
