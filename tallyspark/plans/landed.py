@@ -41,6 +41,7 @@ from tallyspark.sources.tables import (
     read_or_empty,
     recover_publishes,
     replace_rows,
+    table_exists,
 )
 
 KEY = "sale_id"
@@ -116,6 +117,8 @@ def stored_watermark(spark: SparkSession, path: str) -> dt.date:
     The month partitions are listed from the folder names, and only the
     newest non-empty one is scanned; the whole table is scanned only if the
     listing is unavailable."""
+    if not table_exists(spark, path):
+        return EPOCH_WATERMARK
     months = partition_values(spark, path, PARTITION)
     full = read_or_empty(spark, path, TARGET_SCHEMA)
     for m in months[:3]:
