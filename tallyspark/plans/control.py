@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyspark import schemas
 from tallyspark.functions.dates import EPOCH_WATERMARK
@@ -61,12 +60,6 @@ def write_watermarks(spark: SparkSession, control_path: str,
     publish(with_watermarks(current, updates, now), control_path, schemas.LOAD_CONTROL)
 
 
-def empty_control(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.LOAD_CONTROL)
-
-
-WATERMARK_TYPE = T.DateType()
-
 
 # Expected-result SQL (DuckDB) for the control-table reads.
 WATERMARK_STATUS_SQL = """

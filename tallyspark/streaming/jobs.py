@@ -97,7 +97,8 @@ def monthly_revenue_stream(spark: SparkSession, landing: str, target: str,
     _run(groups.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
-def _valid(df: DataFrame) -> F.Column:
+def _valid() -> F.Column:
+    """All required values of a landed row are present."""
     cond = F.lit(True)
     for c in L.VALUES:
         cond = cond & F.col(c).isNotNull()
@@ -114,7 +115,7 @@ def upsert_by_id_stream(spark: SparkSession, landing: str, target: str,
     feed = read_landing(spark, landing, schemas.LANDED_SALES)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(_valid(batch))
+        valid = batch.where(_valid())
         newest = latest_per_key(valid, L.KEY, "landed_at", L.VALUES).rows
         current = read_or_empty(spark, target, LATEST_SALES).select(
             L.KEY, F.col("landed_at").alias("_cur"))
@@ -135,7 +136,7 @@ def quarantine_stream(spark: SparkSession, landing: str, clean_dir: str, quarant
     feed = read_landing(spark, landing, schemas.LANDED_SALES)
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        ok = _valid(batch)
+        ok = _valid()
         batch.where(ok).write.mode("overwrite").parquet(f"{clean_dir}/batch_id={batch_id}")
         batch.where(~ok).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
 
@@ -153,7 +154,7 @@ def append_stream(spark: SparkSession, landing: str, target: str, checkpoint: st
 
     def load(batch: DataFrame, batch_id: int) -> None:
         newest = latest_per_key(batch, L.KEY, "landed_at", L.VALUES).rows
-        L.append_overlap(spark, newest.where(_valid(newest)).select(*L.COLUMNS), target)
+        L.append_overlap(spark, newest.where(_valid()).select(*L.COLUMNS), target)
 
     _run(feed.writeStream.foreachBatch(load), checkpoint)
 

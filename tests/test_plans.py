@@ -42,3 +42,24 @@ def test_window_and_since_bounds_reach_the_scan(spark, small_dir):
 
 def test_monthly_top_limits_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan(report_jobs.monthly_top_customers(spark, small_dir))
+
+
+def test_target_watermark_reads_only_the_newest_month(spark):
+    import datetime as dt
+    import decimal
+
+    from tallyspark import schemas
+    from tallyspark.plans import landed as L
+    from tallyspark.workspace import new_run_dir
+
+    path = f"{new_run_dir(spark, 'test_watermark_pruning')}/t"
+    rows = [(i, 1, 1, dt.date(2024, m, 1 + i % 27), decimal.Decimal("1.00"))
+            for i, m in enumerate([1, 2, 3, 3, 5, 5])]
+    L.append_overlap(spark, spark.createDataFrame(rows, schemas.LOADED_SALES), path)
+    assert L.stored_watermark(spark, path) == max(r[3] for r in rows)
+    full = spark.read.schema(L.TARGET_SCHEMA).parquet(path)
+    newest = full.where(full[L.PARTITION] == dt.date(2024, 5, 1))
+    text = plan(newest.agg({"sale_date": "max"}))
+    partition_filters = text[text.index("PartitionFilters: ["):]
+    partition_filters = partition_filters[:partition_filters.index("]")]
+    assert "sale_month" in partition_filters and "2024-05-01" in partition_filters
