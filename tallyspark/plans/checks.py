@@ -12,20 +12,24 @@ from pyspark.sql import functions as F
 from tallyspark import schemas
 from tallyspark.operators.contracts import violation_report
 
-LANDED_REQUIRED = ("customer_id", "product_id", "sale_date", "amount")
+
+def validate_table(df: DataFrame, table: str) -> DataFrame:
+    """Violations of ``table``'s declared contract (key, required columns,
+    text limits), keyed by the table's key column."""
+    contract = schemas.CONTRACTS[table]
+    key = contract.key[0]
+    r = violation_report(df, key, required=contract.required, limits=contract.max_length)
+    return r.select("rule", "column_name", F.col("key").alias(key), "n_rows")
 
 
 def validate_landed_sales(landed: DataFrame) -> DataFrame:
     """Repeated sale ids and NULL required values of the landed feed."""
-    r = violation_report(landed, "sale_id", required=("sale_id", *LANDED_REQUIRED))
-    return r.select("rule", "column_name", F.col("key").alias("sale_id"), "n_rows")
+    return validate_table(landed, "landed_sales")
 
 
 def validate_raw_sales(raw_sales: DataFrame) -> DataFrame:
     """Repeated sale ids, NULL sale times and over-long products of the raw sales."""
-    r = violation_report(raw_sales, "sale_id", required=("sale_id", "sold_at"),
-                         limits={"product": schemas.PRODUCT_LIMIT})
-    return r.select("rule", "column_name", F.col("key").alias("sale_id"), "n_rows")
+    return validate_table(raw_sales, "raw_sales")
 
 
 # Expected-result SQL (DuckDB) for the two violation reports.
