@@ -63,3 +63,24 @@ def test_target_watermark_reads_only_the_newest_month(spark):
     partition_filters = text[text.index("PartitionFilters: ["):]
     partition_filters = partition_filters[:partition_filters.index("]")]
     assert "sale_month" in partition_filters and "2024-05-01" in partition_filters
+
+
+def test_small_batch_never_shuffles_the_target(spark, small_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tallyspark.jobs import inputs
+    from tallyspark.operators.merge import unseen
+    from tallyspark.plans import landed as L
+    from tallyspark.workspace import new_run_dir
+
+    path = f"{new_run_dir(spark, 'test_unseen_plan')}/t"
+    L.copy_full_refresh(spark, inputs.landed_sales(spark, small_dir), path, dt.datetime(2024, 7, 1))
+    batch = L.clean_source(inputs.landed_sales(spark, small_dir)).rows.where(
+        F.col("sale_date") >= F.lit(dt.date(2024, 12, 1)))
+    new = unseen(batch, L.read_target(spark, path), [L.KEY])
+    new.collect()
+    text = new._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in text and "LeftAnti" in text
+    assert "SortMergeJoin" not in text
