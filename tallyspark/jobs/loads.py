@@ -10,6 +10,7 @@ clock so that load times are reproducible.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,13 @@ from tallyspark.operators.ranking import row_number_global
 from tallyspark.plans import control, daily
 from tallyspark.plans import landed as L
 from tallyspark.plans import replay
-from tallyspark.sources.tables import ensure_table, publish, read_or_empty, replace_rows
+from tallyspark.sources.tables import (
+    ensure_table,
+    publish,
+    read_or_empty,
+    replace_rows,
+    snapshot_scope,
+)
 from tallyspark.workspace import new_run_dir
 
 NOW = dt.datetime(2025, 2, 15)
@@ -37,6 +44,19 @@ WATERMARK_UPDATES = (("daily_sales", dt.date(2025, 1, 31)), ("new_load", dt.date
 LOAD_MODE = "INCREMENTAL"
 
 
+def releases_snapshots(job):
+    """Run ``job`` inside a snapshot scope: the intermediate snapshots its
+    loads write are deleted once the loads are done.  Only for jobs whose
+    result reads published tables, never a snapshot."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        with snapshot_scope(spark):
+            return job(spark, data_dir)
+
+    return run
+
+
 def copy_table(spark: SparkSession, data_dir: str, name: str, dst: str) -> str:
     """Copy an input table into a job's folder as its starting state."""
     replace_rows(inputs.read_input(spark, data_dir, name), dst)
@@ -52,11 +72,13 @@ def _full_copy(spark: SparkSession, data_dir: str, job: str) -> str:
     return path
 
 
+@releases_snapshots
 def copy_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the loaded-sales target with every valid sale of the feed."""
     return L.read_target(spark, _full_copy(spark, data_dir, "copy_full_refresh"))
 
 
+@releases_snapshots
 def landed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids a full copy of the feed sets aside: their latest delivery lacks
     a customer, product, date or amount."""
@@ -64,6 +86,7 @@ def landed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_or_empty(spark, L.quarantine_path(path), L.QUARANTINE_SCHEMA)
 
 
+@releases_snapshots
 def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log of the strict and overlap append scenarios: one row per
     run with the watermark it read, the rows it wrote and any refusal."""
@@ -76,12 +99,14 @@ def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 "refused")
 
 
+@releases_snapshots
 def target_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest sale date of the fully loaded target (1900-01-01 if empty)."""
     t = L.read_target(spark, _full_copy(spark, data_dir, "target_watermark"))
     return t.agg(F.coalesce(F.max("sale_date"), F.lit(EPOCH_WATERMARK)).alias("watermark"))
 
 
+@releases_snapshots
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source and target row counts and the target's date range after a full copy."""
     t = L.read_target(spark, _full_copy(spark, data_dir, "load_summary"))
@@ -90,6 +115,7 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.min("sale_date").alias("min_date"), F.max("sale_date").alias("max_date"))
 
 
+@releases_snapshots
 def rows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per sale date of the fully loaded target, newest first."""
     t = L.read_target(spark, _full_copy(spark, data_dir, "rows_per_day"))
@@ -126,6 +152,7 @@ def run_log_path(path: str) -> str:
     return path.rstrip("/") + "__runs"
 
 
+@releases_snapshots
 def append_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict append: two runs around the cutoff; late rows at or before the
     first run's watermark are missed."""
@@ -134,6 +161,7 @@ def append_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.read_target(spark, path)
 
 
+@releases_snapshots
 def rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows a third strict run inserts when nothing new has landed."""
     path = f"{new_run_dir(spark, 'rerun_check')}/loaded_sales"
@@ -147,6 +175,7 @@ def overlap_runs(spark: SparkSession, data_dir: str, path: str) -> None:
         L.record_run(spark, run_log_path(path), "overlap_append", i + 1, res, NOW)
 
 
+@releases_snapshots
 def append_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlap append: two runs around the cutoff; same-day late rows are caught."""
     path = f"{new_run_dir(spark, 'append_overlap')}/loaded_sales"
@@ -159,6 +188,7 @@ def upsert_runs(spark: SparkSession, data_dir: str, path: str) -> None:
     L.upsert_by_id(spark, _clean(spark, data_dir, None), path, source_is_unique=True)
 
 
+@releases_snapshots
 def upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target loaded as of the cutoff, then merged by id with the whole feed."""
     path = f"{new_run_dir(spark, 'upsert_by_id')}/loaded_sales"
@@ -179,6 +209,7 @@ def seed_controlled_target(spark: SparkSession, data_dir: str, run_dir: str) ->
     return path, control_path
 
 
+@releases_snapshots
 def append_with_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append load with its watermark in the control table."""
     run_dir = new_run_dir(spark, "append_with_control")
@@ -188,6 +219,7 @@ def append_with_control(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.read_target(spark, path)
 
 
+@releases_snapshots
 def backfill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the feed day by day through the overlap append."""
     run_dir = new_run_dir(spark, "backfill_by_day")
@@ -196,6 +228,7 @@ def backfill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.read_target(spark, f"{run_dir}/loaded_sales")
 
 
+@releases_snapshots
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-run log of the day-by-day replay."""
     run_dir = new_run_dir(spark, "load_report")
@@ -203,6 +236,7 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                   f"{run_dir}/loaded_sales", f"{run_dir}/load_report")
 
 
+@releases_snapshots
 def late_data_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each strategy reflects after a load as of the cutoff and a load of
     everything."""
@@ -241,10 +275,11 @@ def daily_overlap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = (_clean(spark, data_dir, None).where(F.col("sale_date") >= F.lit(since))
              .groupBy("sale_date").agg(F.count(F.lit(1)).alias("n")))
     kept = first.join(batch.select("sale_date"), "sale_date", "left_anti")
-    return (kept.unionByName(batch).agg(F.sum("n").cast("long").alias("rows_reflected"))
-            .select(F.lit("daily_overlap_upsert").alias("strategy"), "rows_reflected"))
+    n = kept.unionByName(batch).agg(F.sum("n").cast("long").alias("n")).first().n or 0
+    return spark.createDataFrame([("daily_overlap_upsert", n)], "strategy string, rows_reflected bigint")
 
 
+@releases_snapshots
 def reconcile_loaded_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-level differences between the overlap-append target and a full copy."""
     run_dir = new_run_dir(spark, "reconcile_loaded_sales")
@@ -275,6 +310,7 @@ def reconcile_targets(target: DataFrame, source: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- other tables
 
 
+@releases_snapshots
 def merge_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-only merge of arriving customers; existing customers keep their values."""
     run_dir = new_run_dir(spark, "merge_new_customers")
@@ -302,6 +338,7 @@ def assign_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
                            "sale_date", "amount")
 
 
+@releases_snapshots
 def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the missing targets with their declared schemas; existing ones
     are left exactly as they are."""
@@ -318,6 +355,7 @@ def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, created boolean, row_count bigint")
 
 
+@releases_snapshots
 def write_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set two loads' watermarks in a copy of the control table."""
     run_dir = new_run_dir(spark, "write_watermark")
@@ -340,6 +378,7 @@ def _daily(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, schemas.DAILY_SALES)
 
 
+@releases_snapshots
 def daily_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole rollup and its watermark; all or nothing."""
     _, daily_path, control_path = daily_state(spark, data_dir, "daily_full_refresh")
@@ -351,6 +390,7 @@ def daily_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily(spark, daily_path)
 
 
+@releases_snapshots
 def daily_full_refresh_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full rebuild that quarantines rows without a sale time."""
     run_dir, daily_path, control_path = daily_state(spark, data_dir,
@@ -361,6 +401,7 @@ def daily_full_refresh_quarantine(spark: SparkSession, data_dir: str) -> DataFra
     return _daily(spark, daily_path)
 
 
+@releases_snapshots
 def daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute from one day before the stored watermark and upsert."""
     _, daily_path, control_path = daily_state(spark, data_dir, "daily_incremental")
@@ -369,6 +410,7 @@ def daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily(spark, daily_path)
 
 
+@releases_snapshots
 def daily_reprocess_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute June 2024 after late or corrected data."""
     _, daily_path, _ = daily_state(spark, data_dir, "daily_reprocess_range")
@@ -377,6 +419,7 @@ def daily_reprocess_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily(spark, daily_path)
 
 
+@releases_snapshots
 def load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollup entry point run in incremental mode."""
     _, daily_path, control_path = daily_state(spark, data_dir, "load_daily")

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -114,13 +115,43 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
+_SNAPSHOT_SCOPES: list[list[str]] = []
+
+
+@contextmanager
+def snapshot_scope(spark: SparkSession):
+    """Delete the snapshots that ``materialize`` writes inside this block when
+    it ends.  Use it around work whose results are read from published
+    tables only, never from a snapshot: the snapshots are folders this run
+    created itself, and at scale each can be as large as its input."""
+    created: list[str] = []
+    _SNAPSHOT_SCOPES.append(created)
+    try:
+        yield
+    finally:
+        _SNAPSHOT_SCOPES.pop()
+        for path in created:
+            try:
+                fs, hpath = _fs(spark, path)
+                fs.delete(hpath, True)
+            except Exception:
+                pass
+
+
+def _snapshot_path(spark: SparkSession) -> str:
+    from tallyspark.workspace import work_root
+
+    path = f"{work_root(spark)}/tallyspark/_materialized/{uuid.uuid4().hex}"
+    if _SNAPSHOT_SCOPES:
+        _SNAPSHOT_SCOPES[-1].append(path)
+    return path
+
+
 def materialize_observed(df: DataFrame, metrics: dict) -> tuple[DataFrame, dict]:
     """``materialize`` that also returns aggregate ``metrics`` (plus ``rows``)
     observed while writing, so no second job reads the snapshot for them."""
-    from tallyspark.workspace import work_root
-
     spark = df.sparkSession
-    path = f"{work_root(spark)}/tallyspark/_materialized/{uuid.uuid4().hex}"
+    path = _snapshot_path(spark)
     obs = Observation(f"snapshot_{uuid.uuid4().hex[:8]}")
     aggs = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in metrics.items()]
     df.observe(obs, *aggs).write.parquet(path)
@@ -132,10 +163,8 @@ def materialize(df: DataFrame) -> DataFrame:
     it back: cuts the lineage, fixes a snapshot that several later steps can
     read consistently, and survives the loss of executors.  Unlike a reliable
     RDD checkpoint it computes ``df`` in a single pass."""
-    from tallyspark.workspace import work_root
-
     spark = df.sparkSession
-    path = f"{work_root(spark)}/tallyspark/_materialized/{uuid.uuid4().hex}"
+    path = _snapshot_path(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -13,7 +13,7 @@ from tallyspark.operators.dedup import latest_per_key
 from tallyspark.operators.partitioned import upsert_partitioned
 from tallyspark.plans import landed as L
 from tallyspark.plans.models import stage_sales
-from tallyspark.sources.tables import publish, read_or_empty
+from tallyspark.sources.tables import publish, read_or_empty, snapshot_scope
 from tallyspark.operators.merge import upsert
 
 DAILY_TOTALS = T.StructType(schemas.DAILY_SALES.fields[:3])
@@ -91,8 +91,9 @@ def monthly_revenue_stream(spark: SparkSession, landing: str, target: str,
               .agg(sum_money("amount").alias("revenue")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitioned(spark, batch, target, MONTHLY_REVENUE, ["customer_id", "month"],
-                           "month")
+        with snapshot_scope(spark):
+            upsert_partitioned(spark, batch, target, MONTHLY_REVENUE, ["customer_id", "month"],
+                               "month")
 
     _run(groups.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
@@ -122,7 +123,8 @@ def upsert_by_id_stream(spark: SparkSession, landing: str, target: str,
         winners = (newest.join(current, L.KEY, "left")
                    .where(F.col("_cur").isNull() | (F.col("landed_at") >= F.col("_cur")))
                    .withColumn(L.PARTITION, month_start("sale_date")))
-        upsert_partitioned(spark, winners, target, LATEST_SALES, [L.KEY], L.PARTITION)
+        with snapshot_scope(spark):
+            upsert_partitioned(spark, winners, target, LATEST_SALES, [L.KEY], L.PARTITION)
 
     _run(feed.writeStream.foreachBatch(merge), checkpoint)
 
