@@ -324,8 +324,10 @@ def merge_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_or_empty(spark, path, schemas.RAW_CUSTOMERS)
 
 
+@releases_snapshots
 def assign_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number arriving sale lines consecutively after the highest landed sale id.
+    """Number arriving sale lines consecutively after the highest landed sale id
+    and write them as a table.
 
     Repeated deliveries of a line (same batch and line number) collapse to one
     row; lines are numbered in (batch_id, line_no) order without gaps."""
@@ -334,8 +336,10 @@ def assign_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = inputs.unnumbered_sales(spark, data_dir).dropDuplicates(["batch_id", "line_no"])
     numbered = row_number_global(lines, [F.col("batch_id"), F.col("line_no")], out="sale_id",
                                  start=top.scalar() + 1)
-    return numbered.select("sale_id", "batch_id", "line_no", "customer_id", "product_id",
-                           "sale_date", "amount")
+    columns = ["sale_id", "batch_id", "line_no", "customer_id", "product_id", "sale_date", "amount"]
+    path = f"{new_run_dir(spark, 'assign_sale_ids')}/numbered_sales"
+    replace_rows(numbered.select(*columns), path)
+    return spark.read.parquet(path).select(*columns)
 
 
 @releases_snapshots
