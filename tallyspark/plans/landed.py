@@ -114,9 +114,10 @@ def target_watermark(target: DataFrame) -> dt.date:
 def stored_watermark(spark: SparkSession, path: str) -> dt.date:
     """Latest sale date of the stored target, reading only its newest month.
 
-    The month partitions are listed from the folder names, and only the
-    newest non-empty one is scanned; the whole table is scanned only if the
-    listing is unavailable."""
+    The month partitions are listed from the folder names and the newest are
+    probed one at a time (at most three) until one holds rows; the whole
+    table is scanned only when that finds nothing or the listing is
+    unavailable.  A target that was never written reads as 1900-01-01."""
     if not table_exists(spark, path):
         return EPOCH_WATERMARK
     months = partition_values(spark, path, PARTITION)
