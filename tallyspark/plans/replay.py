@@ -86,7 +86,9 @@ def backfill_by_day(spark: SparkSession, landed: DataFrame, path: str,
     """Replay the feed into the target at ``path``, one overlap-append run per
     landing day, and write the per-run load report to ``report_path``.
 
-    Returns the report."""
+    A feed in which different deliveries of an id share its latest landing
+    time on some day is refused before anything is written.  Returns the
+    report."""
     recover_publishes(spark, path, L.TARGET_SCHEMA, [L.PARTITION])
     versions = materialize(daily_versions(landed))
     if not dates_move_later(versions):

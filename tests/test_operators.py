@@ -105,3 +105,44 @@ def test_ratio_to_cents_against_python_decimals(spark, seed):
     want = [(abs(s) / n).quantize(D("0.01"), rounding=decimal.ROUND_HALF_UP) * (1 if s >= 0 else -1)
             for s, n in rows]
     assert got == want
+
+
+def _brute_latest(rows):
+    """Per key: the greatest time's value tuple, or a conflict when the rows at
+    that time disagree."""
+    out = {}
+    for k in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == k]
+        top = max(r[1] for r in mine)
+        versions = {r[2:] for r in mine if r[1] == top}
+        out[k] = ("conflict" if len(versions) > 1 else next(iter(versions)), top)
+    return out
+
+
+def test_latest_per_key_against_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(st.integers(1, 4), st.integers(0, 2), st.one_of(st.none(), st.integers(-2, 2)),
+                    st.one_of(st.none(), st.sampled_from([D("0.00"), D("1.50"), D("-1.50")])),
+                    st.one_of(st.none(), st.sampled_from([dt.date(2024, 1, 1), dt.date(2023, 12, 31)])))
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=25))
+    def check(rows):
+        t0 = dt.datetime(2024, 1, 1)
+        data = [(k, t0 + dt.timedelta(hours=h), a, b, c) for k, h, a, b, c in rows]
+        df = spark.createDataFrame(data, "k int, t timestamp_ntz, a int, b decimal(12,2), c date")
+        got = latest_per_key(df, "k", "t", ["a", "b", "c"], with_conflict_flag=True)
+        rows_out = {r.k: r for r in got.rows.collect()}
+        want = _brute_latest(data)
+        assert set(rows_out) == set(want)
+        for k, (version, top) in want.items():
+            r = rows_out[k]
+            assert r.t == top
+            assert r._conflict == (version == "conflict")
+            if version != "conflict":
+                assert (r.a, r.b, r.c) == version
+        assert {r.k for r in got.conflicts.collect()} == {k for k, v in want.items() if v[0] == "conflict"}
+
+    check()
