@@ -240,3 +240,16 @@ def test_incremental_equals_full_refresh_without_late_rows(spark, medium_dir):
     assert totals(inc_d) == totals(full_d)
     ctl = [read_or_empty(spark, p, schemas.LOAD_CONTROL) for p in (inc_c, full_c)]
     assert control.read_watermark(ctl[0], "daily_sales") == control.read_watermark(ctl[1], "daily_sales")
+
+
+def test_insert_only_merge_is_idempotent(spark):
+    from tallyspark.operators.merge import insert_missing
+
+    # Made-up customers: id 2 arrives again with different values.
+    current = customers(spark, [(1, "Ana", None, "web"), (2, "Juan", None, "store")])
+    arrivals = customers(spark, [(2, "JUAN P.", t(2024, 1, 1), "web"), (3, "Eva", None, None)])
+    once = insert_missing(current, arrivals, ["customer_id"])
+    twice = insert_missing(once, arrivals, ["customer_id"])
+    got = sorted(tuple(r) for r in once.collect())
+    assert got == [(1, "Ana", None, "web"), (2, "Juan", None, "store"), (3, "Eva", None, None)]
+    assert sorted(tuple(r) for r in twice.collect()) == got
