@@ -134,9 +134,10 @@ def _block_words(texts: DataFrame) -> DataFrame:
                                    "row_number() over (partition by word order by block) = 1 as first"), "markov-words")
 
 
-def _train(texts: DataFrame, frequent: dict[bytes, int], masses: np.ndarray, unseen: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _train(texts: DataFrame, frequent: dict[bytes, int], masses: np.ndarray, unseen: float, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     learned = texts.where("learn").select("text")
-    sample = [r["text"] for r in learned.orderBy(F.xxhash64("text")).limit(SAMPLE_ROWS).select(F.substring("text", 1, 20_000).alias("text")).collect()]
+    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(rows, 1))) < SAMPLE_ROWS
+    sample = [r["text"] for r in texts.where("learn").where(chosen).select("text").limit(2 * SAMPLE_ROWS).collect()]
     random = np.random.default_rng(0)
     model = estimate(np.concatenate([np.ones(STATES), (np.eye(STATES) * 50).ravel(),
                                      (masses * random.gamma(1, 1, (STATES, CLASSES)) * 1e4).ravel()]), masses, unseen)
@@ -182,7 +183,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     known, tokens, once = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
     known, tokens = known + (ends > 0), tokens + ends
     room = tokens + known + 1
-    frequent = {bytes(r["word"]): i for i, r in enumerate(vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).collect())}
+    often = vocabulary.where(F.col("n") * (8 * FREQUENT) >= tokens)  # few enough to sort at any size
+    frequent = {bytes(r["word"]): i for i, r in enumerate(often.orderBy(F.desc("n"), "word").limit(FREQUENT).collect())}
 
     def weigh(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         classes, total = Classes(frequent), np.zeros(CLASSES)
@@ -195,7 +197,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     masses[summed["class"]] = summed["n"]
     masses[[UNKNOWN, END]] = 1, ends + 1
     masses /= masses.sum()
-    start, moves, emits = _train(texts, frequent, masses, (once + 1) / (tokens + 2))
+    start, moves, emits = _train(texts, frequent, masses, (once + 1) / (tokens + 2), ends)
 
     def score(part: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
         counts, classes = listed["n"].to_numpy(np.int64), Classes(frequent)
