@@ -13,9 +13,9 @@ from tallyspark.operators.merge import upsert
 from tallyspark.sources.tables import (
     materialize,
     partition_values,
-    publish,
     publish_stage,
     read_or_empty,
+    recover_publishes,
     stage_table,
 )
 
@@ -30,39 +30,36 @@ def _matched(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataF
     return target.join(u, cond, "left_semi")
 
 
+def _partition_folder(partition: str, value) -> str:
+    return f"{partition}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
 def upsert_partitioned(spark: SparkSession, updates: DataFrame, path: str,
-                       schema: T.StructType, key: Sequence[str], partition: str) -> int:
+                       schema: T.StructType, key: Sequence[str], partition: str,
+                       before_overwrite=None) -> int:
     """Replace or insert ``updates`` (one row per key, carrying ``partition``)
     in the table at ``path``, rewriting only the touched partitions.
 
     Keys compare NULL-safely.  A touched partition is one an update lands in
-    or one that held an older row of an updated key.  The merged touched
-    partitions are staged once; if the stage lacks a touched partition (all
-    of its rows moved away) the whole table is republished instead, because a
-    dynamic overwrite cannot remove a partition.  Returns the number of
-    updates.
+    or one that held an older row of an updated key; the rewrite reads no
+    other.  Publishes of the table that stopped earlier are finished first.
+    Returns the number of updates.
     """
+    recover_publishes(spark, path, schema, [partition])
     updates = materialize(updates.select(*schema.fieldNames()))
     n = updates.count()
     if n == 0:
         return 0
     target = read_or_empty(spark, path, schema)
-    # Partitions are bounded by their domain (months, days), so the touched
-    # set is small: it is collected and broadcast.
-    touched = (updates.select(partition)
-               .union(_matched(target, updates, key).select(partition))
-               .distinct()
-               .withColumnRenamed(partition, "_p"))
-    touched_values = {r._p for r in touched.collect()}
-    on_touched = target[partition].eqNullSafe(F.col("_p"))
-    in_touched = target.join(F.broadcast(touched), on_touched, "left_semi")
-    merged = upsert(in_touched, updates, key, null_safe=True)
-    staged = stage_table(merged, path, schema, [partition])
-    present = set(partition_values(spark, staged["stage"], partition))
-    if touched_values <= present:
-        publish_stage(spark, staged, path, schema, [partition], dynamic=True)
-    else:
-        untouched = target.join(F.broadcast(touched), on_touched, "left_anti")
-        restaged = spark.read.schema(schema).parquet(staged["stage"])
-        publish(untouched.unionByName(restaged), path, schema, [partition])
+    # Partitions are bounded by their domain (months, days), so the touched set is small.
+    touched = {r[0] for r in updates.select(partition)
+               .union(_matched(target, updates, key).select(partition)).distinct().collect()}
+    in_touched = F.col(partition).isin([v for v in touched if v is not None])
+    if None in touched:
+        in_touched = in_touched | F.col(partition).isNull()
+    merged = upsert(target.where(in_touched), updates, key, null_safe=True)
+    staged = stage_table(merged.hint("rebalance", partition), path, schema, [partition])
+    emptied = touched - set(partition_values(spark, staged["stage"], partition))
+    publish_stage(spark, staged, path, schema, [partition], True, before_overwrite,
+                  [_partition_folder(partition, v) for v in emptied])
     return n

@@ -54,15 +54,14 @@ def daily_full_refresh(spark: SparkSession, raw_sales: DataFrame, daily_path: st
     A raw row without a sale time has no day, which is the rollup's key, so
     the load then fails before writing anything.  The raw table is scanned
     once: the per-day totals (NULL day included) are written to a snapshot
-    of one row per day, which is checked and then published.  The rollup does
-    not depend on its old contents, so it is overwritten directly; a stop
-    before the watermark write is repaired by running the refresh again.
+    of one row per day, which is checked and then published through a stage,
+    so that after a stop the next load finds the old days or all new ones.
     Returns the row count and latest day written."""
     _recover(spark, daily_path, control_path)
     totals = materialize(_stamped(daily_totals(raw_sales), now))
     enforce(totals.where(F.col("sale_date").isNull()).select("sale_count"),
             "daily full refresh: sales without a sale time")
-    out = replace_rows(totals, daily_path, metrics={"max_date": F.max("sale_date")}, schema=DAILY)
+    out = publish(totals, daily_path, DAILY, metrics={"max_date": F.max("sale_date")})
     control.write_watermarks(spark, control_path, [(pipeline, out.get("max_date"))], now)
     return out
 
@@ -75,8 +74,8 @@ def daily_full_refresh_quarantine(spark: SparkSession, raw_sales: DataFrame, dai
     _recover(spark, daily_path, control_path)
     quarantined = replace_rows(raw_sales.where(F.col("sold_at").isNull()), quarantine_path)["rows"]
     dated = raw_sales.where(F.col("sold_at").isNotNull())
-    out = replace_rows(_stamped(daily_totals(dated), now), daily_path,
-                       metrics={"max_date": F.max("sale_date")}, schema=DAILY)
+    out = publish(_stamped(daily_totals(dated), now), daily_path, DAILY,
+                  metrics={"max_date": F.max("sale_date")})
     control.write_watermarks(spark, control_path, [(pipeline, out.get("max_date"))], now)
     out["quarantined"] = quarantined
     return out
@@ -113,6 +112,7 @@ def daily_reprocess_range(spark: SparkSession, raw_sales: DataFrame, daily_path:
                           first: dt.date, last: dt.date, now: dt.datetime) -> dict:
     """Recompute the days from ``first`` through ``last`` that have raw rows;
     every other day and the watermark stay as they are."""
+    recover_publishes(spark, daily_path, DAILY)
     lo = dt.datetime.combine(first, dt.time())
     hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
     in_range = raw_sales.where((F.col("sold_at") >= F.lit(lo)) & (F.col("sold_at") < F.lit(hi)))

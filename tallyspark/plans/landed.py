@@ -39,8 +39,8 @@ from tallyspark.sources.tables import (
     materialize_observed,
     partition_values,
     read_or_empty,
+    publish,
     recover_publishes,
-    replace_rows,
     table_exists,
 )
 
@@ -114,15 +114,14 @@ def target_watermark(target: DataFrame) -> dt.date:
 def stored_watermark(spark: SparkSession, path: str) -> dt.date:
     """Latest sale date of the stored target, reading only its newest month.
 
-    The month partitions are listed from the folder names and the newest are
-    probed one at a time (at most three) until one holds rows; the whole
-    table is scanned only when that finds nothing or the listing is
-    unavailable.  A target that was never written reads as 1900-01-01."""
+    The month partitions are listed from the folder names and probed, newest
+    first, until one holds a date; the whole table is scanned only when the
+    listing is unavailable.  A target that was never written reads as 1900-01-01."""
     if not table_exists(spark, path):
         return EPOCH_WATERMARK
     months = partition_values(spark, path, PARTITION)
     full = read_or_empty(spark, path, TARGET_SCHEMA)
-    for m in months[:3]:
+    for m in months:
         w = (full.where(F.col(PARTITION) == F.lit(m))
              .agg(F.max("sale_date").alias("w")).first().w)
         if w is not None:
@@ -131,7 +130,7 @@ def stored_watermark(spark: SparkSession, path: str) -> dt.date:
 
 
 def _append(df: DataFrame, path: str) -> dict:
-    return append_rows(with_partition(df), path, [PARTITION],
+    return append_rows(with_partition(df).hint("rebalance", PARTITION), path, [PARTITION],
                        metrics={"max_date": F.max("sale_date")})
 
 
@@ -158,15 +157,15 @@ def copy_full_refresh(spark: SparkSession, landed: DataFrame, path: str,
     """Replace the target with every valid row of S(as_of), and the target's
     quarantine table with the kept rows that lack a required value.
 
-    The new contents do not depend on the old target, so both are
-    overwritten directly; a stop part-way is repaired by running the refresh
-    again."""
+    Both are staged in full before they are overwritten, so after a stop the
+    next load finds either the old rows or all new ones."""
     recover_publishes(spark, path, TARGET_SCHEMA, [PARTITION])
     src = clean_source(landed, as_of)
     check_source(src)
-    replace_rows(src.quarantined, quarantine_path(path), schema=QUARANTINE_SCHEMA)
-    out = replace_rows(with_partition(src.rows), path, [PARTITION],
-                       metrics={"max_date": F.max("sale_date")}, schema=TARGET_SCHEMA)
+    recover_publishes(spark, quarantine_path(path), QUARANTINE_SCHEMA)
+    publish(src.quarantined, quarantine_path(path), QUARANTINE_SCHEMA)
+    out = publish(with_partition(src.rows).hint("rebalance", PARTITION), path, TARGET_SCHEMA, [PARTITION],
+                  metrics={"max_date": F.max("sale_date")})
     return LoadResult(None, out["rows"], out.get("max_date"))
 
 
@@ -184,6 +183,7 @@ def append_strict(spark: SparkSession, source: DataFrame, path: str) -> LoadResu
 
     If one of them carries an id that is already loaded the load fails before
     writing and the target is unchanged."""
+    recover_publishes(spark, path, TARGET_SCHEMA, [PARTITION])
     target = read_target(spark, path)
     w = stored_watermark(spark, path)
     candidates = source.where(F.col("sale_date") > F.lit(w))
@@ -193,11 +193,14 @@ def append_strict(spark: SparkSession, source: DataFrame, path: str) -> LoadResu
     return LoadResult(w, out["rows"], out.get("max_date"))
 
 
-def append_overlap(spark: SparkSession, source: DataFrame, path: str) -> LoadResult:
+def append_overlap(spark: SparkSession, source: DataFrame, path: str,
+                   watermark: dt.date | None = None) -> LoadResult:
     """Append source rows dated on or after the target's latest date whose id
-    is nowhere in the target."""
+    is nowhere in the target.  A retry passes the ``watermark`` of its first
+    try, since what that try wrote has moved the target's latest date."""
+    recover_publishes(spark, path, TARGET_SCHEMA, [PARTITION])
     target = read_target(spark, path)
-    w = stored_watermark(spark, path)
+    w = watermark or stored_watermark(spark, path)
     new = unseen(source.where(F.col("sale_date") >= F.lit(w)), target, [KEY])
     out = _append(new, path)
     return LoadResult(w, out["rows"], out.get("max_date"))
@@ -206,15 +209,19 @@ def append_overlap(spark: SparkSession, source: DataFrame, path: str) -> LoadRes
 def append_with_control(spark: SparkSession, source: DataFrame, path: str, control_path: str,
                         pipeline: str, now: dt.datetime) -> LoadResult:
     """Append rows dated after the stored watermark whose id is not loaded,
-    then move the watermark to the latest appended date (data first, watermark
-    last; a retry after a stop skips what was already written)."""
+    then move the watermark to the target's latest date if that is later (data
+    first, watermark last; a retry after a stop skips what was already written
+    and still moves the watermark)."""
+    recover_publishes(spark, path, TARGET_SCHEMA, [PARTITION])
+    recover_publishes(spark, control_path, schemas.LOAD_CONTROL)
     ctl = read_or_empty(spark, control_path, schemas.LOAD_CONTROL)
     w = control.read_watermark(ctl, pipeline)
     target = read_target(spark, path)
     new = unseen(source.where(F.col("sale_date") > F.lit(w)), target, [KEY])
     out = _append(new, path)
-    if out["rows"] > 0:
-        control.write_watermarks(spark, control_path, [(pipeline, out["max_date"])], now)
+    latest = stored_watermark(spark, path)
+    if latest > w:
+        control.write_watermarks(spark, control_path, [(pipeline, latest)], now)
     return LoadResult(w, out["rows"], out.get("max_date"))
 
 

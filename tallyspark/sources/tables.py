@@ -11,6 +11,7 @@ ended.  A job that stops in between leaves a complete stage behind, and
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
@@ -239,52 +240,52 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+READY_MARKER = "_READY"
 PUBLISHED_MARKER = "_PUBLISHED"
-STATIC_MARKER = "_STATIC"
 
 
-def _touch(spark: SparkSession, folder: str, name: str) -> None:
+def _write_marker(spark: SparkSession, folder: str, name: str, text: str = "") -> None:
+    """Put a small file into a stage; it appears whole or not at all."""
     fs, _ = _fs(spark, folder)
-    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}"), True).close()
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    out = fs.create(path(f"{folder}/{name}.tmp"), True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    fs.rename(path(f"{folder}/{name}.tmp"), path(f"{folder}/{name}"))
 
 
-def _has(spark: SparkSession, folder: str, name: str) -> bool:
-    fs, _ = _fs(spark, folder)
-    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")))
-
-
-def _mark_published(spark: SparkSession, stage: str) -> None:
-    """Record that ``stage`` has been published, as an empty marker file in
-    the stage folder (a file-system call, no Spark job)."""
-    _touch(spark, stage, PUBLISHED_MARKER)
-
-
-def _pending_stages(spark: SparkSession, path: str) -> list[str]:
-    """Complete stages (Spark's ``_SUCCESS`` present) of ``path`` that were
-    never marked published, oldest first."""
+def _pending_stages(spark: SparkSession, path: str) -> list[tuple[str, dict]]:
+    """Ready stages of ``path`` that were never marked published, oldest
+    first, each with what its publish has to do."""
     fs, root = _fs(spark, _staging_root(path))
     if not fs.exists(root):
         return []
     jvm = spark.sparkContext._jvm
     pending = []
     for st in fs.listStatus(root):
-        if not st.isDirectory():
+        ready = jvm.org.apache.hadoop.fs.Path(st.getPath(), READY_MARKER)
+        if not fs.exists(ready) or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), PUBLISHED_MARKER)):
             continue
-        stage = st.getPath()
-        done = fs.exists(jvm.org.apache.hadoop.fs.Path(stage, "_SUCCESS"))
-        published = fs.exists(jvm.org.apache.hadoop.fs.Path(stage, PUBLISHED_MARKER))
-        if done and not published:
-            pending.append((st.getModificationTime(), stage.toString()))
-    return [p for _, p in sorted(pending)]
+        stream = fs.open(ready)
+        plan = json.loads(bytes(stream.readAllBytes()).decode())
+        stream.close()
+        pending.append((fs.getFileStatus(ready).getModificationTime(), st.getPath().toString(), plan))
+    return [(stage, plan) for _, stage, plan in sorted(pending, key=lambda p: p[:2])]
 
 
 def _overwrite_from(spark: SparkSession, stage: str, path: str, schema: T.StructType,
-                    partition_by: Sequence[str], dynamic: bool) -> None:
+                    partition_by: Sequence[str], plan: dict) -> None:
+    """Overwrite the table from a stage.  A dynamic overwrite leaves partitions
+    alone that the stage lacks, so those the merge emptied are overwritten
+    with no rows, one by one."""
     w = spark.read.schema(schema).parquet(stage).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by).option(
-            "partitionOverwriteMode", "dynamic" if dynamic else "static")
+            "partitionOverwriteMode", "dynamic" if plan["dynamic"] else "static")
     w.parquet(path)
+    rest = T.StructType([f for f in schema.fields if f.name not in partition_by])
+    for folder in plan["emptied"]:
+        spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
 
 
 def stage_table(df: DataFrame, path: str, schema: T.StructType,
@@ -310,17 +311,20 @@ def stage_table(df: DataFrame, path: str, schema: T.StructType,
 
 def publish_stage(spark: SparkSession, staged: dict, path: str, schema: T.StructType,
                   partition_by: Sequence[str] = (), dynamic: bool = False,
-                  before_overwrite=None) -> None:
-    """Overwrite the table at ``path`` from a complete stage and then mark the
-    stage published.  A complete stage without the mark is what a stopped
-    publish leaves behind, and ``recover_publishes`` finishes it."""
-    stage = staged["stage"]
-    if partition_by and not dynamic:
-        _touch(spark, stage, STATIC_MARKER)
+                  before_overwrite=None, emptied: Sequence[str] = ()) -> None:
+    """Overwrite the table at ``path`` from a written stage, then delete the stage.
+
+    The stage counts as ready only once a marker names the overwrite mode and
+    the partition folders that the merge ``emptied``.  A ready stage is what a
+    stopped publish leaves behind, and ``recover_publishes`` finishes it."""
+    stage, plan = staged["stage"], {"dynamic": dynamic, "emptied": list(emptied)}
+    _write_marker(spark, stage, READY_MARKER, json.dumps(plan))
     if before_overwrite is not None:
         before_overwrite(stage)
-    _overwrite_from(spark, stage, path, schema, partition_by, dynamic)
-    _mark_published(spark, stage)
+    _overwrite_from(spark, stage, path, schema, partition_by, plan)
+    _write_marker(spark, stage, PUBLISHED_MARKER)
+    fs, folder = _fs(spark, stage)
+    fs.delete(folder, True)
 
 
 def publish(df: DataFrame, path: str, schema: T.StructType,
@@ -346,8 +350,7 @@ def recover_publishes(spark: SparkSession, path: str, schema: T.StructType,
     oldest first, each with the overwrite mode it was started with.  Returns
     how many were finished."""
     pending = _pending_stages(spark, path)
-    for stage in pending:
-        dynamic = bool(partition_by) and not _has(spark, stage, STATIC_MARKER)
-        _overwrite_from(spark, stage, path, schema, partition_by, dynamic)
-        _mark_published(spark, stage)
+    for stage, plan in pending:
+        _overwrite_from(spark, stage, path, schema, partition_by, plan)
+        _write_marker(spark, stage, PUBLISHED_MARKER)
     return len(pending)

@@ -13,7 +13,13 @@ from tallyspark.operators.dedup import latest_per_key
 from tallyspark.operators.partitioned import upsert_partitioned
 from tallyspark.plans import landed as L
 from tallyspark.plans.models import stage_sales
-from tallyspark.sources.tables import publish, read_or_empty, snapshot_scope
+from tallyspark.sources.tables import (
+    publish,
+    read_or_empty,
+    recover_publishes,
+    snapshot_scope,
+    table_exists,
+)
 from tallyspark.operators.merge import upsert
 
 DAILY_TOTALS = T.StructType(schemas.DAILY_SALES.fields[:3])
@@ -69,6 +75,7 @@ def daily_totals_stream(spark: SparkSession, landing: str, target: str, checkpoi
                    F.count(F.lit(1)).alias("sale_count")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        recover_publishes(spark, target, DAILY_TOTALS)
         days = batch.select(*DAILY_TOTALS.fieldNames())
         current = read_or_empty(spark, target, DAILY_TOTALS)
         publish(upsert(current, days, ["sale_date"]), target, DAILY_TOTALS)
@@ -116,6 +123,7 @@ def upsert_by_id_stream(spark: SparkSession, landing: str, target: str,
     feed = read_landing(spark, landing, schemas.LANDED_SALES)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        recover_publishes(spark, target, LATEST_SALES, [L.PARTITION])
         valid = batch.where(_valid())
         newest = latest_per_key(valid, L.KEY, "landed_at", L.VALUES).rows
         current = read_or_empty(spark, target, LATEST_SALES).select(
@@ -150,13 +158,20 @@ def append_stream(spark: SparkSession, landing: str, target: str, checkpoint: st
     delivery of every id it carries and, where that delivery has all required
     values, appends it if the id is not loaded yet and is dated on or after
     the target's latest date.  An id that did not land in a batch cannot
-    change its outcome, so each batch only needs its own rows.  A replayed
-    batch finds its ids loaded and appends nothing."""
+    change its outcome, so each batch only needs its own rows.  The latest date
+    is stored per batch before anything is written: a replayed batch uses it
+    again, skips the ids already loaded and adds the rest."""
     feed = read_landing(spark, landing, schemas.LANDED_SALES)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         newest = latest_per_key(batch, L.KEY, "landed_at", L.VALUES).rows
-        L.append_overlap(spark, newest.where(_valid()).select(*L.COLUMNS), target)
+        tried = f"{target.rstrip('/')}__batches/{batch_id}"
+        if not table_exists(spark, tried):
+            L.recover_publishes(spark, target, L.TARGET_SCHEMA, [L.PARTITION])
+            latest = L.stored_watermark(spark, target)
+            spark.createDataFrame([(latest,)], "latest date").write.mode("overwrite").parquet(tried)
+        latest = spark.read.parquet(tried).first().latest
+        L.append_overlap(spark, newest.where(_valid()).select(*L.COLUMNS), target, latest)
 
     _run(feed.writeStream.foreachBatch(load), checkpoint)
 
