@@ -25,8 +25,8 @@ from tallyspark.llm.tables import read_documents, row_slices, stored
 REACH = 8
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Six bands of three find a pair of similarity 0.8 with probability 0.986.
-BANDS, BAND = 6, 3
+#: Four bands of two find a pair of similarity 0.8 with probability 0.983.
+BANDS, BAND = 4, 2
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**63, (BANDS * BAND, 1), np.uint64) * np.uint64(2) + np.uint64(1)
