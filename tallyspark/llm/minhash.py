@@ -25,8 +25,8 @@ DIGITS = 4
 BANDS, BAND = 20, 6
 
 _random = np.random.default_rng(2024)
-_FACTORS = _random.integers(0, 2**63, (PERMUTATIONS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
-_OFFSETS = _random.integers(0, 2**63, (PERMUTATIONS, 1), np.uint64)
+_FACTORS = _random.integers(0, 2**31, (PERMUTATIONS, 1), np.uint32) * np.uint32(2) + np.uint32(1)
+_OFFSETS = _random.integers(0, 2**32, (PERMUTATIONS, 1), np.uint32)
 
 
 def shingle_hashes(text: str | None) -> np.ndarray:
@@ -35,22 +35,24 @@ def shingle_hashes(text: str | None) -> np.ndarray:
 
     words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint32)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     span = min(SHINGLE_WORDS, len(hashes))
     mixed = np.zeros(len(hashes) - span + 1, np.uint64)
     for i in range(span):
         mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[i:len(mixed) + i]
-    return np.unique((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32))
+    hashes = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)
+    return np.unique(hashes.astype(np.uint32))
 
 
 def signature(text: str | None) -> np.ndarray:
     """The smallest value of the shingles under each hash function, cut to 16 bits; all ones without words."""
-    shingles, lowest = shingle_hashes(text), np.full(PERMUTATIONS, 2**32 - 1, np.uint64)
+    shingles, lowest = shingle_hashes(text), np.full(PERMUTATIONS, 2**32 - 1, np.uint32)
     for start in range(0, len(shingles), 1024):
-        values = (_FACTORS * shingles[start:start + 1024] + _OFFSETS) >> np.uint64(32)
+        values = _FACTORS * shingles[start:start + 1024]
+        values += _OFFSETS
         np.minimum(lowest, values.min(axis=1), out=lowest)
-    return (lowest & np.uint64(0xFFFF)).astype(">u2")
+    return (lowest & np.uint32(0xFFFF)).astype(">u2")
 
 
 @F.pandas_udf(T.StringType())
