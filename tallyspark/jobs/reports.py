@@ -87,7 +87,8 @@ def top_days_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.channel_monthly_revenue(enriched_sales(spark, data_dir))
+    return reports.channel_monthly_revenue(stage_sales(spark, data_dir),
+                                           stage_customers(spark, data_dir))
 
 
 def signup_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

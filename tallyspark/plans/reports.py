@@ -95,13 +95,15 @@ def duplicate_sale_ids(raw_sales: DataFrame) -> DataFrame:
 
 def orphan_sales(staged: DataFrame, raw_customers: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Sales of customer ids unknown to the customer table, per id, noting ids
-    that a later customer delivery brings."""
-    orphans = (staged.where(F.col("customer_id").isNotNull())
-               .join(raw_customers.select("customer_id"), "customer_id", "left_anti")
-               .groupBy("customer_id")
-               .agg(F.count(F.lit(1)).alias("n_rows"), sum_money("amount").alias("revenue"),
-                    F.min("sale_date").alias("first_sale_date"),
-                    F.max("sale_date").alias("last_sale_date")))
+    that a later customer delivery brings.  Sales are summed before the joins."""
+    buyers = (staged.where(F.col("customer_id").isNotNull())
+              .groupBy("customer_id")
+              .agg(F.count(F.lit(1)).alias("n_rows"), sum_money("amount").alias("revenue"),
+                   F.min("sale_date").alias("first_sale_date"),
+                   F.max("sale_date").alias("last_sale_date")))
+    # An anti-join would be pushed below the sums, where it meets every single sale.
+    known = raw_customers.select("customer_id", F.lit(True).alias("_known"))
+    orphans = buyers.join(known, "customer_id", "left").where(F.col("_known").isNull())
     later = arrivals.select("customer_id").distinct().withColumn("_later", F.lit(True))
     return (orphans.join(later, "customer_id", "left")
             .select("customer_id", "n_rows", "revenue", "first_sale_date", "last_sale_date",
@@ -192,11 +194,20 @@ def top_days_by_revenue(raw_sales: DataFrame, n: int = 10) -> DataFrame:
     return top_n(days, [F.col("total_amount").desc(), F.col("sale_date").asc()], n)
 
 
-def channel_monthly_revenue(enriched: DataFrame) -> DataFrame:
+def _customer_months(staged: DataFrame) -> DataFrame:
+    """One row per buyer and sale month, so that joins to customers never move
+    a hot buyer's single sales."""
+    return (staged.where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id", month_start("sale_date").alias("month"))
+            .agg(sum_money("amount").alias("revenue"), F.count(F.lit(1)).alias("sale_count")))
+
+
+def channel_monthly_revenue(staged: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, sale rows and distinct buyers per staged channel and month."""
-    return (enriched.groupBy("channel", month_start("sale_date").alias("month"))
-            .agg(sum_money("amount").alias("revenue"),
-                 F.count(F.lit(1)).alias("sale_count"),
+    return (_customer_months(staged).join(customers.select("customer_id", "channel"), "customer_id")
+            .groupBy("channel", "month")
+            .agg(sum_money("revenue").alias("revenue"),
+                 F.sum("sale_count").alias("sale_count"),
                  F.count_distinct("customer_id").alias("customers")))
 
 
@@ -207,13 +218,12 @@ def _month_number(c: str):
 def signup_cohort_revenue(staged: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue and active customers per sign-up month and months since sign-up."""
     c = customers.select("customer_id", "signup_date").where(F.col("signup_date").isNotNull())
-    s = staged.where(F.col("sale_date").isNotNull()).select("customer_id", "sale_date", "amount")
-    j = s.join(c, "customer_id")
+    j = _customer_months(staged.where(F.col("sale_date").isNotNull())).join(c, "customer_id")
     return (j.groupBy(month_start("signup_date").alias("cohort_month"),
-                      (_month_number("sale_date") - _month_number("signup_date"))
+                      (_month_number("month") - _month_number("signup_date"))
                       .cast("int").alias("months_since"))
             .agg(F.count_distinct("customer_id").alias("customers"),
-                 sum_money("amount").alias("revenue")))
+                 sum_money("revenue").alias("revenue")))
 
 
 def top_products(staged: DataFrame, days: int = 90, n: int = 10) -> DataFrame:

@@ -44,6 +44,13 @@ def test_monthly_top_limits_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan(report_jobs.monthly_top_customers(spark, small_dir))
 
 
+@pytest.mark.parametrize("job", [
+    report_jobs.channel_monthly_revenue, report_jobs.signup_cohort_revenue, report_jobs.orphan_sales])
+def test_sales_are_summed_before_they_meet_customers(spark, small_dir, job):
+    text = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sum(" in text[text.rindex("Join "):]
+
+
 def test_target_watermark_reads_only_the_newest_month(spark):
     import datetime as dt
     import decimal
