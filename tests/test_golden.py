@@ -28,12 +28,11 @@ def sales(spark, rows):
 
 @pytest.fixture
 def seed(spark):
-    # Made-up seed rows: two customers and three sales.
-    c = customers(spark, [(1, "ANA", t(2024, 1, 10, 14, 32), "WEB"),
-                          (2, "juan p.", t(2024, 1, 11, 11), "Referido")])
-    s = sales(spark, [(1001, 1, t(2024, 2, 1, 10, 5), "teclado", 1, D("50.00")),
-                      (1002, 1, t(2024, 2, 15, 9, 10), "mouse", 2, D("30.00")),
-                      (1003, 2, t(2024, 2, 20, 13), "monitor", 1, D("200.00"))])
+    # Made-up rows: an accented name, an inner double space, and an average of half a cent.
+    c = customers(spark, [(7, "LÍA", t(2023, 5, 2, 23, 59), " Store"), (8, "omar  k.", None, "PHONE")])
+    s = sales(spark, [(51, 7, t(2024, 3, 4), "lamp", 3, D("12.50")),
+                      (52, 7, t(2024, 3, 18, 23, 59, 59), "desk", 1, D("140.25")),
+                      (53, 8, t(2024, 3, 22, 12), "chair", 2, D("45.10"))])
     return c, s
 
 
@@ -41,15 +40,15 @@ def test_seed_models(spark, seed):
     c, s = seed
     staged_c = {r.customer_id: (r.name, r.signup_date, r.channel)
                 for r in models.stage_customers(c).collect()}
-    assert staged_c == {1: ("Ana", d(2024, 1, 10), "web"), 2: ("Juan P.", d(2024, 1, 11), "referido")}
+    assert staged_c == {7: ("Lía", d(2023, 5, 2), "store"), 8: ("Omar  K.", None, "phone")}
     staged = models.stage_sales(s)
-    assert sorted(r.amount for r in staged.collect()) == [D("50.00"), D("60.00"), D("200.00")]
+    assert sorted(r.amount for r in staged.collect()) == [D("37.50"), D("90.20"), D("140.25")]
     m4 = sorted(tuple(r) for r in models.monthly_revenue_metrics(staged).collect())
-    assert m4 == [(1, d(2024, 2, 1), D("110.00"), 2, D("55.00"), D("110.00")),
-                  (2, d(2024, 2, 1), D("200.00"), 1, D("200.00"), D("200.00"))]
+    assert m4 == [(7, d(2024, 3, 1), D("177.75"), 2, D("88.88"), D("177.75")),
+                  (8, d(2024, 3, 1), D("90.20"), 1, D("90.20"), D("90.20"))]
     top = [tuple(r) for r in models.top_customers(staged, models.stage_customers(c)).collect()]
-    assert top == [(2, "Juan P.", D("200.00"), 1), (1, "Ana", D("110.00"), 2)]
-    for as_of, n in [(d(2024, 2, 20), 3), (d(2024, 5, 20), 1), (d(2024, 5, 21), 0)]:
+    assert top == [(7, "Lía", D("177.75"), 1), (8, "Omar  K.", D("90.20"), 2)]
+    for as_of, n in [(d(2024, 3, 22), 3), (d(2024, 6, 20), 1), (d(2024, 6, 21), 0)]:
         assert reports.recent_sales_count(staged, as_of).first().recent_sales == n
 
 
@@ -93,7 +92,7 @@ def test_daily_rollup_steps(spark, seed):
     _, s = seed
     run = new_run_dir(spark, "golden_daily")
     dp, cp = f"{run}/daily_sales", f"{run}/load_control"
-    now = t(2024, 3, 1, 12)
+    now = t(2024, 4, 1, 12)
 
     def state():
         rows = sorted((r.sale_date, r.total_amount, r.sale_count, r.last_loaded_at)
@@ -103,37 +102,37 @@ def test_daily_rollup_steps(spark, seed):
 
     daily.daily_full_refresh(spark, s, dp, cp, now)
     rows, w = state()
-    assert [r[:3] for r in rows] == [(d(2024, 2, 1), D("50.00"), 1), (d(2024, 2, 15), D("60.00"), 1),
-                                     (d(2024, 2, 20), D("200.00"), 1)]
-    assert w == d(2024, 2, 20)
+    assert [r[:3] for r in rows] == [(d(2024, 3, 4), D("37.50"), 1), (d(2024, 3, 18), D("140.25"), 1),
+                                     (d(2024, 3, 22), D("90.20"), 1)]
+    assert w == d(2024, 3, 22)
 
-    s2 = s.unionByName(sales(spark, [(1004, 1, now, "teclado", 1, D("55.00"))]))
-    later = t(2024, 3, 1, 13)
+    s2 = s.unionByName(sales(spark, [(54, 7, now, "lamp", 1, D("19.90"))]))
+    later = t(2024, 4, 1, 13)
     daily.daily_incremental(spark, s2, dp, cp, later)
     rows, w = state()
-    assert (d(2024, 3, 1), D("55.00"), 1, later) in rows
-    assert (d(2024, 2, 20), D("200.00"), 1, later) in rows
-    assert (d(2024, 2, 15), D("60.00"), 1, now) in rows
-    assert w == d(2024, 3, 1)
-    assert reports.day_loaded(read_or_empty(spark, dp, schemas.DAILY_SALES), d(2024, 3, 1)).first()[0] == 1
+    assert (d(2024, 4, 1), D("19.90"), 1, later) in rows
+    assert (d(2024, 3, 22), D("90.20"), 1, later) in rows
+    assert (d(2024, 3, 18), D("140.25"), 1, now) in rows
+    assert w == d(2024, 4, 1)
+    assert reports.day_loaded(read_or_empty(spark, dp, schemas.DAILY_SALES), d(2024, 4, 1)).first()[0] == 1
 
     # A rerun with no new rows changes only the load times of the overlap.
     before = rows
-    daily.daily_incremental(spark, s2, dp, cp, t(2024, 3, 1, 14))
+    daily.daily_incremental(spark, s2, dp, cp, t(2024, 4, 1, 14))
     rows, _ = state()
     assert [r[:3] for r in rows] == [r[:3] for r in before]
 
-    s3 = s2.unionByName(sales(spark, [(1005, 1, t(2024, 2, 29, 9), "x", 1, D("10.00")),
-                                      (1006, 1, t(2024, 2, 28, 9), "x", 1, D("10.00"))]))
-    daily.daily_incremental(spark, s3, dp, cp, t(2024, 3, 2))
+    s3 = s2.unionByName(sales(spark, [(55, 8, t(2024, 3, 31, 9), "x", 1, D("6.00")),
+                                      (56, 8, t(2024, 3, 30, 9), "x", 1, D("7.00"))]))
+    daily.daily_incremental(spark, s3, dp, cp, t(2024, 4, 2))
     rows, w = state()
     days = {r[0]: r[1:3] for r in rows}
-    assert days[d(2024, 2, 29)] == (D("10.00"), 1) and d(2024, 2, 28) not in days
-    assert w == d(2024, 3, 1)
+    assert days[d(2024, 3, 31)] == (D("6.00"), 1) and d(2024, 3, 30) not in days
+    assert w == d(2024, 4, 1)
 
-    daily.daily_full_refresh(spark, s3, dp, cp, t(2024, 3, 3))
+    daily.daily_full_refresh(spark, s3, dp, cp, t(2024, 4, 3))
     rows, w = state()
-    assert {r[0]: r[1:3] for r in rows}[d(2024, 2, 28)] == (D("10.00"), 1)
+    assert {r[0]: r[1:3] for r in rows}[d(2024, 3, 30)] == (D("7.00"), 1)
 
 
 def test_full_refresh_with_undated_row_changes_nothing(spark, seed):
@@ -157,14 +156,14 @@ def landed_rows(spark, rows):
     return spark.createDataFrame(rows, schemas.LOADED_SALES)
 
 
-def test_append_loads_three_days(spark):
-    # Made-up arrivals of three days, then two more rows on the last day.
+def test_append_loads_day_by_day(spark):
+    # Made-up arrivals with a refund, a free item and days without sales, then two more rows on the last day.
     days = {
-        d(2025, 9, 16): [(1, 1, 101, "120.00"), (2, 2, 103, "75.50"), (3, 1, 102, "43.20")],
-        d(2025, 9, 17): [(4, 3, 101, "210.00"), (5, 2, 104, "30.00"), (6, 4, 102, "99.90")],
-        d(2025, 9, 18): [(7, 1, 101, "15.00"), (8, 5, 105, "65.75"), (9, 3, 103, "180.00")],
+        d(2024, 11, 29): [(31, 5, 210, "18.40"), (32, 6, 211, "7.05")],
+        d(2024, 12, 1): [(33, 5, 212, "99.99"), (34, 5, 210, "-18.40"), (35, 8, 213, "0.00"), (36, 6, 211, "3.15")],
+        d(2024, 12, 6): [(37, 4, 214, "250.00")],
     }
-    late = [(10, 7, 101, "50.00"), (11, 8, 102, "70.00")]
+    late = [(38, 5, 210, "12.00"), (39, 9, 215, "61.30")]
     run = new_run_dir(spark, "golden_append")
     strict, overlap = f"{run}/strict", f"{run}/overlap"
 
@@ -182,16 +181,16 @@ def test_append_loads_three_days(spark):
         r8 = L.append_strict(spark, src, strict)
         r9 = L.append_overlap(spark, src, overlap)
         marks.append(r8.watermark)
-        assert (r8.rows_written, r9.rows_written) == (3, 3)
-    assert marks == [d(1900, 1, 1), d(2025, 9, 16), d(2025, 9, 17)]
+        assert (r8.rows_written, r9.rows_written) == (len(rows), len(rows))
+    assert marks == [d(1900, 1, 1), d(2024, 11, 29), d(2024, 12, 1)]
     src = landed_rows(spark, source)
     assert L.append_strict(spark, src, strict).rows_written == 0
     assert L.append_overlap(spark, src, overlap).rows_written == 0
     target = L.read_target(spark, strict)
     per_day = {r.sale_date: r["count"] for r in target.groupBy("sale_date").count().collect()}
-    assert per_day == {day: 3 for day in days}
-    assert target.agg(F.sum("amount")).first()[0] == D("839.35")
-    source += as_rows(d(2025, 9, 18), late)
+    assert per_day == {day: len(rows) for day, rows in days.items()}
+    assert target.agg(F.sum("amount")).first()[0] == D("360.19")
+    source += as_rows(d(2024, 12, 6), late)
     src = landed_rows(spark, source)
     assert L.append_strict(spark, src, strict).rows_written == 0
     assert L.append_overlap(spark, src, overlap).rows_written == 2
