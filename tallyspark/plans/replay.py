@@ -7,24 +7,26 @@ a run rejects (dated before the watermark) stays rejected until a new row of
 it lands.  Each run therefore only has to consider the ids landed that day,
 at their latest delivery of that day: their *daily versions*.
 
-If no id's sale date ever moves later between its valid daily versions, the
-watermark read by run d is simply 1900-01-01 raised to the latest valid date
-of all earlier days, and every run's outcome follows in one set-based pass:
-an id is loaded by the first of its valid versions dated on or after the
-watermark of its day.  When dates do move, the runs are executed one after
-another instead, each appending the day's new ids.
+The watermark of a run depends on what earlier runs loaded, and what it loads
+depends on its watermark.  The replay starts from the latest valid date of all
+earlier days, finds each id's first version dated on or after the watermark of
+its day, and derives the watermarks anew from those rows.  Each round settles at
+least one more day, so the watermarks soon stop changing, mostly in the first
+round; they and the rows are then those of one run per day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import EPOCH_WATERMARK
 from tallyspark.operators.contracts import enforce
 from tallyspark.operators.dedup import latest_per_key
 from tallyspark.plans import landed as L
-from tallyspark.sources.tables import materialize, recover_publishes, replace_rows
+from tallyspark.sources.tables import materialize, publish, recover_publishes
 
 REPORT_SCHEMA = "run_date date, watermark date, rows_written bigint"
 
@@ -41,70 +43,43 @@ def daily_versions(landed: DataFrame) -> DataFrame:
     return latest.rows.withColumn("valid", valid)
 
 
-def dates_move_later(versions: DataFrame) -> bool:
-    """True if some id has a valid daily version dated after an earlier valid one."""
-    w = (Window.partitionBy(L.KEY).orderBy("run_date")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    v = versions.where("valid").withColumn("_prev_min", F.min("sale_date").over(w))
-    return v.where(F.col("sale_date") > F.col("_prev_min")).limit(1).count() > 0
-
-
-def run_watermarks(versions: DataFrame) -> DataFrame:
-    """One row per landing day: the watermark its run reads.
+def run_watermarks(latest: dict[dt.date, dt.date | None]) -> dict[dt.date, dt.date]:
+    """The watermark each landing day's run reads, from the latest date loaded on every day."""
+    marks, reached = {}, EPOCH_WATERMARK
+    for day in sorted(latest):
+        marks[day] = reached
+        reached = max(reached, latest[day] or reached)
+    return marks
 
-    One row per calendar day, so the running maximum works on a set bounded
-    by the calendar."""
-    per_day = versions.groupBy("run_date").agg(
-        F.max(F.when(F.col("valid"), F.col("sale_date"))).alias("_m"))
-    before = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
-    return per_day.select(
-        "run_date",
-        F.coalesce(F.greatest(F.max("_m").over(before), F.lit(EPOCH_WATERMARK)),
-                   F.lit(EPOCH_WATERMARK)).alias("watermark"))
 
-
-def replay_set_based(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Final target rows and the per-run report, for feeds whose dates never
-    move later."""
-    marks = run_watermarks(versions)
+def loaded_rows(versions: DataFrame, marks: dict[dt.date, dt.date]) -> DataFrame:
+    """The first version of each id that is valid and not dated before its day's watermark."""
     # One row per landing day: bounded by the calendar, safe to broadcast.
-    cand = (versions.where("valid").join(F.broadcast(marks), "run_date")
-            .where(F.col("sale_date") >= F.col("watermark")))
-    first = (cand.groupBy(L.KEY)
-             .agg(F.min(F.struct("run_date", *L.VALUES)).alias("_f"))
-             .select(L.KEY, F.col("_f.run_date").alias("run_date"),
-                     *[F.col(f"_f.{c}").alias(c) for c in L.VALUES]))
-    written = first.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows_written"))
-    report = (marks.join(written, "run_date", "left")
-              .select("run_date", "watermark",
-                      F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written")))
-    return first.select(*L.COLUMNS), report
+    by_day = versions.sparkSession.createDataFrame(list(marks.items()), "run_date date, watermark date")
+    found = versions.where("valid").join(F.broadcast(by_day), "run_date").where("sale_date >= watermark")
+    first = found.groupBy(L.KEY).agg(F.min(F.struct("run_date", *L.VALUES)).alias("_f"))
+    return first.select(L.KEY, "_f.*")
 
 
 def backfill_by_day(spark: SparkSession, landed: DataFrame, path: str,
                     report_path: str) -> DataFrame:
-    """Replay the feed into the target at ``path``, one overlap-append run per
-    landing day, and write the per-run load report to ``report_path``.
+    """Rebuild the target at ``path`` as one overlap-append run per landing day
+    would from an empty start, and write the per-run load report to ``report_path``.
 
     A feed in which different deliveries of an id share its latest landing
-    time on some day is refused before anything is written.  Returns the
-    report."""
+    time on some day is refused before anything is written.  Repeating the
+    replay gives the same target and report.  Returns the report."""
     recover_publishes(spark, path, L.TARGET_SCHEMA, [L.PARTITION])
     versions = materialize(daily_versions(landed))
-    if not dates_move_later(versions):
-        rows, report = replay_set_based(versions)
-        # The replay defines the whole target from an empty start, so it is
-        # written directly; running the replay again repairs a stopped write.
-        replace_rows(L.with_partition(rows), path, [L.PARTITION], schema=L.TARGET_SCHEMA)
-        report.write.mode("overwrite").parquet(report_path)
-        return spark.read.schema(REPORT_SCHEMA).parquet(report_path)
-    # One value per landing day: the run list is bounded by the calendar.
-    days = [r.run_date for r in versions.select("run_date").distinct().orderBy("run_date").collect()]
-    log = []
-    for day in days:
-        todays = versions.where((F.col("run_date") == F.lit(day)) & F.col("valid"))
-        res = L.append_overlap(spark, todays.select(*L.COLUMNS), path)
-        log.append((day, res.watermark, res.rows_written))
-    spark.createDataFrame(log, REPORT_SCHEMA).write.mode("overwrite").parquet(report_path)
+    dates = versions.groupBy("run_date").agg(F.max(F.when(F.col("valid"), F.col("sale_date"))).alias("latest"))
+    settled, marks = run_watermarks({r.run_date: r.latest for r in dates.collect()}), None
+    while marks != settled:
+        marks = settled
+        rows = loaded_rows(versions, marks)
+        runs = {r.run_date: r for r in rows.groupBy("run_date").agg(
+            F.max("sale_date").alias("latest"), F.count(F.lit(1)).alias("written")).collect()}
+        settled = run_watermarks({day: runs[day].latest if day in runs else None for day in marks})
+    publish(L.with_partition(rows).hint("rebalance", L.PARTITION), path, L.TARGET_SCHEMA, [L.PARTITION])
+    report = [(day, mark, runs[day].written if day in runs else 0) for day, mark in marks.items()]
+    spark.createDataFrame(report, REPORT_SCHEMA).write.mode("overwrite").parquet(report_path)
     return spark.read.schema(REPORT_SCHEMA).parquet(report_path)
-

@@ -76,11 +76,12 @@ def test_backfill_when_a_sale_date_moves_later(spark):
     ]
     rows = [r[:4] + (None if r[4] is None else decimal.Decimal(r[4]),) + r[5:] for r in rows]
     feed = _feed(spark, rows)
-    versions = replay.daily_versions(feed)
-    assert replay.dates_move_later(versions)
     run_dir = new_run_dir(spark, "test_replay")
     report = replay.backfill_by_day(spark, feed, f"{run_dir}/t", f"{run_dir}/r")
     want_rows, want_report = simulate(feed.toPandas())
     got = spark.read.parquet(f"{run_dir}/t")
     assert _rows(got) == want_rows
     assert sorted(tuple(r) for r in report.collect()) == sorted(want_report)
+    again = replay.backfill_by_day(spark, feed, f"{run_dir}/t", f"{run_dir}/r")
+    assert sorted(tuple(r) for r in again.collect()) == sorted(want_report)
+    assert _rows(spark.read.parquet(f"{run_dir}/t")) == want_rows
