@@ -1,20 +1,17 @@
 """Column expressions used by the models; all are built-in Spark functions."""
 
-from tallyspark.functions.dates import add_days, format_date, format_timestamp, month_start, to_day
+from tallyspark.functions.dates import month_start, to_day
 from tallyspark.functions.money import exact_product, line_amount, ratio_to_cents, sum_money
 from tallyspark.functions.text import (
     clean_code,
-    concat_keep_nulls,
-    concat_skip_nulls,
     split_keep_empty,
     text_length,
     title_case,
-    trim_spaces,
 )
 
 __all__ = [
-    "add_days", "format_date", "format_timestamp", "month_start", "to_day",
+    "month_start", "to_day",
     "exact_product", "line_amount", "ratio_to_cents", "sum_money",
-    "clean_code", "concat_keep_nulls", "concat_skip_nulls", "split_keep_empty",
-    "text_length", "title_case", "trim_spaces",
+    "clean_code", "split_keep_empty",
+    "text_length", "title_case",
 ]

@@ -25,17 +25,3 @@ def to_day(c: Column | str) -> Column:
 def month_start(c: Column | str) -> Column:
     """First day of the month of a date."""
     return F.trunc(_col(c), "month")
-
-
-def add_days(c: Column | str, n: int) -> Column:
-    return F.date_add(_col(c), n)
-
-
-def format_date(c: Column | str) -> Column:
-    """ISO date text, yyyy-MM-dd."""
-    return F.date_format(_col(c), "yyyy-MM-dd")
-
-
-def format_timestamp(c: Column | str) -> Column:
-    """Date and time text, yyyy-MM-dd HH:mm:ss."""
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")

@@ -17,11 +17,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def trim_spaces(c: Column | str) -> Column:
-    """Remove leading and trailing spaces (U+0020 only; tabs are kept)."""
-    return F.trim(_col(c))
-
-
 def clean_code(c: Column | str) -> Column:
     """Normalize a code-like value: trim spaces, then lower case; NULL stays NULL."""
     return F.lower(F.trim(_col(c)))
@@ -46,13 +41,3 @@ def text_length(c: Column | str) -> Column:
 def split_keep_empty(c: Column | str, sep: str = " ") -> Column:
     """Split on a literal separator, keeping empty pieces."""
     return F.split(_col(c), re.escape(sep), -1)
-
-
-def concat_skip_nulls(*cols: Column | str) -> Column:
-    """Concatenate treating NULL as the empty string."""
-    return F.concat_ws("", *[_col(c) for c in cols])
-
-
-def concat_keep_nulls(*cols: Column | str) -> Column:
-    """Concatenate; any NULL makes the result NULL."""
-    return F.concat(*[_col(c) for c in cols])

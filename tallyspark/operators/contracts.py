@@ -72,7 +72,3 @@ def enforce(report: DataFrame, what: str) -> None:
     sample = report.limit(5).collect()
     if sample:
         raise ContractViolation(f"{what}: contract violated, e.g. {[r.asDict() for r in sample]}")
-
-
-def null_keys(df: DataFrame, key: str) -> DataFrame:
-    return df.where(F.col(key).isNull())

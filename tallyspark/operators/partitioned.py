@@ -20,7 +20,7 @@ from tallyspark.sources.tables import (
 )
 
 
-def _matched(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+def matched(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """Target rows whose key (compared NULL-safely) is among the updates."""
     u = updates.select(*[F.col(k).alias(f"_u_{k}") for k in key])
     cond = None
@@ -53,7 +53,7 @@ def upsert_partitioned(spark: SparkSession, updates: DataFrame, path: str,
     target = read_or_empty(spark, path, schema)
     # Partitions are bounded by their domain (months, days), so the touched set is small.
     touched = {r[0] for r in updates.select(partition)
-               .union(_matched(target, updates, key).select(partition)).distinct().collect()}
+               .union(matched(target, updates, key).select(partition)).distinct().collect()}
     in_touched = F.col(partition).isin([v for v in touched if v is not None])
     if None in touched:
         in_touched = in_touched | F.col(partition).isNull()

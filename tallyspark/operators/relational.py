@@ -74,13 +74,6 @@ def running_total(df: DataFrame, partition: Sequence[str], order: Sequence[Colum
     return df.withColumn(out, F.sum(value).over(w).cast(cast))
 
 
-def sorted_distinct_join(values: Column | str, sep: str) -> Column:
-    """Aggregate: the group's distinct non-NULL values sorted by code point and
-    joined with ``sep``.  Duplicates collapse map-side before the shuffle."""
-    c = F.col(values) if isinstance(values, str) else values
-    return F.array_join(F.array_sort(F.collect_set(c)), sep)
-
-
 def ordered_string_agg(value: Column | str, order: Column | str, sep: str) -> Column:
     """Aggregate: the group's values concatenated with ``sep`` in ``order``
     (NULL values skipped).  The group's values meet in one task, so use it on

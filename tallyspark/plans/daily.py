@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 
 from tallyspark import schemas
 from tallyspark.operators.contracts import enforce
+from tallyspark.functions.dates import to_day
+from tallyspark.functions.money import exact_product
 from tallyspark.operators.merge import stamp_audit, upsert
 from tallyspark.plans import control
 from tallyspark.plans.models import daily_totals
 from tallyspark.sources.tables import (
+    ensure_table,
     materialize,
     materialize_observed,
     publish,
@@ -121,6 +124,70 @@ def daily_reprocess_range(spark: SparkSession, raw_sales: DataFrame, daily_path:
     return {"days": stats["rows"]}
 
 
+def repair_late_days(spark: SparkSession, raw_sales: DataFrame, daily_path: str, control_path: str,
+                     now: dt.datetime, pipeline: str = "daily_sales") -> int:
+    """Recompute the days for which sales have landed since the load last ran.
+
+    All other days stay as they are.  The control row keeps its date and is
+    stamped ``now`` after the data.  Returns the number of days recomputed."""
+    _recover(spark, daily_path, control_path)
+    last = (read_or_empty(spark, control_path, CONTROL).where(F.col("pipeline") == F.lit(pipeline))
+            .agg(F.max("updated_at").alias("run"), F.max("last_loaded_date").alias("date")).first())
+    landed = raw_sales.where(F.col("ingested_at") >= F.lit(last.run or dt.datetime(1900, 1, 1)))
+    # Days are bounded by the calendar.
+    days = [r.day for r in landed.select(to_day("sold_at").alias("day")).where("day is not null").distinct().collect()]
+    if days:
+        first, end = min(days), max(days) + dt.timedelta(days=1)
+        near = raw_sales.where((F.col("sold_at") >= F.lit(dt.datetime.combine(first, dt.time())))
+                               & (F.col("sold_at") < F.lit(dt.datetime.combine(end, dt.time()))))
+        batch = _stamped(daily_totals(near.where(to_day("sold_at").isin(days))), now)
+        _upsert_days(spark, materialize(batch), daily_path)
+    control.write_watermarks(spark, control_path, [(pipeline, last.date)], now)
+    return len(days)
+
+
+def daily_by_channel(spark: SparkSession, raw_sales: DataFrame, customers: DataFrame, path: str,
+                     control_path: str, now: dt.datetime, pipeline: str = "daily_sales_by_channel") -> None:
+    """Recompute the rollup by day and customer channel from one day before the watermark on.
+
+    ``customers`` are staged ones.  Sales of unknown customers count under the
+    NULL channel.  Sales are summed per customer and day before they meet the
+    customers, so a hot buyer moves as one row a day and task."""
+    recover_publishes(spark, path, schemas.CHANNEL_SALES)
+    recover_publishes(spark, control_path, CONTROL)
+    w = control.read_watermark(read_or_empty(spark, control_path, CONTROL), pipeline)
+    since = w - dt.timedelta(days=1)
+    sums = (raw_sales.where(F.col("sold_at") >= F.lit(dt.datetime.combine(since, dt.time())))
+            .groupBy(to_day("sold_at").alias("sale_date"), "customer_id")
+            .agg(F.sum(exact_product("quantity", "unit_price")).alias("total"), F.count(F.lit(1)).alias("sales")))
+    channels = customers.groupBy("customer_id").agg(F.min("channel").alias("channel"))
+    batch = (sums.join(channels, "customer_id", "left").groupBy("sale_date", "channel")
+             .agg(F.sum("total").cast(schemas.DAY_TOTAL).alias("total_amount"), F.sum("sales").alias("sale_count")))
+    kept = read_or_empty(spark, path, schemas.CHANNEL_SALES).where(F.col("sale_date") < F.lit(since))
+    out = publish(kept.unionByName(_stamped(batch, now)), path, schemas.CHANNEL_SALES, metrics={"max_date": F.max("sale_date")})
+    if out["rows"]:
+        control.write_watermarks(spark, control_path, [(pipeline, max(w, out["max_date"]))], now)
+
+
+def set_up_and_load(spark: SparkSession, seed: DataFrame, folder: str, now: dt.datetime,
+                    pipeline: str = "daily_sales") -> None:
+    """Create what is missing of a sales store, its rollup and its control table, then load the rollup.
+
+    A new store starts with the rows of ``seed``.  The first load takes the whole
+    store, later ones recompute from one day before the watermark on.  Sales
+    without a time are set aside in a table of their own."""
+    store, daily_path, control_path = f"{folder}/sales", f"{folder}/daily_sales", f"{folder}/load_control"
+    ensure_table(spark, store, schemas.RAW_SALES, seed=seed)
+    ensure_table(spark, daily_path, DAILY)
+    ensure_table(spark, control_path, CONTROL)
+    sales = read_or_empty(spark, store, schemas.RAW_SALES)
+    if control.watermark_status(read_or_empty(spark, control_path, CONTROL), pipeline).isEmpty():
+        daily_full_refresh_quarantine(spark, sales, daily_path, control_path, f"{folder}/undated_sales", now, pipeline)
+    else:
+        replace_rows(sales.where(F.col("sold_at").isNull()), f"{folder}/undated_sales")
+        daily_incremental(spark, sales, daily_path, control_path, now, pipeline)
+
+
 def load_daily(spark: SparkSession, raw_sales: DataFrame, daily_path: str, control_path: str,
                mode: str, now: dt.datetime, pipeline: str = "daily_sales") -> tuple[str, int]:
     """Run the full or incremental rollup chosen by a case-insensitive mode

@@ -3,8 +3,7 @@ v1 and v2 and the top-customers mart on top of the published staging tables.
 
 Each layer is written as a Parquet table that replaces its earlier copy, and
 the next layer reads the published table rather than recomputing the one
-below it -- the same layering as stacked views, materialized.  The tables can
-also be registered as temporary views for SQL users.
+below it -- the same layering as the SQL views of ``plans.views``, materialized.
 """
 
 from __future__ import annotations
@@ -14,10 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark.plans import models
 from tallyspark.sources.tables import replace_rows
 
-MODEL_NAMES = ("stg_sales", "stg_customers", "monthly_revenue_v1", "monthly_revenue_v2",
-               "top_customers")
-
-
 def build_sales_models(spark: SparkSession, raw_sales: DataFrame, raw_customers: DataFrame,
                        out_dir: str) -> DataFrame:
     """Publish the five models under ``out_dir`` and return (model, row_count)."""
@@ -34,9 +29,3 @@ def build_sales_models(spark: SparkSession, raw_sales: DataFrame, raw_customers:
     publish_model("monthly_revenue_v2", models.monthly_revenue_metrics(stg_sales))
     publish_model("top_customers", models.top_customers(stg_sales, stg_customers))
     return spark.createDataFrame(counts, "model string, row_count bigint")
-
-
-def register_views(spark: SparkSession, out_dir: str) -> None:
-    """Register every published model as a temporary view of the same name."""
-    for name in MODEL_NAMES:
-        spark.read.parquet(f"{out_dir}/{name}").createOrReplaceTempView(name)

@@ -64,6 +64,14 @@ CUSTOMER_ARRIVALS = _schema(
     ("landed_at", T.TimestampNTZType()),
 )
 
+CHANNEL_SALES = _schema(
+    ("sale_date", T.DateType()),
+    ("channel", T.StringType()),
+    ("total_amount", DAY_TOTAL),
+    ("sale_count", T.LongType()),
+    ("last_loaded_at", T.TimestampNTZType()),
+)
+
 UNNUMBERED_SALES = _schema(
     ("batch_id", T.LongType()),
     ("line_no", T.IntegerType()),
@@ -125,6 +133,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "landed_sales": LANDED_SALES,
     "loaded_sales": LOADED_SALES,
     "customer_arrivals": CUSTOMER_ARRIVALS,
+    "customer_changes": CUSTOMER_ARRIVALS,
+    "sale_corrections": LANDED_SALES,
     "unnumbered_sales": UNNUMBERED_SALES,
     "load_control": LOAD_CONTROL,
     "daily_sales": DAILY_SALES,

@@ -4,7 +4,6 @@ appends with row counts, and JDBC."""
 from tallyspark.sources.tables import (
     append_rows,
     ensure_table,
-    inline_rows,
     publish,
     read_or_empty,
     read_table,
@@ -15,6 +14,6 @@ from tallyspark.sources.tables import (
 )
 
 __all__ = [
-    "append_rows", "ensure_table", "inline_rows", "publish", "read_or_empty",
+    "append_rows", "ensure_table", "publish", "read_or_empty",
     "read_table", "recover_publishes", "replace_rows", "source_path", "table_exists",
 ]

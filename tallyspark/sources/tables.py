@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -170,20 +170,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def inline_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
-    """A typed batch of literal rows (seed rows, parameters)."""
-    return spark.createDataFrame(list(rows), schema)
-
-
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
-                 partition_by: Sequence[str] = ()) -> bool:
-    """Create ``path`` as an empty table with ``schema`` if it is missing.
+                 partition_by: Sequence[str] = (), seed: DataFrame | None = None) -> bool:
+    """Create ``path`` with ``schema`` if it is missing, empty or holding the rows of ``seed``.
 
-    An existing table is never touched, rows or schema.  Returns True when
-    this call created it.
+    An existing table is never touched, rows or schema.  A stop while the seed
+    rows are written leaves no table or a publish that the next call finishes.
+    Returns True when this call created it.
     """
+    recover_publishes(spark, path, schema, partition_by)
     if table_exists(spark, path):
         return False
+    if seed is not None:
+        publish(seed, path, schema, partition_by)
+        return True
     w = spark.createDataFrame([], schema).write.mode("ignore")
     if partition_by:
         w = w.partitionBy(*partition_by)

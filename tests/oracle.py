@@ -11,6 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["raw_sales", "raw_customers", "landed_sales", "customer_arrivals",
+          "customer_changes", "sale_corrections",
           "unnumbered_sales", "load_control", "daily_sales"]
 
 
