@@ -15,9 +15,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tallyspark.llm.bands import VALUES, linked, longer_bands, meet
 from tallyspark.llm.components import components
 from tallyspark.llm.tables import read_documents, row_slices, stored
 
@@ -30,6 +30,7 @@ BANDS, BAND = 4, 2
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**63, (BANDS * BAND, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+_MORE = _random.integers(0, 2**63, (VALUES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _TOP = np.uint64(2**64 - 1)
 
@@ -112,23 +113,31 @@ def paragraphs(docs: DataFrame, column: str) -> DataFrame:
         cut, f"doc_id long, start int, words int, key long, {column} array<long>")
 
 
-def _near_links(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Verified links between different paragraphs' keys.
-
-    In each band, a paragraph is compared with the first one there and with its
-    predecessor, so that crowded bands cost no more than others.
-    """
-    banded = distinct.select("key", F.explode("bands").alias("band"))
-    here = W.partitionBy("band").orderBy("key")
-    met = banded.select("key", F.array(F.first("key").over(here), F.lag("key").over(here)).alias("others"))
-    met = met.where("others[0] < key").select("key", F.explode("others").alias("other"))
-    pairs = stored(met.where("other < key").distinct(), "paragraph-pairs")
-    asked = pairs.select("key").union(pairs.select("other")).distinct()
-    sets = stored(paragraphs(docs, "shingles").select("key", "shingles").join(asked, "key", "left_semi")
+def near_links(shingled: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Verified links between different keys, from ``key, shingles`` rows and one ``key, bands`` row a key."""
+    pairs, crowded = meet(distinct.select(F.col("key").alias("id"), F.explode("bands").alias("band")))
+    pairs = stored(pairs.distinct(), "paragraph-pairs")
+    asked = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(crowded.select("id")).distinct()
+    sets = stored(shingled.select("key", "shingles").join(asked, "key", "left_semi")
                   .groupBy("key").agg(F.first("shingles").alias("shingles")), "paragraph-shingles")
-    both = (pairs.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("shingles").alias("others")), "other")
-            .withColumn("same", F.size(F.array_intersect("shingles", "others"))))
-    return both.where(F.col("same") >= SIMILARITY * F.size(F.array_union("shingles", "others"))).select("key", "other")
+
+    def file_again(ids: DataFrame, level: int) -> DataFrame:
+        def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in row_slices(batches):
+                lists = batch.column(1)
+                flat, offsets = lists.flatten().to_numpy().view(np.uint64), lists.offsets.to_numpy()
+                values = np.minimum.reduceat(_MORE * flat, offsets[:-1] - offsets[0], axis=1).T
+                bands = longer_bands(values, level)
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), bands.shape[1])), pa.array(bands.ravel())], names=["id", "band"])
+
+        return sets.join(ids.withColumnRenamed("id", "key"), "key", "left_semi").select("key", "shingles").mapInArrow(file, "id long, band long")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        left, right = (sets.select(F.col("key").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
+        both = pairs.join(left, "a").join(right, "b").withColumn("same", F.size(F.array_intersect("of_a", "of_b")))
+        return stored(both.where(F.col("same") >= SIMILARITY * F.size(F.array_union("of_a", "of_b"))).select("a", "b"), "paragraph-links")
+
+    return linked(pairs, crowded, file_again, verified)
 
 
 def shared_paragraphs(docs: DataFrame) -> DataFrame:
@@ -143,7 +152,7 @@ def shared_paragraphs(docs: DataFrame) -> DataFrame:
     by_key = places.groupBy("key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "start")).alias("first"),
                                        F.count("*").alias("copies"), F.first("bands").alias("bands"))
     by_key = stored(by_key, "paragraph-keys")
-    roots = components(_near_links(docs, by_key.select("key", "bands"))).withColumnRenamed("node", "key")
+    roots = components(near_links(paragraphs(docs, "shingles"), by_key.select("key", "bands"))).withColumnRenamed("node", "key")
     rooted = by_key.drop("bands").join(roots, "key", "left").withColumn("group_id", F.coalesce("root", "key"))
     groups = rooted.groupBy("group_id").agg(F.min("first").alias("first"), F.sum("copies").alias("copies")).where("copies > 1")
     shared = stored(rooted.select("key", "group_id").join(groups, "group_id"), "paragraph-groups")
