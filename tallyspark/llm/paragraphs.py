@@ -1,11 +1,13 @@
-"""Find passages that documents share, word for word or nearly.
-
-Texts are cut into paragraphs where the words themselves say so: before each
-word whose hash is the lowest for eight words either way.  A passage is thus cut
-alike wherever it stands, also inside a longer line.  Equal paragraphs are
-copies.  Others are compared if their MinHash signatures agree in a band; the
-Jaccard similarity of their five-word shingles is then verified.  Links are
-joined to groups, and every group keeps its first paragraph.
+"""Find paragraphs and passages that documents share, word for word or nearly.
+
+Every line of a text is a paragraph.  Passages inside longer lines, or wrapped
+otherwise, are found as well: texts are also cut where the words themselves say
+so, before each word whose hash is the lowest for eight words either way.  A
+passage is thus cut alike wherever it stands.  Equal paragraphs are copies, and
+so are equal passages.  Other paragraphs are compared among themselves if their
+MinHash signatures agree in a band, and so are passages; the Jaccard similarity
+of their five-word shingles is then verified.  Links are joined to groups, and
+every group keeps its first member.
 """
 
 from __future__ import annotations
@@ -21,15 +23,17 @@ from tallyspark.llm.bands import VALUES, linked, longer_bands, meet
 from tallyspark.llm.components import components
 from tallyspark.llm.tables import read_documents, row_slices, stored
 
-#: Words on either side that a cut's hash must undercut; paragraphs have more than this many words.
+#: Words on either side that a cut's hash must undercut; passages have more than this many words, and shorter lines only equal ones.
 REACH = 8
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Four bands of two find a pair of similarity 0.8 with probability 0.983.
 BANDS, BAND = 4, 2
+#: Kinds of units; only those of one kind are compared.
+PASSAGE, LINE = 0, 1
 
 _random = np.random.default_rng(7)
-_FACTORS = _random.integers(0, 2**63, (BANDS * BAND, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+FACTORS = _random.integers(0, 2**63, (BANDS * BAND, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 _MORE = _random.integers(0, 2**63, (VALUES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _TOP = np.uint64(2**64 - 1)
@@ -40,74 +44,99 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(29)
 
 
-def cut_paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First words of the paragraphs, with the end; their keys; and the hashes of all shingles by first word.
-
-    Paragraphs of eight words and less, which only texts' edges have, get key 0.
-    """
+def word_hashes(words: list[bytes]) -> np.ndarray:
     import xxhash
 
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    count = len(words)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, count)
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def shingle_hashes(hashes: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of five words, by first word."""
+    shingles = np.zeros(max(len(hashes) - SHINGLE_WORDS + 1, 0), np.uint64)
+    for i in range(SHINGLE_WORDS):
+        shingles = shingles * _BASE + hashes[i:i + len(shingles)]
+    return _mix(shingles)
+
+
+def cut_passages(hashes: np.ndarray) -> np.ndarray:
+    """First words of the passages, with the end."""
+    count = len(hashes)
     if count <= REACH:
-        return np.array([0, count]), np.zeros(1, np.uint64), np.zeros(0, np.uint64)
+        return np.array([0, count])
     padded = np.full(count + 2 * REACH, _TOP)
     padded[REACH:REACH + count] = hashes
     around = np.lib.stride_tricks.sliding_window_view(padded, 2 * REACH + 1)
     before = np.minimum.reduce([around[:, i] for i in range(REACH)])
     after = np.minimum.reduce([around[:, i] for i in range(REACH + 1, 2 * REACH + 1)])
     inner = np.flatnonzero((hashes < before) & (hashes <= after))
-    bounds = np.unique(np.concatenate([[0], inner[inner > REACH], [count]]))
-    shingles = np.zeros(count - SHINGLE_WORDS + 1, np.uint64)
-    for i in range(SHINGLE_WORDS):
-        shingles = shingles * _BASE + hashes[i:i + len(shingles)]
-    places = np.arange(count, dtype=np.uint64) - np.repeat(bounds[:-1], np.diff(bounds)).astype(np.uint64)
-    keys = _mix(np.add.reduceat(_mix(hashes + places * _BASE), bounds[:-1]))
-    keys[np.diff(bounds) <= REACH] = 0
-    return bounds, keys, _mix(shingles)
+    return np.unique(np.concatenate([[0], inner[inner > REACH], [count]]))
 
 
-def paragraph_bands(bounds: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """A hash for each band of each paragraph's MinHash signature; shingles across a cut don't count."""
+def cut_lines(data: bytes) -> np.ndarray:
+    """First words of the lines that have any, with the end."""
+    return np.unique(np.cumsum([0, *(len(line.split()) for line in data.splitlines())]))
+
+
+def unit_keys(hashes: np.ndarray, bounds: np.ndarray, kind: int) -> np.ndarray:
+    """A key for the words of each unit between two bounds, other keys for each ``kind``."""
+    places = np.arange(len(hashes), dtype=np.uint64) - np.repeat(bounds[:-1], np.diff(bounds)).astype(np.uint64)
+    return _mix(np.add.reduceat(_mix(hashes + places * _BASE), bounds[:-1]) + np.uint64(kind))
+
+
+def unit_bands(bounds: np.ndarray, shingles: np.ndarray, products: np.ndarray, kind: int) -> np.ndarray:
+    """A hash for each band of each unit's MinHash signature; shingles across a bound don't count.
+
+    ``products`` are the shingles under each hash function.
+    """
     first = np.arange(len(shingles))
     ends = np.repeat(bounds[1:], np.diff(bounds))[:len(shingles)]
-    values = np.where(first + SHINGLE_WORDS <= ends, _FACTORS * shingles, _TOP)
+    values = np.where(first + SHINGLE_WORDS <= ends, products, _TOP)
     starts = np.minimum(bounds[:-1], len(shingles) - 1)
     lowest = np.minimum.reduceat(values, starts, axis=1).reshape(BANDS, BAND, -1)
-    bands = np.arange(BANDS, dtype=np.uint64)[:, None] * np.ones(lowest.shape[2], np.uint64)
+    bands = np.arange(kind * BANDS, (kind + 1) * BANDS, dtype=np.uint64)[:, None] * np.ones(lowest.shape[2], np.uint64)
     for i in range(BAND):
         bands = _mix(bands * _BASE + lowest[:, i])
     return bands.T
 
 
 def paragraphs(docs: DataFrame, column: str) -> DataFrame:
-    """Paragraphs of nine words and more: ``doc_id, start, words, key`` and a list, ``bands`` or ``shingles``."""
+    """Lines, and passages of nine words and more: ``doc_id, start, words, key`` and a list, ``bands`` or ``shingles``.
+
+    The list is empty for lines of eight words and less.
+    """
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("words", pa.int32()), ("key", pa.int64()), (column, pa.list_(pa.int64()))])
+    none = np.zeros(0, np.uint64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
-            ids, starts, sizes, keys, lists = [], [], [], [], []
+            ids, starts, sizes, keys, lists, lengths = [], [], [], [], [none], [np.zeros(1, np.int64)]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                bounds, found, shingles = cut_paragraphs(text)
-                use = np.flatnonzero(found)
-                if not len(use):
+                data = (text or "").encode("utf-8", "replace").lower()
+                words = data.split()
+                if not words:
                     continue
-                ids += [doc_id] * len(use)
-                starts.append(bounds[use])
-                sizes.append(np.diff(bounds)[use])
-                keys.append(found[use].view(np.int64))
-                if column == "bands":
-                    lists.append(paragraph_bands(bounds, shingles)[use].view(np.int64))
-                else:
-                    lists += [shingles[bounds[i]:bounds[i + 1] - SHINGLE_WORDS + 1].view(np.int64) for i in use]
+                hashes = word_hashes(words)
+                shingles = shingle_hashes(hashes)
+                products = FACTORS * shingles
+                for kind, bounds in enumerate((cut_passages(hashes), cut_lines(data))):
+                    size = np.diff(bounds)
+                    long = size > REACH
+                    use = np.flatnonzero(long | (kind == LINE))
+                    ids += [doc_id] * len(use)
+                    starts.append(bounds[use])
+                    sizes.append(size[use])
+                    keys.append(unit_keys(hashes, bounds, kind)[use])
+                    if column == "bands":
+                        lengths.append(BANDS * long[use])
+                        lists.append(unit_bands(bounds, shingles, products, kind)[long].ravel() if long.any() else none)
+                    else:
+                        lengths.append((size[use] - SHINGLE_WORDS + 1) * long[use])
+                        lists += [shingles[bounds[i]:bounds[i + 1] - SHINGLE_WORDS + 1] for i in np.flatnonzero(long)]
             if ids:
-                flat = np.concatenate([x.ravel() for x in lists])
-                lengths = [BANDS] * len(ids) if column == "bands" else [len(x) for x in lists]
-                offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+                offsets = pa.array(np.cumsum(np.concatenate(lengths)), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), *(pa.array(np.concatenate(x), t) for x, t in ((starts, pa.int32()), (sizes, pa.int32()), (keys, pa.int64()))),
-                     pa.ListArray.from_arrays(offsets, pa.array(flat))], schema=schema)
+                    [pa.array(ids, pa.int64()), *(pa.array(np.concatenate(x), pa.int32()) for x in (starts, sizes)), pa.array(np.concatenate(keys).view(np.int64)),
+                     pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(lists).view(np.int64)))], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, f"doc_id long, start int, words int, key long, {column} array<long>")
@@ -141,12 +170,14 @@ def near_links(shingled: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def shared_paragraphs(docs: DataFrame) -> DataFrame:
-    """Every paragraph that stands elsewhere too: ``doc_id, start, words, group_id, first_doc_id, removed``.
-
-    ``start`` counts words from 0.  All paragraphs of a ``group_id`` but the
-    first, by ``doc_id`` and place, are ``removed``.  Documents that share nothing
-    have no row; nor have null, blank and very short texts.  Repeated rows with
-    one id are copies like any others, and the first place is kept in each.
+    """Every line and passage that stands elsewhere too: ``doc_id, start, words, group_id, first_doc_id, removed``.
+
+    ``start`` counts words from 0.  All members of a ``group_id`` but the first,
+    by ``doc_id`` and place, are ``removed``.  Passages lie within lines or across
+    them; where rows overlap, the shorter one decides about its words.  Lines of
+    eight words and less are shared only if equal.  Documents that share nothing
+    have no row; nor have null and blank texts.  Repeated rows with one id are
+    copies like any others, and the first place is kept in each.
     """
     places = stored(paragraphs(docs, "bands"), "paragraphs")
     by_key = places.groupBy("key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "start")).alias("first"),
