@@ -22,7 +22,7 @@ PAIRED = 16
 #: MinHash values of a text from which the longer bands are drawn.
 VALUES = 128
 #: Number and length of the longer bands; they find a pair of similarity 0.8 with probabilities of about 0.99.
-LONGER = [(20, 6), (80, 12)]
+LONGER = [(20, 6), (80, 10)]
 
 _random = np.random.default_rng(11)
 _DRAWN = [_random.permuted(np.tile(np.arange(VALUES), (bands, 1)), axis=1)[:, :length] for bands, length in LONGER]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.llm.bands import linked, longer_bands, meet
 from tallyspark.llm.tables import stored
 
 SHINGLE_WORDS = 5
@@ -23,8 +24,6 @@ PERMUTATIONS = 128
 DIGITS = 4
 #: 20 bands of 6 entries find a pair of similarity 0.8 with probability 0.998.
 BANDS, BAND = 20, 6
-#: Texts that may share a band and still be compared in pairs.
-PAIRED = 16
 
 _random = np.random.default_rng(2024)
 _FACTORS = _random.integers(0, 2**31, (PERMUTATIONS, 1), np.uint32) * np.uint32(2) + np.uint32(1)
@@ -92,9 +91,8 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     Fingerprints that agree in a whole band are joined, and the similarity of
     each pair is verified on the shingles themselves.  Texts with equal
     fingerprints count once: the one with the smallest id stands for them, and
-    the others are linked to it alone.  In a band that more than ``PAIRED`` texts
-    share, each is compared with the smallest id there.  Those like it are linked
-    to it alone; the others are compared anew among themselves, until few are left.
+    the others are linked to it alone.  Where many texts share a band, some are
+    linked through others instead of directly; see ``bands``.
     """
     def verified(pairs: DataFrame) -> DataFrame:
         left, right = (texts.select(F.col("text_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
@@ -102,17 +100,15 @@ def similar_texts(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         return stored(both.where(F.col("similarity") >= similarity), "minhash-links")
 
     marked = stored(texts.select("text_id", fingerprint("text").alias("fingerprint")), "minhash")
-    firsts = marked.groupBy("fingerprint").agg(F.min("text_id").alias("first"))
-    copies = marked.join(firsts, "fingerprint").where("text_id != first").select(F.col("first").alias("a"), F.col("text_id").alias("b"))
-    links = verified(copies)
-    rest = firsts.select(F.col("first").alias("b"), F.explode(_bands(F.col("fingerprint"))).alias("band"))
-    while True:
-        sizes = rest.groupBy("band").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1")
-        met = stored(rest.join(sizes, "band"), "minhash-bands")
-        few, crowded = met.where(F.col("n") <= PAIRED), met.where((F.col("n") > PAIRED) & (F.col("a") != F.col("b")))
-        pairs = few.select("band", F.col("b").alias("a")).join(few.select("band", "b"), "band").where("a < b").select("a", "b")
-        found = verified(pairs.union(crowded.select("a", "b")).distinct())
-        links = links.union(found)
-        if crowded.isEmpty():
-            return links.distinct()
-        rest = stored(crowded.join(found, ["a", "b"], "left_anti").select("b", "band"), "minhash-bands")
+    firsts = stored(marked.groupBy("fingerprint").agg(F.min("text_id").alias("id")), "minhash-firsts")
+    copies = marked.join(firsts, "fingerprint").where("text_id != id").select(F.col("id").alias("a"), F.col("text_id").alias("b"))
+
+    def file_again(ids: DataFrame, level: int) -> DataFrame:
+        @F.pandas_udf(T.ArrayType(T.LongType()))
+        def file(prints: pd.Series) -> pd.Series:
+            values = np.frombuffer(bytes.fromhex("".join(prints)), ">u2").reshape(len(prints), PERMUTATIONS)
+            return pd.Series(list(longer_bands(values, level)), dtype=object)
+        return firsts.join(ids, "id", "left_semi").select("id", F.explode(file("fingerprint")).alias("band"))
+
+    pairs, crowded = meet(firsts.select("id", F.explode(_bands(F.col("fingerprint"))).alias("band")))
+    return verified(copies).union(linked(pairs, crowded, file_again, verified)).distinct()
