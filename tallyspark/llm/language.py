@@ -133,8 +133,10 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_language(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, unchanged."""
+    """The documents whose language can be told, unchanged; without any labels, all that have a letter."""
     names, likelihoods = learn_languages(docs)
+    if not names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     everything = F.struct(*docs.columns).alias("doc")
     judged = identify_languages(docs.select(everything, "text"), names, likelihoods)
     return judged.where(F.col("lang_pred") != UNKNOWN).select("doc.*")
