@@ -115,6 +115,12 @@ def log_likelihoods(sequences: list[np.ndarray], start: np.ndarray, moves: np.nd
     return scores
 
 
+def in_blocks(docs: DataFrame) -> DataFrame:
+    """Store ``doc_id, learn, text`` rows with a ``block``, which at most ``BLOCK_ROWS`` rows share, whatever their ids."""
+    block = F.floor(F.monotonically_increasing_id() / BLOCK_ROWS)
+    return stored(docs.select("doc_id", "learn", "text", block.alias("block")), "markov-texts")
+
+
 def _block_words(texts: DataFrame) -> DataFrame:
     """Each word of each block with its count in all training texts; ``first`` marks one row a word."""
     schema = pa.schema([("block", pa.int64()), ("word", pa.binary()), ("n", pa.int64())])
@@ -172,14 +178,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     A text's end counts as a token; null and empty texts hold it alone.  Words
     without a count in training are one unknown word to both scores.
     """
-    reach = docs.agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count_if("learn").alias("learned")).first()
-    blocks = max(1, -(-reach["n"] // BLOCK_ROWS))
-    width = max(1, -(-((reach["high"] or 0) - (reach["low"] or 0) + 1) // blocks))
-    block = F.coalesce(F.floor((F.col("doc_id") - (reach["low"] or 0)) / width), -1 - F.pmod(F.xxhash64("text"), F.lit(blocks)))
-    texts = docs.select("doc_id", "learn", "text", block.alias("block"))
+    texts = in_blocks(docs)
     words = _block_words(texts)
     vocabulary = words.where("first and n > 0").select("word", "n")
-    ends = reach["learned"]
+    ends = texts.where("learn").count()
     known, tokens, once = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
     known, tokens = known + (ends > 0), tokens + ends
     room = tokens + known + 1
