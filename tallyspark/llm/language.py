@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tallyspark.llm.tables import in_fold, read_documents, row_slices
 
-#: Labelled texts, chosen by hash, from which the likelihoods are learned.
+#: Labelled texts of each language, chosen by hash, from which its likelihoods are learned.
 TRAINING_ROWS = 20_000
 #: N-grams of three bytes are counted in so many bins.
 BINS = 1 << 15
@@ -36,13 +36,12 @@ def gram_counts(text: str) -> np.ndarray:
 def learn_languages(labelled: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
     """Language names and likelihoods, one row a bin, from ``text, lang`` rows.
 
-    At most about ``rows`` texts are used.  The result holds ``BINS`` numbers a
-    language.
+    At most about ``rows`` texts of each language are used, and all of those with
+    fewer.  The result holds ``BINS`` numbers a language.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    share = rows / max(labelled.count(), 1)
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    labelled = labelled.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), "n") < rows).select("text", "lang")
     schema = pa.schema([("lang", pa.string()), ("bin", pa.int32()), ("n", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
