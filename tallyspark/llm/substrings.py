@@ -7,11 +7,15 @@ one piece of text; pieces whose hash stands only once in the corpus stay behind.
 Each shard then builds a suffix array over its pieces by Larsson-Sadakane
 refinement: suffixes are sorted by eight bytes, and groups of equals are refined
 by the ranks further on, up to 200 bytes.  Suffixes that stay equal are repeats.
+
+A hash that stands at very many places would overfill its shard.  Its strings are
+filed one by one under a hash of all their bytes instead, and those whose own
+hash stands only once stay behind.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,6 +32,11 @@ WINDOW = LENGTH - PART + 1
 BITS = 26
 #: Bytes of text that a shard holds on average.
 SHARD_BYTES = 4_000_000
+#: Places of a hash from which on its strings are filed one by one; each place adds up to 336 bytes.
+CROWD = 12_000
+
+#: Places, as pairs of text id and first byte, by key and piece of text.
+Pieces = dict[tuple[int, bytes], list[int]]
 
 _TOP = np.uint64(2**64 - 1)
 _BASE = 0x9E3779B97F4A7C15
@@ -43,14 +52,14 @@ def _powers(base: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 2**64))
 
 
-def part_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the 64 bytes from each place on, by running sums within blocks."""
+def part_hashes(data: np.ndarray, length: int = PART) -> np.ndarray:
+    """A hash of the ``length`` bytes from each place on, by running sums within blocks."""
     found = []
-    for start in range(0, len(data) - PART + 1, _BLOCK):
-        block = data[start:start + _BLOCK + PART - 1].astype(np.uint64) + np.uint64(1)
+    for start in range(0, len(data) - length + 1, _BLOCK):
+        block = data[start:start + _BLOCK + length - 1].astype(np.uint64) + np.uint64(1)
         sums = np.zeros(len(block) + 1, np.uint64)
         np.cumsum(block * _UP[:len(block)], out=sums[1:])
-        hashes = (sums[PART:] - sums[:-PART]) * _DOWN[:len(block) - PART + 1]
+        hashes = (sums[length:] - sums[:-length]) * _DOWN[:len(block) - length + 1]
         hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
         found.append(hashes ^ hashes >> np.uint64(29))
     return np.concatenate(found)
@@ -110,43 +119,83 @@ def _first_places(groups: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(np.concatenate([[True], groups[1:] != groups[:-1]]), place, 0)) + 1
 
 
-def _hashes_seen_twice(texts: DataFrame) -> np.ndarray:
-    """A table of bits, of fixed size, with a bit for every hash that stands at two places or more."""
+def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slots = hashes & np.uint64(2**BITS - 1)
+    return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _often_seen(texts: DataFrame, hashes_of: Callable[[np.ndarray], np.ndarray], *least: int) -> list[np.ndarray]:
+    """For each of ``least``, a table of bits, of fixed size, with a bit for every hash that stands at so many places."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, 2048):
-            found = [filed_under(np.frombuffer(d, np.uint8))[1] for d in batch.column(0).to_pylist() if len(d) >= LENGTH]
+            found = [hashes_of(np.frombuffer(d, np.uint8)) for d in batch.column(0).to_pylist() if len(d) >= LENGTH]
             hashes, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts, pa.int64())], names=["hash", "n"])
 
-    counted = texts.select("data").mapInArrow(find, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1")
-    slot = F.col("hash").bitwiseAND(2**BITS - 1)
-    words = counted.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits"))
-    table, rows = np.zeros(2**BITS // 64, np.int64), words.toPandas()
-    table[rows["word"]] = rows["bits"]
-    return table.view(np.uint64)
+    counted = texts.select("data").mapInArrow(find, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min(least))
+    bit = F.expr("shiftleft(1L, cast(hash & 63 as int))")
+    words = counted.groupBy(F.shiftright(F.col("hash").bitwiseAND(2**BITS - 1), 6).alias("word")).agg(
+        *(F.bit_or(F.when(F.col("n") >= n, bit).otherwise(F.lit(0).cast("long"))).alias(f"bits{i}") for i, n in enumerate(least)))
+    rows, tables = words.toPandas(), []
+    for i in range(len(least)):
+        table = np.zeros(2**BITS // 64, np.int64)
+        table[rows["word"]] = rows[f"bits{i}"]
+        tables.append(table.view(np.uint64))
+    return tables
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """Spans ``text_id, low, high`` of bytes that repeated strings cover, from ``text_id, data`` rows; they may overlap."""
-    seen = texts.sparkSession.sparkContext.broadcast(_hashes_seen_twice(texts))
+def filed_pieces(texts: DataFrame) -> DataFrame:
+    """Text that may be repeated, as ``key, piece, places``; equal strings of 200 bytes have an equal key once at least.
+
+    ``places`` lists the ``text_id`` and first byte of each place in turn.
+    """
+    share = texts.sparkSession.sparkContext.broadcast
+    twice, crowds = _often_seen(texts, lambda data: filed_under(data)[1], 2, CROWD)
+    seen, crowded, strings = share(twice), None, None
+    if crowds.any():
+        crowded = share(crowds)
+        strings = share(_often_seen(texts, lambda data: part_hashes(data, LENGTH)[_marked(crowded.value, filed_under(data)[0])], 2)[0])
+
+    def spread(pieces: Pieces) -> tuple[Pieces, Pieces]:
+        """Pieces that stand here twice are repeats wherever they go, so only their first place has to meet others."""
+        known = {(hash((key, *where[:2])), piece): where for (key, piece), where in pieces.items() if len(where) > 2}
+        return known, {k: where[:2] for k, where in pieces.items()}
+
+    def one_by_one(pieces: Pieces) -> Pieces:
+        """The strings of crowded pieces, each under a hash of all its bytes."""
+        known, firsts = spread(pieces)
+        single: Pieces = {}
+        for (_, piece), (text_id, low) in firsts.items():
+            hashes = part_hashes(np.frombuffer(piece, np.uint8), LENGTH)
+            for i in np.flatnonzero(_marked(strings.value, hashes)).tolist():
+                single.setdefault((int(hashes[i].view(np.int64)), piece[i:i + LENGTH]), []).extend((text_id, low + i))
+        again, single = spread(single)
+        return known | again | single
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, 2048):
-            pieces: dict[tuple[int, bytes], list[int]] = {}
+            pieces: Pieces = {}
+            many: Pieces = {}
             for text_id, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if len(data) < LENGTH:
                     continue
                 smallest, _ = filed_under(np.frombuffer(data, np.uint8))
                 bounds = np.concatenate([[0], np.flatnonzero(smallest[1:] != smallest[:-1]) + 1, [len(smallest)]])
                 own = smallest[bounds[:-1]]
-                slots = own & np.uint64(2**BITS - 1)
-                wanted = np.flatnonzero(seen.value[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1))
-                for key, low, high in zip(own[wanted].view(np.int64).tolist(), bounds[wanted].tolist(), bounds[wanted + 1].tolist()):
-                    pieces.setdefault((key, data[low:high + LENGTH - 1]), []).extend((text_id, low))
+                wanted = np.flatnonzero(_marked(seen.value, own))
+                crowd = _marked(crowded.value, own[wanted]) if crowded else np.zeros(len(wanted), bool)
+                for key, low, high, full in zip(own[wanted].view(np.int64).tolist(), bounds[wanted].tolist(), bounds[wanted + 1].tolist(), crowd.tolist()):
+                    (many if full else pieces).setdefault((key, data[low:high + LENGTH - 1]), []).extend((text_id, low))
+            found = [*pieces.items(), *(one_by_one(many).items() if many else ())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([k for k, _ in pieces], pa.int64()), pa.array([p for _, p in pieces], pa.binary()),
-                 pa.array(list(pieces.values()), pa.list_(pa.int64()))], names=["key", "piece", "places"])
+                [pa.array([k for (k, _), _ in found], pa.int64()), pa.array([p for (_, p), _ in found], pa.binary()),
+                 pa.array([where for _, where in found], pa.list_(pa.int64()))], names=["key", "piece", "places"])
+
+    return texts.select("text_id", "data").mapInArrow(cut, "key long, piece binary, places array<long>")
 
+
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """Spans ``text_id, low, high`` of bytes that repeated strings cover, from ``text_id, data`` rows; they may overlap."""
     def match(part: pd.DataFrame) -> pd.DataFrame:
         places: dict[bytes, list[np.ndarray]] = {}
         for piece, where in zip(part["piece"], part["places"]):
@@ -169,8 +218,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     volume = texts.agg(F.sum(F.length("data"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("key"), F.lit(max(1, volume // SHARD_BYTES)))
-    return (texts.select("text_id", "data").mapInArrow(cut, "key long, piece binary, places array<long>")
-            .groupBy(shard.alias("shard")).applyInPandas(match, "text_id long, low long, high long"))
+    return filed_pieces(texts).groupBy(shard.alias("shard")).applyInPandas(match, "text_id long, low long, high long")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
