@@ -1,5 +1,6 @@
 """Jobs that keep stored tables current: newer customer records, corrected and
-late sales, the rollup by channel, and a rollup set up from nothing."""
+late sales, hourly deliveries, the rollup by channel, monthly revenue, and a
+rollup set up from nothing."""
 
 from __future__ import annotations
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyspark import schemas
 from tallyspark.jobs import inputs
 from tallyspark.jobs.loads import CUTOFF, NOW, daily_state, releases_snapshots
-from tallyspark.plans import corrections, customers, daily, models, views
+from tallyspark.plans import corrections, customers, daily, deliveries, models, revenue_upkeep, views
 from tallyspark.sources.tables import append_rows, publish, read_or_empty, source_path
 from tallyspark.workspace import new_run_dir
 
@@ -67,6 +68,26 @@ def repair_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_or_empty(spark, daily_path, schemas.DAILY_SALES)
 
 
+@releases_snapshots
+def load_hourly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed feed in two runs; each hour's delivery is taken whole or refused."""
+    run_dir = new_run_dir(spark, "load_hourly_deliveries")
+    path, log_path = f"{run_dir}/loaded_sales", f"{run_dir}/deliveries"
+    landed = inputs.landed_sales(spark, data_dir)
+    deliveries.load_deliveries(spark, landed.where(F.col("landed_at") < F.lit(CUTOFF)), path, log_path)
+    deliveries.load_deliveries(spark, landed, path, log_path)
+    return deliveries.delivery_report(spark, path, log_path)
+
+
+@releases_snapshots
+def monthly_revenue_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the monthly revenue as of the cutoff, then bring in the sales landed since."""
+    path = f"{new_run_dir(spark, 'monthly_revenue_upkeep')}/monthly_revenue"
+    for clock in (CUTOFF, NOW):
+        revenue_upkeep.add_landed_sales(spark, inputs.raw_sales(spark, data_dir), path, clock)
+    return read_or_empty(spark, path, revenue_upkeep.TABLE).drop("part")
+
+
 def top_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-by-month history of the current top 10 customers, over the SQL views."""
     return views.top_customer_history(spark, source_path(data_dir, "raw_sales"), source_path(data_dir, "raw_customers"))
@@ -129,3 +150,23 @@ TOP_CUSTOMER_HISTORY_SQL = f"""
 SELECT m.customer_id, m.month, t.name, t.rank, m.revenue, m.sale_count, m.avg_ticket, m.cumulative_revenue
 FROM ({models.MONTHLY_REVENUE_METRICS_SQL}) m JOIN ({models.TOP_CUSTOMERS_90D_SQL}) t USING (customer_id)
 """
+
+LOAD_HOURLY_DELIVERIES_SQL = """
+WITH s AS (
+  SELECT date_trunc('hour', landed_at) AS delivery, sale_id, count(*) AS n,
+         count(*) FILTER (customer_id IS NULL OR product_id IS NULL OR sale_date IS NULL OR amount IS NULL) > 0
+           OR count(DISTINCT (customer_id, product_id, sale_date, amount)) > 1 AS broken
+  FROM landed_sales GROUP BY ALL),
+d AS (SELECT delivery, CAST(sum(n) AS BIGINT) AS row_count, bool_or(broken) AS refused FROM s GROUP BY delivery),
+f AS (SELECT sale_id, min(delivery) AS delivery FROM s JOIN d USING (delivery) WHERE NOT refused GROUP BY sale_id)
+SELECT delivery, row_count, refused, count(sale_id) AS rows_appended FROM d LEFT JOIN f USING (delivery) GROUP BY ALL
+"""
+
+MONTHLY_REVENUE_UPKEEP_SQL = f"""
+WITH now AS ({models.MONTHLY_REVENUE_METRICS_SQL}),
+early AS ({models.MONTHLY_REVENUE_METRICS_SQL.replace("FROM raw_sales", f"FROM raw_sales WHERE ingested_at < TIMESTAMP '{CUTOFF}'")})
+SELECT now.*, CASE WHEN early.sale_count IS NULL OR (now.revenue, now.sale_count, now.avg_ticket, now.cumulative_revenue)
+                        IS DISTINCT FROM (early.revenue, early.sale_count, early.avg_ticket, early.cumulative_revenue)
+                   THEN TIMESTAMP '{NOW}' ELSE TIMESTAMP '{CUTOFF}' END AS updated_at
+FROM now LEFT JOIN early ON now.customer_id IS NOT DISTINCT FROM early.customer_id AND now.month IS NOT DISTINCT FROM early.month
+"""

@@ -91,3 +91,24 @@ def lateral_split(df: DataFrame, col: Column, sep: str, pos_col: str = "ordinal"
     return (df.select("*", F.posexplode(split_keep_empty(col, sep)).alias("_pos", token_col))
             .withColumn(pos_col, (F.col("_pos") + 1).cast("int"))
             .drop("_pos"))
+
+def running_total_by_block(df: DataFrame, key: str, block: Column, order: Sequence[str],
+                           value: str, out: str) -> DataFrame:
+    """Running total of ``value`` for each ``key`` that spreads a busy key over many tasks.
+
+    ``block`` cuts the rows of a key into runs that follow its order, such as
+    days.  The blocks are summed first, and a window over those few sums tells
+    what precedes each block; then every block is totalled by itself.  Rows equal
+    in ``order`` share the total that includes them all.  NULL keys form one key,
+    and NULL blocks come first."""
+    # Keys without NULLs let the join and the window share one shuffle.
+    keyed = df.withColumns({"_key": F.coalesce(F.col(key).cast("string"), F.lit("")),
+                            "_block": F.coalesce(block.cast("string"), F.lit(""))})
+    sums = keyed.groupBy("_key", "_block").agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy("_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select("_key", "_block", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_key", "_block").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    inside = inside.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (keyed.join(before, ["_key", "_block"])
+            .withColumn(out, (F.col("_before") + F.sum(value).over(inside)).cast("decimal(38,2)"))
+            .select(*df.columns, out))

@@ -1,7 +1,8 @@
 """Contract checks of the raw and landed tables, as violation reports.
 
 A report has one row per violation: (rule, column_name, <key>, n_rows).  The
-loads run the same checks and refuse to write when a report is not empty.
+full refreshes run them on request and then refuse to write when a report is
+not empty.
 """
 
 from __future__ import annotations

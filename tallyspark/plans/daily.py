@@ -24,6 +24,7 @@ from tallyspark.functions.dates import to_day
 from tallyspark.functions.money import exact_product
 from tallyspark.operators.merge import stamp_audit, upsert
 from tallyspark.plans import control
+from tallyspark.plans.checks import validate_raw_sales
 from tallyspark.plans.models import daily_totals
 from tallyspark.sources.tables import (
     ensure_table,
@@ -51,7 +52,7 @@ def _stamped(totals: DataFrame, now: dt.datetime) -> DataFrame:
 
 def daily_full_refresh(spark: SparkSession, raw_sales: DataFrame, daily_path: str,
                        control_path: str, now: dt.datetime,
-                       pipeline: str = "daily_sales") -> dict:
+                       pipeline: str = "daily_sales", whole_contract: bool = False) -> dict:
     """Rebuild every day from the raw sales and set the watermark to the latest.
 
     A raw row without a sale time has no day, which is the rollup's key, so
@@ -59,8 +60,11 @@ def daily_full_refresh(spark: SparkSession, raw_sales: DataFrame, daily_path: st
     once: the per-day totals (NULL day included) are written to a snapshot
     of one row per day, which is checked and then published through a stage,
     so that after a stop the next load finds the old days or all new ones.
-    Returns the row count and latest day written."""
+    With ``whole_contract`` raw sales that break any rule of their declared
+    contract are refused first.  Returns the row count and latest day written."""
     _recover(spark, daily_path, control_path)
+    if whole_contract:
+        enforce(validate_raw_sales(raw_sales), "raw sales")
     totals = materialize(_stamped(daily_totals(raw_sales), now))
     enforce(totals.where(F.col("sale_date").isNull()).select("sale_count"),
             "daily full refresh: sales without a sale time")

@@ -33,7 +33,7 @@ from tallyspark.operators.contracts import enforce
 from tallyspark.operators.dedup import latest_per_key
 from tallyspark.operators.merge import loaded_keys, require_unique, unseen
 from tallyspark.operators.partitioned import upsert_partitioned
-from tallyspark.plans import control
+from tallyspark.plans import checks, control
 from tallyspark.sources.tables import (
     append_rows,
     materialize_observed,
@@ -153,13 +153,17 @@ def quarantine_path(path: str) -> str:
 
 
 def copy_full_refresh(spark: SparkSession, landed: DataFrame, path: str,
-                      as_of: dt.datetime | None = None) -> LoadResult:
+                      as_of: dt.datetime | None = None, whole_contract: bool = False) -> LoadResult:
     """Replace the target with every valid row of S(as_of), and the target's
     quarantine table with the kept rows that lack a required value.
 
     Both are staged in full before they are overwritten, so after a stop the
-    next load finds either the old rows or all new ones."""
+    next load finds either the old rows or all new ones.  With ``whole_contract``
+    the feed is refused if it breaks any rule of its declared contract, instead
+    of being cleaned."""
     recover_publishes(spark, path, TARGET_SCHEMA, [PARTITION])
+    if whole_contract:
+        enforce(checks.validate_landed_sales(landed), "landed feed")
     src = clean_source(landed, as_of)
     check_source(src)
     recover_publishes(spark, quarantine_path(path), QUARANTINE_SCHEMA)
@@ -196,8 +200,8 @@ def append_strict(spark: SparkSession, source: DataFrame, path: str) -> LoadResu
 def append_overlap(spark: SparkSession, source: DataFrame, path: str,
                    watermark: dt.date | None = None) -> LoadResult:
     """Append source rows dated on or after the target's latest date whose id
-    is nowhere in the target.  A retry passes the ``watermark`` of its first
-    try, since what that try wrote has moved the target's latest date."""
+    is nowhere in the target.  A ``watermark`` from elsewhere takes the place
+    of the target's latest date."""
     recover_publishes(spark, path, TARGET_SCHEMA, [PARTITION])
     target = read_target(spark, path)
     w = watermark or stored_watermark(spark, path)

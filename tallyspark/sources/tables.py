@@ -6,6 +6,9 @@ the table's publish log records that the stage is complete, the target is
 overwritten from the stage, and a second entry records that the publish
 ended.  A job that stops in between leaves a complete stage behind, and
 ``recover_publishes`` finishes it before the next load reads the target.
+
+Appends write straight into the table, under a name of their own.  Their rows
+count once a marker commits that name.
 """
 
 from __future__ import annotations
@@ -80,8 +83,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list:
-    """Values of a date partition column of the table at ``path``, newest
-    first, read from the folder names (no data files are opened); a NULL
+    """Values of a date or whole-number partition column of the table at ``path``, newest
+    or largest first, read from the folder names (no data files are opened); a NULL
     partition is listed last as None.  Returns an empty list when the table
     is missing or not partitioned."""
     try:
@@ -100,7 +103,7 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list:
                     has_null = True
                     continue
                 try:
-                    values.append(dt.date.fromisoformat(raw))
+                    values.append(int(raw) if raw.lstrip("-").isdigit() else dt.date.fromisoformat(raw))
                 except ValueError:
                     continue
         return sorted(values, reverse=True) + ([None] if has_null else [])
@@ -108,12 +111,36 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list:
         return []
 
 
+APPEND_PREFIX = "append_"
+
+
+def _commits_folder(path: str) -> str:
+    return path.rstrip("/") + "__appends"
+
+
+def _committed_appends(spark: SparkSession, path: str) -> list[str] | None:
+    """Names of the appends to ``path`` that were committed, or None if nothing was ever appended."""
+    fs, folder = _fs(spark, _commits_folder(path))
+    if not fs.exists(folder):
+        return None
+    return [st.getPath().getName() for st in fs.listStatus(folder) if st.getPath().getName().startswith(APPEND_PREFIX)]
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a target table, or an empty one with the declared schema if it does
-    not exist yet (a first load starts from an empty target)."""
-    if table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    not exist yet (a first load starts from an empty target).
+
+    Rows of an append count only once it is committed.  The commits are listed
+    before the files, so an append is read whole or not at all, even while it runs."""
+    committed = _committed_appends(spark, path)
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    table = spark.read.schema(schema).parquet(path)
+    if committed is None:
+        return table
+    file_name = F.col("_metadata.file_name")
+    name = F.substring(file_name, 1, len(APPEND_PREFIX) + 32)
+    return table.where(~F.startswith(file_name, F.lit(APPEND_PREFIX)) | name.isin(committed)).select(*schema.fieldNames())
 
 
 _SNAPSHOT_SCOPES: list[list[str]] = []
@@ -193,17 +220,24 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 metrics: dict | None = None) -> dict:
-    """Append ``df`` to the table at ``path``.
+    """Append ``df`` to the table at ``path``, all rows or none.
 
+    The files carry the append's name, and ``read_or_empty`` leaves them out
+    until a marker of that name commits them.  So what a stopped append has
+    written never counts, and the load that runs again appends every row.
     Returns ``rows`` written plus any aggregate ``metrics``, observed on the
     write itself so the rows are computed once.
     """
-    obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
+    spark, name = df.sparkSession, f"{APPEND_PREFIX}{uuid.uuid4().hex}"
+    fs, folder = _fs(spark, _commits_folder(path))
+    fs.mkdirs(folder)  # from here on readers ask for commits
+    obs = Observation(name)
     aggs = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in (metrics or {}).items()]
-    w = df.observe(obs, *aggs).write.mode("append")
+    w = df.observe(obs, *aggs).write.mode("append").option("mapreduce.output.basename", name)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+    _write_marker(spark, _commits_folder(path), name)
     result = dict(obs.get)
     result["rows"] = int(result.get("rows", 0) or 0)
     return result

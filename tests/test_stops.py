@@ -3,12 +3,14 @@ load runs next.  All sales here are made up for the tests."""
 
 import datetime as dt
 import decimal
+from pathlib import Path
 
 import pytest
 
 from tallyspark import schemas
+from tallyspark.operators.contracts import ContractViolation
 from tallyspark.operators.partitioned import upsert_partitioned
-from tallyspark.plans import control, daily
+from tallyspark.plans import control, daily, deliveries, revenue_upkeep
 from tallyspark.plans import landed as L
 from tallyspark.sources import tables
 from tallyspark.workspace import new_run_dir
@@ -98,3 +100,100 @@ def test_retry_moves_the_watermark_when_every_row_was_written(spark):
     tables.append_rows(L.with_partition(source), path, [L.PARTITION])
     L.append_with_control(spark, source, path, log, "sales", NOW)
     assert control.read_watermark(tables.read_or_empty(spark, log, schemas.LOAD_CONTROL), "sales") == MAR
+
+
+@pytest.fixture
+def stopped_appends(monkeypatch):
+    """Appends that stop after half of their files are in place, until the fixture is called."""
+    def stop(spark, folder, name, text=""):
+        if not name.startswith(tables.APPEND_PREFIX):
+            return marker(spark, folder, name, text)
+        written = sorted(Path(folder.removesuffix("__appends")).rglob(f"{name}*.parquet"))
+        assert written
+        for file in written[1::2]:
+            file.unlink()
+        raise Stop()
+
+    marker = tables._write_marker
+    monkeypatch.setattr(tables, "_write_marker", stop)
+    return monkeypatch.undo
+
+
+@pytest.mark.parametrize("load", [L.append_strict, L.append_overlap])
+def test_stopped_append_run_again_equals_an_uninterrupted_one(spark, stopped_appends, load):
+    path = f"{new_run_dir(spark, 'test_stopped_append')}/t"
+    source = sales(spark, (1, JAN), (2, FEB), (3, FEB), (4, MAR))
+    with pytest.raises(Stop):
+        load(spark, source, path)
+    assert ids(spark, path) == []
+    stopped_appends()
+    assert load(spark, source, path).rows_written == 4
+    assert ids(spark, path) == [1, 2, 3, 4]
+    L.upsert_by_id(spark, sales(spark, (2, MAR)), path)  # rewrites months that hold files of the stopped append
+    L.append_overlap(spark, sales(spark, (5, MAR)), path)
+    assert ids(spark, path) == [1, 2, 3, 4, 5]
+
+
+def test_deliveries_resume_after_a_stop_at_any_write(spark, monkeypatch):
+    landed = [(1, 1, 100, JAN, decimal.Decimal("1.00"), dt.datetime(2024, 3, 1, 9, 5)), (1, 1, 100, JAN, decimal.Decimal("2.00"), dt.datetime(2024, 3, 1, 10)),
+              (2, 1, 100, FEB, decimal.Decimal("1.00"), dt.datetime(2024, 3, 1, 9, 59)), (3, None, 100, FEB, decimal.Decimal("1.00"), dt.datetime(2024, 3, 1, 11)),
+              (4, 1, 100, FEB, decimal.Decimal("1.00"), dt.datetime(2024, 3, 1, 11)), (5, 1, 100, FEB, decimal.Decimal("1.00"), dt.datetime(2024, 3, 1, 12)),
+              (5, 1, 100, FEB, decimal.Decimal("3.00"), dt.datetime(2024, 3, 1, 12, 30)), (4, 1, 100, FEB, decimal.Decimal("1.00"), dt.datetime(2024, 3, 2))]
+    landed = spark.createDataFrame(landed, schemas.LANDED_SALES)
+    want = [(9, 2, False, 2), (10, 1, False, 0), (11, 2, True, 0), (12, 2, True, 0), (0, 1, False, 1)]
+    append = tables.append_rows
+    for stop_at in (1, 2, 3, 4, None):
+        run, writes = new_run_dir(spark, "test_deliveries"), []
+
+        def append_or_stop(*args):
+            writes.append(args)
+            if len(writes) == stop_at:
+                raise Stop()
+            return append(*args)
+
+        monkeypatch.setattr(deliveries, "append_rows", append_or_stop)
+        for batch in (landed.where("landed_at < '2024-03-01 11:00:00'"), landed, landed):
+            try:
+                deliveries.load_deliveries(spark, batch, f"{run}/t", f"{run}/log")
+            except Stop:
+                pass
+        deliveries.load_deliveries(spark, landed, f"{run}/t", f"{run}/log")
+        report = deliveries.delivery_report(spark, f"{run}/t", f"{run}/log").orderBy("delivery").collect()
+        assert [(r.delivery.hour, r.row_count, r.refused, r.rows_appended) for r in report] == want
+
+
+def test_refused_contract_leaves_the_targets_unchanged(spark):
+    run = new_run_dir(spark, "test_contract")
+    landed = [(1, 1, 100, JAN, decimal.Decimal("1.00"), NOW), (2, 1, 100, FEB, decimal.Decimal("1.00"), NOW)]
+    L.copy_full_refresh(spark, spark.createDataFrame(landed, schemas.LANDED_SALES), f"{run}/t", whole_contract=True)
+    broken = spark.createDataFrame([*landed, (3, None, 100, MAR, decimal.Decimal("1.00"), NOW)], schemas.LANDED_SALES)
+    with pytest.raises(ContractViolation):
+        L.copy_full_refresh(spark, broken, f"{run}/t", whole_contract=True)
+    assert ids(spark, f"{run}/t") == [1, 2]
+    raw = spark.createDataFrame([(1, 1, dt.datetime(2024, 1, 1), "x", 1, decimal.Decimal("1.00"), NOW)], schemas.RAW_SALES)
+    daily.daily_full_refresh(spark, raw, f"{run}/daily", f"{run}/control", NOW, whole_contract=True)
+    with pytest.raises(ContractViolation):
+        daily.daily_full_refresh(spark, raw.union(raw), f"{run}/daily", f"{run}/control", NOW, whole_contract=True)
+    assert tables.read_or_empty(spark, f"{run}/daily", schemas.DAILY_SALES).first().sale_count == 1
+
+
+def test_revenue_upkeep_repeated_after_a_stop_adds_nothing_twice(spark, monkeypatch):
+    path = f"{new_run_dir(spark, 'test_revenue_upkeep')}/t"
+    row = (1, 1, dt.datetime(2024, 1, 5), "x", 1, decimal.Decimal("1.00"), dt.datetime(2024, 3, 1))
+    late = (2, 1, None, "x", 1, decimal.Decimal("5.00"), dt.datetime(2024, 4, 1))
+    other = (3, None, dt.datetime(2024, 1, 5), "x", 1, decimal.Decimal("1.00"), dt.datetime(2024, 3, 1))
+    raw = spark.createDataFrame([row, row, late, other], schemas.RAW_SALES)
+    revenue_upkeep.add_landed_sales(spark, raw, path, NOW)
+    overwrite = tables._overwrite_from
+
+    def stop(*args):
+        raise Stop()
+
+    monkeypatch.setattr(tables, "_overwrite_from", stop)
+    second = dt.datetime(2024, 5, 1)
+    with pytest.raises(Stop):
+        revenue_upkeep.add_landed_sales(spark, raw, path, second)
+    monkeypatch.setattr(tables, "_overwrite_from", overwrite)
+    assert revenue_upkeep.add_landed_sales(spark, raw, path, second) == 0
+    got = {(r.customer_id, r.month, int(r.cumulative_revenue), r.updated_at) for r in tables.read_or_empty(spark, path, revenue_upkeep.TABLE).collect()}
+    assert got == {(1, None, 5, second), (1, dt.date(2024, 1, 1), 7, second), (None, dt.date(2024, 1, 1), 1, NOW)}

@@ -22,6 +22,8 @@ CASES = [
     (jobs.daily_first_run, jobs.DAILY_FIRST_RUN_SQL),
     (jobs.repair_late_days, jobs.REPAIR_LATE_DAYS_SQL),
     (jobs.top_customer_history, jobs.TOP_CUSTOMER_HISTORY_SQL),
+    (jobs.load_hourly_deliveries, jobs.LOAD_HOURLY_DELIVERIES_SQL),
+    (jobs.monthly_revenue_upkeep, jobs.MONTHLY_REVENUE_UPKEEP_SQL),
 ]
 
 
