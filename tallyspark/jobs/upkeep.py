@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyspark import schemas
 from tallyspark.jobs import inputs
-from tallyspark.jobs.loads import CUTOFF, NOW, daily_state, releases_snapshots
+from tallyspark.jobs.loads import CUTOFF, NOW, UPSERT_BY_ID_SQL, daily_state, releases_snapshots
+from tallyspark.operators.bucketed import create_bucketed, upsert_bucketed
 from tallyspark.plans import corrections, customers, daily, deliveries, models, revenue_upkeep, views
+from tallyspark.plans import landed as L
 from tallyspark.sources.tables import append_rows, publish, read_or_empty, source_path
 from tallyspark.workspace import new_run_dir
 
+#: Buckets of the sales table; a table of many terabytes needs thousands.
+SALE_BUCKETS = 16
+
 
 @releases_snapshots
 def customer_arrivals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +84,19 @@ def load_hourly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_report(spark, path, log_path)
 
 
+@releases_snapshots
+def merge_bucketed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the whole landed feed by id into the sales as of the cutoff, a table bucketed by id that stays where it lies."""
+    path = f"{new_run_dir(spark, 'merge_bucketed_sales')}/loaded_sales"
+    table = f"loaded_sales_{path.split('-')[-1].split('/')[0]}"
+    early, every = (L.clean_source(inputs.landed_sales(spark, data_dir), as_of) for as_of in (CUTOFF, None))
+    for source in (early, every):
+        L.check_source(source)
+    create_bucketed(L.with_partition(early.rows), table, path, L.KEY, L.PARTITION, SALE_BUCKETS)
+    upsert_bucketed(spark, table, L.with_partition(every.rows), L.KEY, L.PARTITION)
+    return spark.table(table).select(*L.COLUMNS)
+
+
 @releases_snapshots
 def monthly_revenue_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the monthly revenue as of the cutoff, then bring in the sales landed since."""
@@ -151,6 +169,8 @@ SELECT m.customer_id, m.month, t.name, t.rank, m.revenue, m.sale_count, m.avg_ti
 FROM ({models.MONTHLY_REVENUE_METRICS_SQL}) m JOIN ({models.TOP_CUSTOMERS_90D_SQL}) t USING (customer_id)
 """
 
+MERGE_BUCKETED_SALES_SQL = UPSERT_BY_ID_SQL
+
 LOAD_HOURLY_DELIVERIES_SQL = """
 WITH s AS (
   SELECT date_trunc('hour', landed_at) AS delivery, sale_id, count(*) AS n,

@@ -176,6 +176,21 @@ def append_stream(spark: SparkSession, landing: str, target: str, checkpoint: st
     _run(feed.writeStream.foreachBatch(load), checkpoint)
 
 
+def drop_resends_stream(spark: SparkSession, landing: str, target: str, checkpoint: str, days: int = 7) -> None:
+    """Pass on the landed feed without the copies that were sent again within ``days``.
+
+    Rows are copies if all their values but the landing time are equal, NULLs
+    included.  The state forgets a row once the feed, read in landing order, is that
+    much further on.  The file sink lists the files of each finished batch, so a batch
+    replayed after a stop isn't read twice."""
+    feed = read_landing(spark, landing, schemas.LANDED_SALES)
+    # The landing time as a UTC instant, independent of the session zone.
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("landed_at"))
+    once = (feed.withColumn("landed", F.timestamp_micros(micros)).withWatermark("landed", f"{days} days")
+            .dropDuplicatesWithinWatermark([L.KEY, *L.VALUES]).drop("landed"))
+    _run(once.writeStream.format("parquet").option("path", target), checkpoint)
+
+
 def read_split(spark: SparkSession, folder: str) -> DataFrame:
     """Rows written by ``quarantine_stream`` to one of its folders."""
     return read_or_empty(spark, folder, schemas.LANDED_SALES).select(

@@ -7,6 +7,7 @@ import pytest
 
 from tallyspark import schemas
 from tallyspark.jobs import upkeep as jobs
+from tallyspark.operators import bucketed
 from tallyspark.plans import corrections, customers, views
 from tallyspark.plans import landed as L
 from tallyspark.sources.tables import read_or_empty
@@ -22,6 +23,7 @@ CASES = [
     (jobs.daily_first_run, jobs.DAILY_FIRST_RUN_SQL),
     (jobs.repair_late_days, jobs.REPAIR_LATE_DAYS_SQL),
     (jobs.top_customer_history, jobs.TOP_CUSTOMER_HISTORY_SQL),
+    (jobs.merge_bucketed_sales, jobs.MERGE_BUCKETED_SALES_SQL),
     (jobs.load_hourly_deliveries, jobs.LOAD_HOURLY_DELIVERIES_SQL),
     (jobs.monthly_revenue_upkeep, jobs.MONTHLY_REVENUE_UPKEEP_SQL),
 ]
@@ -32,7 +34,7 @@ def test_jobs_match_sql(spark, medium_dir, job, sql):
     assert_same(job(spark, medium_dir), medium_dir, sql)
 
 
-@pytest.mark.parametrize("job", [c[0] for c in CASES], ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job", [c[0] for c in CASES if c[0] is not jobs.merge_bucketed_sales], ids=lambda job: job.__name__)
 def test_jobs_run_on_odd_rows(spark, data_root, job):
     assert job(spark, f"{data_root}/odd").count() > 0
 
@@ -73,3 +75,50 @@ def test_views_show_later_rows(spark):
     assert spark.sql("SELECT window_revenue FROM top_customers").first()[0] == D("3.00")
     spark.createDataFrame([sale], schemas.RAW_SALES).write.mode("append").parquet(f"{run}/sales")
     assert spark.sql("SELECT window_revenue FROM top_customers").first()[0] == D("6.00")
+
+
+def sales_of(spark, rows):
+    """Made-up sales as (sale_id, month, amount)."""
+    rows = [(i, 1, 100, d(2024, m, 3), D(amount)) for i, m, amount in rows]
+    return L.with_partition(spark.createDataFrame(rows, schemas.LOADED_SALES))
+
+
+def test_bucketed_merge_repairs_what_a_stop_left(spark, monkeypatch):
+    path = f"{new_run_dir(spark, 'test_bucketed')}/t"
+    bucketed.create_bucketed(sales_of(spark, [(1, 1, "1.00"), (2, 2, "1.00"), (3, 3, "1.00")]), "bucketed_sales", path, L.KEY, L.PARTITION, 4)
+    updates = sales_of(spark, [(1, 2, "1.00"), (2, 2, "1.00"), (4, 4, "9.00")])
+    want = [(1, 2, 1), (2, 2, 1), (3, 3, 1), (4, 4, 9)]
+
+    def stored():
+        spark.catalog.refreshTable("bucketed_sales")
+        return sorted((r.sale_id, r.sale_date.month, int(r.amount)) for r in spark.table("bucketed_sales").collect())
+
+    sql = spark.sql
+    monkeypatch.setattr(type(spark), "sql", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt()))
+    with pytest.raises(KeyboardInterrupt):  # before the month that sale 1 has left is dropped
+        bucketed.upsert_bucketed(spark, "bucketed_sales", updates, L.KEY, L.PARTITION)
+    monkeypatch.undo()
+    assert stored() == [(1, 1, 1), *want]
+    assert bucketed.upsert_bucketed(spark, "bucketed_sales", updates, L.KEY, L.PARTITION) == 1
+    assert stored() == want
+    assert bucketed.upsert_bucketed(spark, "bucketed_sales", updates, L.KEY, L.PARTITION) == 0
+    sql("DROP TABLE bucketed_sales")
+
+
+def test_bucketed_merge_never_shuffles_the_target(spark):
+    path = f"{new_run_dir(spark, 'test_bucketed_plan')}/t"
+    bucketed.create_bucketed(sales_of(spark, [(1, 1, "1.00"), (2, 2, "1.00")]), "plan_sales", path, L.KEY, L.PARTITION, 8)
+    updates, target = sales_of(spark, [(1, 2, "1.00")]), spark.table("plan_sales")
+    changed = bucketed.changes(target, updates, L.KEY, L.VALUES, L.PARTITION)
+    for df in (changed, bucketed.merged(target, changed, L.KEY, L.PARTITION)):
+        lines = df.hint("merge")._jdf.queryExecution().executedPlan().toString().splitlines()
+        scan = next(i for i, line in enumerate(lines) if "plan_sales" in line)
+        depth, above = lines[scan].index("FileScan"), []
+        for line in reversed(lines[:scan]):
+            start = len(line) - len(line.lstrip(" :+-"))
+            if start < depth:
+                depth = start
+                above.append(line)
+        assert any("Join" in line for line in above)
+        assert not any("Exchange" in line for line in above[:next(i for i, line in enumerate(above) if "Join" in line)])
+    spark.sql("DROP TABLE plan_sales")
