@@ -1,10 +1,14 @@
 """Which texts to compare, by bands of their MinHash values.
 
-Texts that agree in a whole band are compared in all pairs where few do.  Those
-of crowded bands are filed again under more and longer bands, which less similar
-texts seldom share.  Only texts much alike still crowd the longest bands: there,
-those like the first one are linked to it, and the others are compared with all.
-So every pair that shares a band ends up in one connected group if it is similar.
+Texts that agree in a whole band are compared in all pairs where few do.  In crowded
+bands, those like the first one are linked to it.  Only pairs with one of the others
+are still missing there.  All are filed again under more and longer bands, which less
+similar texts seldom share, and these pairs are compared.  The same is done in bands
+that are crowded even then, but the others are compared with all.  So every pair that
+shares a band ends up in one connected group if it is similar.
+
+Bands that stand only once need no comparison.  A table of bits, of fixed size, tells
+them before anything is stored; once it is full, it costs speed, never results.
 """
 
 from __future__ import annotations
@@ -24,6 +28,9 @@ VALUES = 128
 #: Number and length of the longer bands; they find a pair of similarity 0.8 with probabilities of about 0.99.
 LONGER = [(20, 6), (80, 10)]
 
+#: Bits of the table that marks values seen twice.
+BITS = 27
+
 _random = np.random.default_rng(11)
 _DRAWN = [_random.permuted(np.tile(np.arange(VALUES), (bands, 1)), axis=1)[:, :length] for bands, length in LONGER]
 
@@ -47,6 +54,30 @@ def meet(banded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs.select("a", "b"), met.where(F.col("n") > PAIRED).drop("n")
 
 
+def seen_twice(values: DataFrame) -> np.ndarray:
+    """A table of bits with one for every value that stands twice, from ``value, n`` rows; see ``marked``."""
+    often = values.groupBy("value").agg(F.sum("n").alias("n")).where("n > 1")
+    bit = F.expr("shiftleft(1L, cast(value & 63 as int))")
+    rows = often.groupBy(F.shiftright(F.col("value").bitwiseAND(2**BITS - 1), 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    table = np.zeros(2**BITS // 64, np.int64)
+    table[rows["word"]] = rows["bits"]
+    return table.view(np.uint64)
+
+
+def marked(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether the table has a bit for each of the unsigned values."""
+    slots = values & np.uint64(2**BITS - 1)
+    return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _tie(crowded: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Links to the first member of each crowded band, and the band rows with ``tied``, whether that joins them."""
+    near = verified(crowded.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
+    tied = near.select(F.col("a").alias("first"), F.col("b").alias("id"), F.lit(True).alias("tied"))
+    rows = crowded.join(tied, ["first", "id"], "left").select("band", "id", F.coalesce("tied", F.col("id") == F.col("first")).alias("tied"))
+    return near, stored(rows, "minhash-bands")
+
+
 def linked(pairs: DataFrame, crowded: DataFrame, file_again: Callable[[DataFrame, int], DataFrame],
            verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Verified links that connect all similar texts among what ``meet`` returned.
@@ -54,16 +85,21 @@ def linked(pairs: DataFrame, crowded: DataFrame, file_again: Callable[[DataFrame
     ``file_again`` takes ids and a level, and returns ``id, band`` rows of their
     longer bands.  ``verified`` returns the similar ones of ``a, b`` pairs, stored.
     """
-    for level in range(len(LONGER)):
-        if crowded.isEmpty():
-            break
-        more, crowded = meet(file_again(crowded.select("id").distinct(), level))
-        pairs = pairs.union(more)
     if crowded.isEmpty():
         return verified(pairs.distinct())
-    near = verified(crowded.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
-    tied = near.select(F.col("a").alias("first"), F.col("b").alias("id"), F.lit(True).alias("tied"))
-    marked = stored(crowded.join(tied, ["first", "id"], "left").select("band", "id", F.coalesce("tied", F.col("id") == F.col("first")).alias("tied")), "minhash-bands")
-    loose = marked.where("not tied").select("band", F.col("id").alias("other"))
-    rest = loose.join(marked, "band").where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-    return near.union(verified(pairs.union(rest).distinct())).distinct()
+    links, members = _tie(crowded, verified)
+    loose = stored(members.where("not tied").select("id").distinct(), "minhash-loose")
+    level = 0
+    while level < len(LONGER) and not loose.isEmpty():
+        # Only bands that hold a loose member can have a missing pair.
+        near_loose = members.join(members.where("not tied").select("band").distinct(), "band", "left_semi")
+        more, crowded = meet(file_again(near_loose.select("id").distinct(), level))
+        one = more.join(loose.select(F.col("id").alias("a")), "a", "left_semi").select("a", "b")
+        other = more.join(loose.select(F.col("id").alias("b")), "b", "left_semi").select("a", "b")
+        pairs = pairs.union(one).union(other)
+        near, members = _tie(crowded, verified)
+        links, level = links.union(near), level + 1
+        loose = stored(members.where("not tied").select("id").distinct(), "minhash-loose")
+    apart = members.where("not tied").select("band", F.col("id").alias("other"))
+    rest = apart.join(members, "band").where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+    return links.union(verified(pairs.union(rest).distinct())).distinct()

@@ -132,10 +132,13 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_language(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, unchanged; without any labels, all that have a letter."""
+    """The documents whose language can be told; those without a ``lang`` get the predicted one.
+
+    Without any labels to learn from, all documents that have a letter stay as they are.
+    """
     names, likelihoods = learn_languages(docs)
     if not names:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     everything = F.struct(*docs.columns).alias("doc")
-    judged = identify_languages(docs.select(everything, "text"), names, likelihoods)
-    return judged.where(F.col("lang_pred") != UNKNOWN).select("doc.*")
+    judged = identify_languages(docs.select(everything, "text"), names, likelihoods).where(F.col("lang_pred") != UNKNOWN)
+    return judged.select(*[F.coalesce("doc.lang", "lang_pred").alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -93,8 +93,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = NEIG
 
     Both tables have ``vec_id, embedding``.  Rows with the query's own id are no
     candidates.  Vectors take no part if they are null, zero, hold a null or
-    non-finite component, have no id, or differ in length from the first one;
-    repeated queries count once.
+    non-finite component, have no id, or differ in length from most others;
+    repeated queries count once.  Cells are visited until they hold the ``visited``
+    share of all vectors and enough for ``count`` neighbours.
     """
     spark = vectors.sparkSession
     whole = """vec_id is not null and embedding is not null and exists(embedding, x -> x <> 0)
@@ -106,7 +107,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = NEIG
     sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(total, 1))) < TRAINING_ROWS).limit(2 * TRAINING_ROWS).toPandas()
     if sample.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    size = len(sample["vector"].iloc[0])
+    size = int(sample["vector"].map(len).mode()[0])
     known = np.stack([v for v in sample["vector"] if len(v) == size])
     middle = size // 2
     first, second = learn_centroids(known[:, :middle]), learn_centroids(known[:, middle:])
@@ -138,7 +139,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = NEIG
         for part in parts_of:
             rows = []
             for query, vector in zip(part["vec_id"], part["vector"]):
-                own = nearest_cells(-first @ vector[:middle], -second @ vector[middle:], sizes, visited * total)
+                own = nearest_cells(-first @ vector[:middle], -second @ vector[middle:], sizes, max(visited * total, count + 1))
                 mask = np.zeros(-(-cells // 8) * 8, np.uint8)
                 mask[own] = 1
                 held = [c for c in own if sizes[c]]

@@ -12,14 +12,15 @@ every group keeps its first member.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.bands import VALUES, linked, longer_bands, meet
+from tallyspark.llm.bands import VALUES, linked, longer_bands, marked, meet, seen_twice
 from tallyspark.llm.components import components
 from tallyspark.llm.tables import read_documents, row_slices, stored
 
@@ -99,56 +100,98 @@ def unit_bands(bounds: np.ndarray, shingles: np.ndarray, products: np.ndarray, k
     return bands.T
 
 
-def paragraphs(docs: DataFrame, column: str) -> DataFrame:
-    """Lines, and passages of nine words and more: ``doc_id, start, words, key`` and a list, ``bands`` or ``shingles``.
+class Units:
+    """The lines and passages of a text: first word, number of words, key and bands of each, and all shingles.
 
-    The list is empty for lines of eight words and less.
+    Lines of eight words and less are not ``long`` and have no bands.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("words", pa.int32()), ("key", pa.int64()), (column, pa.list_(pa.int64()))])
-    none = np.zeros(0, np.uint64)
+
+    def __init__(self, text: str | None, banded: bool) -> None:
+        data = (text or "").encode("utf-8", "replace").lower()
+        hashes = word_hashes(data.split())
+        self.shingles = shingle_hashes(hashes)
+        products = FACTORS * self.shingles if banded else None
+        parts = []
+        for kind, bounds in enumerate((cut_passages(hashes), cut_lines(data))) if len(hashes) else ():
+            size = np.diff(bounds)
+            bands = np.zeros((len(size), BANDS), np.uint64)
+            if banded and (size > REACH).any():
+                bands = unit_bands(bounds, self.shingles, products, kind)
+            use = (size > REACH) | (kind == LINE)
+            parts.append([x[use] for x in (bounds[:-1], size, unit_keys(hashes, bounds, kind), bands)])
+        empty = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((0, BANDS), np.uint64)]
+        self.start, self.size, self.key, self.bands = (np.concatenate(x) for x in zip(empty, *parts))
+        self.long = self.size > REACH
+
+
+def repeated_values(docs: DataFrame) -> np.ndarray:
+    """The table of bits for keys and bands that stand twice."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches, 1024):
+            found = [np.zeros(0, np.uint64)]
+            for text in batch.column(0).to_pylist():
+                units = Units(text, True)
+                found += [units.key, units.bands[units.long].ravel()]
+            values, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n, pa.int64())], names=["value", "n"])
+
+    return seen_twice(docs.select("text").mapInArrow(count, "value long, n long"))
+
+
+def paragraphs(docs: DataFrame, table: np.ndarray) -> DataFrame:
+    """Lines, and passages of nine words and more, that may have a like: ``doc_id, start, words, key, bands``.
+
+    ``table`` marks repeated keys and bands.  Units without any are left out, and so
+    are their other bands.
+    """
+    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("words", pa.int32()), ("key", pa.int64()), ("bands", pa.list_(pa.int64()))])
+    repeated = docs.sparkSession.sparkContext.broadcast(table)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
-            ids, starts, sizes, keys, lists, lengths = [], [], [], [], [none], [np.zeros(1, np.int64)]
+            ids, parts = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                data = (text or "").encode("utf-8", "replace").lower()
-                words = data.split()
-                if not words:
-                    continue
-                hashes = word_hashes(words)
-                shingles = shingle_hashes(hashes)
-                products = FACTORS * shingles
-                for kind, bounds in enumerate((cut_passages(hashes), cut_lines(data))):
-                    size = np.diff(bounds)
-                    long = size > REACH
-                    use = np.flatnonzero(long | (kind == LINE))
-                    ids += [doc_id] * len(use)
-                    starts.append(bounds[use])
-                    sizes.append(size[use])
-                    keys.append(unit_keys(hashes, bounds, kind)[use])
-                    if column == "bands":
-                        lengths.append(BANDS * long[use])
-                        lists.append(unit_bands(bounds, shingles, products, kind)[long].ravel() if long.any() else none)
-                    else:
-                        lengths.append((size[use] - SHINGLE_WORDS + 1) * long[use])
-                        lists += [shingles[bounds[i]:bounds[i + 1] - SHINGLE_WORDS + 1] for i in np.flatnonzero(long)]
+                units = Units(text, True)
+                shared = marked(repeated.value, units.bands) & units.long[:, None]
+                use = shared.any(axis=1) | marked(repeated.value, units.key)
+                ids += [doc_id] * int(use.sum())
+                parts.append((units.start[use], units.size[use], units.key[use], shared[use].sum(axis=1), units.bands[use][shared[use]]))
             if ids:
-                offsets = pa.array(np.cumsum(np.concatenate(lengths)), pa.int32())
+                start, size, key, count, bands = (np.concatenate(x) for x in zip(*parts))
+                offsets = pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), *(pa.array(np.concatenate(x), pa.int32()) for x in (starts, sizes)), pa.array(np.concatenate(keys).view(np.int64)),
-                     pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(lists).view(np.int64)))], schema=schema)
+                    [pa.array(ids, pa.int64()), pa.array(start, pa.int32()), pa.array(size, pa.int32()), pa.array(key.view(np.int64)),
+                     pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64)))], schema=schema)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, start int, words int, key long, bands array<long>")
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, f"doc_id long, start int, words int, key long, {column} array<long>")
 
+def shingles_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``key, shingles`` of each of the ``key`` rows; a table of bits keeps most other units from leaving their task."""
+    asked = docs.sparkSession.sparkContext.broadcast(seen_twice(keys.select(F.col("key").alias("value"), F.lit(2).alias("n"))))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches, 1024):
+            found = {}
+            for text in batch.column(0).to_pylist():
+                units = Units(text, False)
+                for i in np.flatnonzero(units.long & marked(asked.value, units.key)).tolist():
+                    found[int(units.key[i].view(np.int64))] = units.shingles[units.start[i]:units.start[i] + units.size[i] - SHINGLE_WORDS + 1].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], names=["key", "shingles"])
 
-def near_links(shingled: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Verified links between different keys, from ``key, shingles`` rows and one ``key, bands`` row a key."""
+    shingled = docs.select("text").mapInArrow(cut, "key long, shingles array<long>")
+    return shingled.join(keys, "key", "left_semi").groupBy("key").agg(F.first("shingles").alias("shingles"))
+
+
+def near_links(distinct: DataFrame, shingles: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Verified links between different keys, from one ``key, bands`` row a key.
+
+    ``shingles`` takes ``key`` rows and returns ``key, shingles``, once each.
+    """
     pairs, crowded = meet(distinct.select(F.col("key").alias("id"), F.explode("bands").alias("band")))
     pairs = stored(pairs.distinct(), "paragraph-pairs")
     asked = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(crowded.select("id")).distinct()
-    sets = stored(shingled.select("key", "shingles").join(asked, "key", "left_semi")
-                  .groupBy("key").agg(F.first("shingles").alias("shingles")), "paragraph-shingles")
+    sets = stored(shingles(stored(asked, "paragraph-asked")), "paragraph-shingles")
 
     def file_again(ids: DataFrame, level: int) -> DataFrame:
         def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,11 +222,11 @@ def shared_paragraphs(docs: DataFrame) -> DataFrame:
     have no row; nor have null and blank texts.  Repeated rows with one id are
     copies like any others, and the first place is kept in each.
     """
-    places = stored(paragraphs(docs, "bands"), "paragraphs")
+    places = stored(paragraphs(docs, repeated_values(docs)), "paragraphs")
     by_key = places.groupBy("key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "start")).alias("first"),
                                        F.count("*").alias("copies"), F.first("bands").alias("bands"))
     by_key = stored(by_key, "paragraph-keys")
-    roots = components(near_links(paragraphs(docs, "shingles"), by_key.select("key", "bands"))).withColumnRenamed("node", "key")
+    roots = components(near_links(by_key.select("key", "bands"), partial(shingles_of, docs))).withColumnRenamed("node", "key")
     rooted = by_key.drop("bands").join(roots, "key", "left").withColumn("group_id", F.coalesce("root", "key"))
     groups = rooted.groupBy("group_id").agg(F.min("first").alias("first"), F.sum("copies").alias("copies")).where("copies > 1")
     shared = stored(rooted.select("key", "group_id").join(groups, "group_id"), "paragraph-groups")

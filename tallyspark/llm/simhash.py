@@ -84,19 +84,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def fingerprint_groups(marked: DataFrame) -> DataFrame:
-    """``fp, component_id`` for each distinct fingerprint of stored ``doc_id, fp`` rows."""
+    """``fp, root, component_id`` for each distinct fingerprint of stored ``doc_id, fp`` rows.
+
+    ``root`` is the group's own fingerprint, and ``component_id`` its smallest ``doc_id``."""
     firsts = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), "simhash-distinct")
     roots = components(close_fingerprints(firsts.select("fp")))
     rooted = firsts.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return stored(rooted.join(groups, "root").select("fp", "component_id"), "simhash-groups")
+    return stored(rooted.join(groups, "root").select("fp", "root", "component_id"), "simhash-groups")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of every group of near-duplicates, the one with the smallest id; columns are those of ``docs``."""
+    """One document of every group of near-duplicates, the one with the smallest id; columns are those of ``docs``.
+
+    Groups go by fingerprint, so unrelated texts stay even if they share an id or
+    have none.  A null id counts as the largest, and of documents with equal ids the
+    choice depends on their contents only.  Texts without words are near-duplicates
+    of each other.  Texts are read whole, however long.
+    """
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*docs.columns))
     marked = stored(docs.select("doc_id", fingerprints("text").alias("fp"), order.alias("order")), "simhash-fingerprints")
-    kept = (marked.join(fingerprint_groups(marked), "fp").groupBy("component_id")
+    kept = (marked.join(fingerprint_groups(marked), "fp").groupBy("root")
             .agg(F.min(F.struct("order", "fp")).alias("kept")).select(F.col("kept.order").alias("_order")))
     named = docs.withColumn("_order", order)
     return named.join(kept, "_order", "left_semi").dropDuplicates(["_order"]).select(*docs.columns)
