@@ -11,6 +11,7 @@ leaves about one sequence partly filled.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -26,7 +27,11 @@ CAPACITY = 2048
 END = (0).to_bytes(4, "little")
 #: Ranks of a byte-level vocabulary and the pattern that cuts texts for it.
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The same vocabulary with its special tokens, each of which has an id of its own.
+TOKENIZER = "byte_bpe_50k.json"
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: White space that is too long for the pattern; it is one word but for its last character before other text.
+LONG_SPACE = re.compile(r"(?<!\s)[ \t\n\r\f\v\xa0]{1000,}+(?!\s)")
 #: Pieces that one task packs together.
 GROUP = 50_000
 #: Words whose ids a task remembers before it starts afresh.
@@ -48,10 +53,31 @@ class WordEncoder(dict):
 
         with open(os.path.join(folder, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        with open(os.path.join(folder, TOKENIZER), encoding="utf-8") as file:
+            self.special = {token["content"]: token["id"].to_bytes(4, "little") for token in json.load(file)["added_tokens"]}
+        self.specials = re.compile(f"({'|'.join(map(re.escape, self.special)) or '(?!)'})")
         self.model = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.space = tiktoken.Encoding("space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
 
     def whole(self, text: str) -> bytes:
-        return self.model.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        found = []
+
+        def add(part: str, model) -> None:
+            if part:
+                found.append(model.encode_to_numpy(part, disallowed_special=()).astype("<u4").tobytes())
+
+        for part in self.specials.split(text):
+            if part in self.special:
+                found.append(self.special[part])
+                continue
+            start = 0
+            for run in LONG_SPACE.finditer(part):
+                end = run.end() - (run.end() < len(part))
+                add(part[start:run.start()], self.model)
+                add(part[run.start():end], self.space)
+                start = end
+            add(part[start:], self.model)
+        return b"".join(found)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMORY:
@@ -60,7 +86,7 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if not text or self.irregular.search(text):
+        if not text or self.irregular.search(text) or self.specials.search(text):
             return self.whole(text)
         words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
         return b"".join(map(self.__getitem__, words))
