@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ LONGER = [(20, 6), (80, 10)]
 
 #: Bits of the table that marks values seen twice.
 BITS = 27
+#: Words of 64 bits in the parts in which the table reaches the driver.
+CHUNK_WORDS = 2**15
 
 _random = np.random.default_rng(11)
 _DRAWN = [_random.permuted(np.tile(np.arange(VALUES), (bands, 1)), axis=1)[:, :length] for bands, length in LONGER]
@@ -58,10 +61,18 @@ def seen_twice(values: DataFrame) -> np.ndarray:
     """A table of bits with one for every value that stands twice, from ``value, n`` rows; see ``marked``."""
     often = values.groupBy("value").agg(F.sum("n").alias("n")).where("n > 1")
     bit = F.expr("shiftleft(1L, cast(value & 63 as int))")
-    rows = often.groupBy(F.shiftright(F.col("value").bitwiseAND(2**BITS - 1), 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    table = np.zeros(2**BITS // 64, np.int64)
-    table[rows["word"]] = rows["bits"]
-    return table.view(np.uint64)
+    words = often.groupBy(F.shiftright(F.col("value").bitwiseAND(2**BITS - 1), 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+    def join(part: pd.DataFrame) -> pd.DataFrame:
+        chunk = np.zeros(CHUNK_WORDS, np.int64)
+        chunk[part["word"] % CHUNK_WORDS] = part["bits"]
+        return pd.DataFrame({"chunk": [int(part["word"].iloc[0]) // CHUNK_WORDS], "bits": [chunk.tobytes()]})
+
+    table = np.zeros((2**BITS // 64 // CHUNK_WORDS, CHUNK_WORDS), np.int64)
+    chunks = words.groupBy(F.expr(f"word div {CHUNK_WORDS}")).applyInPandas(join, "chunk long, bits binary")
+    for row in chunks.collect():  # one row for each part of the table
+        table[row["chunk"]] = np.frombuffer(row["bits"], np.int64)
+    return table.ravel().view(np.uint64)
 
 
 def marked(table: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -124,46 +124,59 @@ class Units:
         self.long = self.size > REACH
 
 
-def repeated_values(docs: DataFrame) -> np.ndarray:
-    """The table of bits for keys and bands that stand twice."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def unit_lists(docs: DataFrame) -> DataFrame:
+    """The units of each document as lists: ``doc_id, start, words, key, bands``, with 0 for the bands of short lines."""
+    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.list_(pa.int32())), ("words", pa.list_(pa.int32())),
+                        ("key", pa.list_(pa.int64())), ("bands", pa.list_(pa.int64()))])
+
+    def lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
+        offsets = np.cumsum([0, *map(len, parts)])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(parts), kind))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, 1024):
-            found = [np.zeros(0, np.uint64)]
-            for text in batch.column(0).to_pylist():
-                units = Units(text, True)
-                found += [units.key, units.bands[units.long].ravel()]
-            values, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n, pa.int64())], names=["value", "n"])
+            if batch.num_rows:
+                units = [Units(text, True) for text in batch.column(1).to_pylist()]
+                bands = [np.where(u.long[:, None], u.bands, np.uint64(0)).ravel().view(np.int64) for u in units]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), lists([u.start for u in units], pa.int32()), lists([u.size for u in units], pa.int32()),
+                     lists([u.key.view(np.int64) for u in units], pa.int64()), lists(bands, pa.int64())], schema=schema)
 
-    return seen_twice(docs.select("text").mapInArrow(count, "value long, n long"))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, start array<int>, words array<int>, key array<long>, bands array<long>")
 
 
-def paragraphs(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """Lines, and passages of nine words and more, that may have a like: ``doc_id, start, words, key, bands``.
+def repeated_values(units: DataFrame) -> np.ndarray:
+    """The table of bits for keys and bands that stand twice, from the rows of ``unit_lists``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches, 4096):
+            keys, bands = (column.flatten().to_numpy() for column in batch.columns)
+            values, n = np.unique(np.concatenate([keys, bands[bands != 0]]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n, pa.int64())], names=["value", "n"])
+
+    return seen_twice(units.select("key", "bands").mapInArrow(count, "value long, n long"))
+
+
+def paragraphs(units: DataFrame, table: np.ndarray) -> DataFrame:
+    """Units that may have a like, a row each, from the rows of ``unit_lists``: ``doc_id, start, words, key, bands``.
 
     ``table`` marks repeated keys and bands.  Units without any are left out, and so
-    are their other bands.
+    are the other bands.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("words", pa.int32()), ("key", pa.int64()), ("bands", pa.list_(pa.int64()))])
-    repeated = docs.sparkSession.sparkContext.broadcast(table)
+    repeated = units.sparkSession.sparkContext.broadcast(table)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches):
-            ids, parts = [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                units = Units(text, True)
-                shared = marked(repeated.value, units.bands) & units.long[:, None]
-                use = shared.any(axis=1) | marked(repeated.value, units.key)
-                ids += [doc_id] * int(use.sum())
-                parts.append((units.start[use], units.size[use], units.key[use], shared[use].sum(axis=1), units.bands[use][shared[use]]))
-            if ids:
-                start, size, key, count, bands = (np.concatenate(x) for x in zip(*parts))
-                offsets = pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(start, pa.int32()), pa.array(size, pa.int32()), pa.array(key.view(np.int64)),
-                     pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64)))], schema=schema)
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches, 4096):
+            start, words, key, bands = (batch.column(i).flatten() for i in range(1, 5))
+            values = bands.to_numpy().view(np.uint64).reshape(-1, BANDS)
+            shared = marked(repeated.value, values) & (values != 0)
+            use = np.flatnonzero(shared.any(axis=1) | marked(repeated.value, key.to_numpy().view(np.uint64)))
+            document = np.repeat(np.arange(batch.num_rows), batch.column(3).value_lengths().to_numpy())
+            offsets = np.concatenate([[0], np.cumsum(shared[use].sum(axis=1))])
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[use][shared[use]].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(document[use])), start.take(pa.array(use)), words.take(pa.array(use)),
+                                              key.take(pa.array(use)), lists], names=["doc_id", "start", "words", "key", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, start int, words int, key long, bands array<long>")
+    return units.mapInArrow(pick, "doc_id long, start int, words int, key long, bands array<long>")
 
 
 def shingles_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -222,7 +235,8 @@ def shared_paragraphs(docs: DataFrame) -> DataFrame:
     have no row; nor have null and blank texts.  Repeated rows with one id are
     copies like any others, and the first place is kept in each.
     """
-    places = stored(paragraphs(docs, repeated_values(docs)), "paragraphs")
+    units = stored(unit_lists(docs), "paragraph-units")
+    places = stored(paragraphs(units, repeated_values(units)), "paragraphs")
     by_key = places.groupBy("key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "start")).alias("first"),
                                        F.count("*").alias("copies"), F.first("bands").alias("bands"))
     by_key = stored(by_key, "paragraph-keys")
