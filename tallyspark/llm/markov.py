@@ -17,6 +17,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,12 @@ STATES = 6
 FREQUENT, ENDINGS = 2000, 500
 UNKNOWN, END, PAD = FREQUENT + ENDINGS, FREQUENT + ENDINGS + 1, FREQUENT + ENDINGS + 2
 CLASSES = FREQUENT + ENDINGS + 2
-#: Texts of the first, local training, and its passes; then passes over all texts.
-SAMPLE_ROWS, SAMPLE_PASSES, PASSES = 400, 25, 2
+#: Texts of the first, local training, the length of the piece it takes of longer ones, and its passes; then passes over all whole texts.
+SAMPLE_ROWS, SAMPLE_CHARS, SAMPLE_PASSES, PASSES = 400, 50_000, 25, 2
 #: Training cuts texts into stretches of so many words; scoring does not.
 STRETCH = 256
-#: Texts that are scored together, with one list of their words.
-BLOCK_ROWS = 4096
+#: Most texts that are scored together, with one list of their words, and most bytes unless one text is longer.
+BLOCK_ROWS, BLOCK_BYTES = 4096, 32 << 20
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -116,9 +118,24 @@ def log_likelihoods(sequences: list[np.ndarray], start: np.ndarray, moves: np.nd
 
 
 def in_blocks(docs: DataFrame) -> DataFrame:
-    """Store ``doc_id, learn, text`` rows with a ``block``, which at most ``BLOCK_ROWS`` rows share, whatever their ids."""
-    block = F.floor(F.monotonically_increasing_id() / BLOCK_ROWS)
-    return stored(docs.select("doc_id", "learn", "text", block.alias("block")), "markov-texts")
+    """Store ``doc_id, learn, text`` rows with a ``block``, which at most ``BLOCK_ROWS`` rows share, whatever their ids.
+
+    A block also ends before it passes ``BLOCK_BYTES``, so that only a text
+    longer than that makes a larger one, by itself.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, rows, size = TaskContext.get().partitionId() << 32, 0, 0
+        for batch in row_slices(batches):
+            blocks = []
+            for length in pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist():
+                if rows == BLOCK_ROWS or (rows and size + length > BLOCK_BYTES):
+                    block, rows, size = block + 1, 0, 0
+                rows, size = rows + 1, size + length
+                blocks.append(block)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(blocks, pa.int64())], names=[*batch.schema.names, "block"])
+
+    rows = docs.select(F.col("doc_id").cast("long"), "learn", "text")
+    return stored(rows.mapInArrow(cut, "doc_id long, learn boolean, text string, block long"), "markov-texts")
 
 
 def _block_words(texts: DataFrame) -> DataFrame:
@@ -143,7 +160,9 @@ def _block_words(texts: DataFrame) -> DataFrame:
 def _train(texts: DataFrame, frequent: dict[bytes, int], masses: np.ndarray, unseen: float, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     learned = texts.where("learn").select("text")
     chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(rows, 1))) < SAMPLE_ROWS
-    sample = [r["text"] for r in texts.where("learn").where(chosen).select("text").limit(2 * SAMPLE_ROWS).collect()]
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int")
+    piece = F.substring(F.col("text"), start + 1, F.lit(SAMPLE_CHARS)).alias("text")
+    sample = [r["text"] for r in texts.where("learn").where(chosen).select(piece).limit(2 * SAMPLE_ROWS).collect()]
     random = np.random.default_rng(0)
     model = estimate(np.concatenate([np.ones(STATES), (np.eye(STATES) * 50).ravel(),
                                      (masses * random.gamma(1, 1, (STATES, CLASSES)) * 1e4).ravel()]), masses, unseen)

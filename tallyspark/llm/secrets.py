@@ -46,6 +46,11 @@ def _total(items: Column) -> Column:
     return F.aggregate(items, F.lit(0).cast("long"), lambda a, x: a + x)
 
 
+def _uses(string: Column, symbol: Column) -> Column:
+    """How often one character stands in ``string``, in one built-in pass over it."""
+    return (F.length(string) - F.length(F.replace(string, symbol, F.lit("")))).cast("long")
+
+
 def _spans(text: Column, pattern: str, kind: int) -> Column:
     """Leftmost non-overlapping matches as structs of start, kind, end and string.
 
@@ -102,15 +107,17 @@ def randomness(string: Column) -> Column:
                 .otherwise(upper + lower + digits + "+/"))
 
     def coded(x: Column) -> Column:
-        codes = F.transform(F.split(F.translate(x["string"], "-_", "+/"), ""), lambda c: F.instr(x["alphabet"], c) - 1)
-        return F.struct(codes.alias("codes"), F.length(x["alphabet"]).cast("double").alias("symbols"),
-                        F.length(x["string"]).cast("double").alias("n"))
+        plain = F.translate(x["string"], "-_", "+/")
+        return F.struct(plain.alias("plain"), F.split(x["alphabet"], "").alias("alphabet"), F.length(plain).cast("double").alias("n"),
+                        F.transform(F.split(plain, ""), lambda c: F.instr(x["alphabet"], c) - 1).alias("codes"),
+                        F.length(x["alphabet"]).cast("double").alias("symbols"))
 
     def tested(x: Column) -> Column:
         n, symbols = x["n"], x["symbols"]
         groups = F.when(n >= 5 * symbols, symbols).otherwise(4.0)
-        uses = F.transform(F.sequence(F.lit(0), groups.cast("int") - 1), lambda g: F.size(
-            F.filter(x["codes"], lambda c: F.floor(c * groups / symbols) == g)).cast("long"))
+        each = F.transform(x["alphabet"], lambda c: _uses(x["plain"], c))
+        uses = _let(each, lambda e: F.transform(F.sequence(F.lit(1), symbols.cast("int"), (symbols / groups).cast("int")),
+                                                lambda first: _total(F.slice(e, first, (symbols / groups).cast("int")))))
         freedom = groups - 1
         chi = _total(F.transform(uses, lambda u: u * u)) * groups / n - n
         spread = 2 / (9 * freedom)
@@ -170,23 +177,51 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     return tested.select("doc_id", "known", F.array_sort(F.concat("known", random)).alias("spans"))
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with every one of ``spans``, sorted by start, replaced; overlapping ones are replaced as one.
+
+    A block of spans first cuts out its part of the text, so that a text with
+    very many spans isn't walked from its start for each.
+    """
+    def reached(ends: Column) -> Column:
+        return F.coalesce(F.array_max(ends), F.lit(0).cast("long"))
+
+    def between(part: Column, start: Column, end: Column) -> Column:
+        return F.substring(part, start.cast("int") + 1, F.greatest(end - start, F.lit(0)).cast("int"))
+
+    def cut(x: Column) -> Column:
+        def block(b: Column) -> Column:
+            own, before = F.slice(x["spans"], b * BLOCK + 1, BLOCK), reached(F.slice(x["ends"], F.lit(1), b * BLOCK))
+            return _let(F.struct(own.alias("spans"), before.alias("before"), F.transform(own, lambda s: s["end"]).alias("ends"),
+                                 between(text, before, F.element_at(own, -1)["start"]).alias("part")), pieces)
+
+        def pieces(y: Column) -> Column:
+            def piece(span: Column, i: Column) -> Column:
+                last = F.greatest(y["before"], reached(F.slice(y["ends"], F.lit(1), i)))
+                gap = between(y["part"], last - y["before"], span["start"] - y["before"])
+                return F.when(span["start"] >= last, F.concat(gap, F.lit(REDACTED))).otherwise("")
+            return F.array_join(F.transform(y["spans"], piece), "")
+
+        blocks = F.sequence(F.lit(0), F.floor((F.size(x["spans"]) - 1) / BLOCK).cast("int"))
+        rest = F.substring(text, reached(x["ends"]).cast("int") + 1, 2**31 - 1)
+        return F.concat(F.array_join(F.transform(blocks, block), ""), rest)
+
+    return F.when(F.size(spans) > 0, _let(F.struct(spans.alias("spans"), F.transform(spans, lambda s: s["end"]).alias("ends")), cut)).otherwise(text)
+
+
 def redacted_documents(docs: DataFrame) -> DataFrame:
-    """All documents with every secret's characters replaced by ``[REDACTED]``; columns are those of ``docs``."""
-    text = F.col("text")
-    tested = docs.select(_key_like(text).alias("_tested")).where(F.size("_tested") > 0)
-    spans = F.concat(known_secrets(text), _judged(_key_like(text), _bars(tested)))
-
-    def cut(state: Column, span: Column) -> Column:
-        between = F.substring(text, state["end"].cast("int") + 1, (span["start"] - state["end"]).cast("int"))
-        apart = span["start"] >= state["end"]
-        pieces = F.when(apart, F.concat(state["pieces"], F.array(between, F.lit(REDACTED)))).otherwise(state["pieces"])
-        return F.struct(F.greatest(state["end"], span["end"]).alias("end"), pieces.alias("pieces"))
-
-    start = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast("array<string>").alias("pieces"))
-    clean = F.aggregate(F.array_sort("_spans"), start, cut,
-                        lambda s: F.concat(F.array_join(s["pieces"], ""), F.substring(text, s["end"].cast("int") + 1, 2**31 - 1)))
-    marked = docs.withColumn("_spans", spans)
-    return marked.withColumn("text", F.when(F.size("_spans") > 0, clean).otherwise(text)).select(*docs.columns)
+    """All documents with every secret's characters replaced by ``[REDACTED]``; columns are those of ``docs``.
+
+    Null and empty texts stay as they are, and repeated rows and ids stay rows
+    of their own.  The judged strings are stored beside the documents, so each
+    text goes through the tests once.
+    """
+    text = F.col("_row.text")
+    tested = stored(docs.select(F.struct(*docs.columns).alias("_row"), known_secrets(F.col("text")).alias("_known"),
+                                _key_like(F.col("text")).alias("_tested")), "secret-texts")
+    marked = tested.withColumn("_spans", F.array_sort(F.concat("_known", _judged(F.col("_tested"), _bars(tested)))))
+    clean = _without(text, F.col("_spans"))
+    return marked.select(*[(clean if c == "text" else F.col("_row")[c]).alias(c) for c in docs.columns])
 
 
 def _written(spans: Column) -> Column:
