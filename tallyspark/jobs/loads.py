@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tallyspark.operators.merge import insert_missing, require_unique
 from tallyspark.operators.ranking import row_number_global
 from tallyspark.plans import control, daily
 from tallyspark.plans import landed as L
-from tallyspark.plans import replay
+from tallyspark.plans import reconcile, replay
 from tallyspark.sources.tables import (
     ensure_table,
     publish,
@@ -92,8 +93,9 @@ def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     run with the watermark it read, the rows it wrote and any refusal."""
     run_dir = new_run_dir(spark, "append_run_log")
     strict, overlap = f"{run_dir}/strict/loaded_sales", f"{run_dir}/overlap/loaded_sales"
-    strict_runs(spark, data_dir, strict)
-    overlap_runs(spark, data_dir, overlap)
+    clean = clean_sources(spark, data_dir)
+    strict_runs(spark, clean, strict)
+    overlap_runs(spark, clean, overlap)
     logs = [read_or_empty(spark, run_log_path(p), L.RUN_LOG_SCHEMA) for p in (strict, overlap)]
     return logs[0].unionByName(logs[1]).select("pipeline", "run", "watermark", "rows_written",
                                                 "refused")
@@ -123,10 +125,17 @@ def rows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.col("sale_date").desc()))
 
 
-def _clean(spark: SparkSession, data_dir: str, as_of: dt.datetime | None) -> DataFrame:
-    src = L.clean_source(inputs.landed_sales(spark, data_dir), as_of)
-    L.check_source(src)
-    return src.rows
+Sources = Callable[[dt.datetime | None], L.CleanSource]
+
+
+def clean_sources(spark: SparkSession, data_dir: str) -> Sources:
+    """The clean source at a time, built once for all loads that ask for it."""
+    @functools.cache
+    def at(as_of: dt.datetime | None) -> L.CleanSource:
+        src = L.clean_source(inputs.landed_sales(spark, data_dir), as_of)
+        L.check_source(src)
+        return src
+    return at
 
 
 def _try(load, *args) -> L.LoadResult:
@@ -136,13 +145,13 @@ def _try(load, *args) -> L.LoadResult:
         return L.LoadResult(None, 0, failed=str(e))
 
 
-def strict_runs(spark: SparkSession, data_dir: str, path: str, runs: int = 2) -> list[L.LoadResult]:
+def strict_runs(spark: SparkSession, clean: Sources, path: str, runs: int = 2) -> list[L.LoadResult]:
     """The strict append scenario: a run on the feed as of the cutoff, then
     runs on the whole feed.  A failing run leaves the target unchanged.  Each
     run is recorded in the load log next to the target."""
     results = []
     for i in range(runs):
-        res = _try(L.append_strict, spark, _clean(spark, data_dir, CUTOFF if i == 0 else None), path)
+        res = _try(L.append_strict, spark, clean(CUTOFF if i == 0 else None).rows, path)
         L.record_run(spark, run_log_path(path), "strict_append", i + 1, res, NOW)
         results.append(res)
     return results
@@ -157,7 +166,7 @@ def append_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict append: two runs around the cutoff; late rows at or before the
     first run's watermark are missed."""
     path = f"{new_run_dir(spark, 'append_incremental')}/loaded_sales"
-    strict_runs(spark, data_dir, path)
+    strict_runs(spark, clean_sources(spark, data_dir), path)
     return L.read_target(spark, path)
 
 
@@ -165,13 +174,13 @@ def append_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows a third strict run inserts when nothing new has landed."""
     path = f"{new_run_dir(spark, 'rerun_check')}/loaded_sales"
-    third = strict_runs(spark, data_dir, path, runs=3)[-1]
+    third = strict_runs(spark, clean_sources(spark, data_dir), path, runs=3)[-1]
     return spark.createDataFrame([(third.rows_written,)], "rows_inserted bigint")
 
 
-def overlap_runs(spark: SparkSession, data_dir: str, path: str) -> None:
+def overlap_runs(spark: SparkSession, clean: Sources, path: str) -> None:
     for i, as_of in enumerate([CUTOFF, None]):
-        res = L.append_overlap(spark, _clean(spark, data_dir, as_of), path)
+        res = L.append_overlap(spark, clean(as_of).rows, path)
         L.record_run(spark, run_log_path(path), "overlap_append", i + 1, res, NOW)
 
 
@@ -179,20 +188,20 @@ def overlap_runs(spark: SparkSession, data_dir: str, path: str) -> None:
 def append_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlap append: two runs around the cutoff; same-day late rows are caught."""
     path = f"{new_run_dir(spark, 'append_overlap')}/loaded_sales"
-    overlap_runs(spark, data_dir, path)
+    overlap_runs(spark, clean_sources(spark, data_dir), path)
     return L.read_target(spark, path)
 
 
-def upsert_runs(spark: SparkSession, data_dir: str, path: str) -> None:
-    L.copy_full_refresh(spark, inputs.landed_sales(spark, data_dir), path, CUTOFF)
-    L.upsert_by_id(spark, _clean(spark, data_dir, None), path, source_is_unique=True)
+def upsert_runs(spark: SparkSession, clean: Sources, path: str) -> None:
+    L.publish_clean(spark, clean(CUTOFF), path)
+    L.upsert_by_id(spark, clean(None).rows, path, source_is_unique=True)
 
 
 @releases_snapshots
 def upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target loaded as of the cutoff, then merged by id with the whole feed."""
     path = f"{new_run_dir(spark, 'upsert_by_id')}/loaded_sales"
-    upsert_runs(spark, data_dir, path)
+    upsert_runs(spark, clean_sources(spark, data_dir), path)
     return L.read_target(spark, path)
 
 
@@ -204,7 +213,7 @@ def seed_controlled_target(spark: SparkSession, data_dir: str, run_dir: str) ->
     w = control.read_watermark(read_or_empty(spark, control_path, schemas.LOAD_CONTROL),
                                LOADED_PIPELINE)
     path = f"{run_dir}/loaded_sales"
-    seed = _clean(spark, data_dir, CONTROL_SEED_END).where(F.col("sale_date") <= F.lit(w))
+    seed = clean_sources(spark, data_dir)(CONTROL_SEED_END).rows.where(F.col("sale_date") <= F.lit(w))
     publish(L.with_partition(seed), path, L.TARGET_SCHEMA, [L.PARTITION])
     return path, control_path
 
@@ -214,7 +223,7 @@ def append_with_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append load with its watermark in the control table."""
     run_dir = new_run_dir(spark, "append_with_control")
     path, control_path = seed_controlled_target(spark, data_dir, run_dir)
-    L.append_with_control(spark, _clean(spark, data_dir, None), path, control_path,
+    L.append_with_control(spark, clean_sources(spark, data_dir)(None).rows, path, control_path,
                           LOADED_PIPELINE, NOW)
     return L.read_target(spark, path)
 
@@ -241,38 +250,39 @@ def late_data_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFra
     """Rows each strategy reflects after a load as of the cutoff and a load of
     everything."""
     run_dir = new_run_dir(spark, "late_data_strategy_comparison")
+    clean = clean_sources(spark, data_dir)
     counts = []
     strict = f"{run_dir}/strict/loaded_sales"
-    strict_runs(spark, data_dir, strict)
+    strict_runs(spark, clean, strict)
     counts.append(("strict_append", L.read_target(spark, strict)))
     overlap = f"{run_dir}/overlap/loaded_sales"
-    overlap_runs(spark, data_dir, overlap)
+    overlap_runs(spark, clean, overlap)
     counts.append(("overlap_append", L.read_target(spark, overlap)))
     merged = f"{run_dir}/upsert/loaded_sales"
-    upsert_runs(spark, data_dir, merged)
+    upsert_runs(spark, clean, merged)
     counts.append(("upsert_by_id", L.read_target(spark, merged)))
     full = f"{run_dir}/full/loaded_sales"
-    L.copy_full_refresh(spark, inputs.landed_sales(spark, data_dir), full)
+    L.publish_clean(spark, clean(None), full)
     counts.append(("full_refresh", L.read_target(spark, full)))
     frames = [t.agg(F.count(F.lit(1)).alias("rows_reflected"))
               .select(F.lit(name).alias("strategy"), "rows_reflected") for name, t in counts]
-    frames.append(daily_overlap_rows(spark, data_dir))
+    frames.append(daily_overlap_rows(spark, clean))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
-def daily_overlap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_overlap_rows(spark: SparkSession, clean: Sources) -> DataFrame:
     """Rows reflected by a per-day rollup of the feed (rows per sale date):
     built fully as of the cutoff, then every day from its latest date minus
     one recomputed from the whole feed and upserted."""
-    first = _clean(spark, data_dir, CUTOFF).groupBy("sale_date").agg(F.count(F.lit(1)).alias("n"))
+    first = clean(CUTOFF).rows.groupBy("sale_date").agg(F.count(F.lit(1)).alias("n"))
     w = first.agg(F.max("sale_date").alias("w")).first().w
     if w is None:
         w = EPOCH_WATERMARK
     since = w - dt.timedelta(days=1)
-    batch = (_clean(spark, data_dir, None).where(F.col("sale_date") >= F.lit(since))
+    batch = (clean(None).rows.where(F.col("sale_date") >= F.lit(since))
              .groupBy("sale_date").agg(F.count(F.lit(1)).alias("n")))
     kept = first.join(batch.select("sale_date"), "sale_date", "left_anti")
     n = kept.unionByName(batch).agg(F.sum("n").cast("long").alias("n")).first().n or 0
@@ -284,27 +294,12 @@ def reconcile_loaded_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-level differences between the overlap-append target and a full copy."""
     run_dir = new_run_dir(spark, "reconcile_loaded_sales")
     overlap_path = f"{run_dir}/overlap/loaded_sales"
-    overlap_runs(spark, data_dir, overlap_path)
+    clean = clean_sources(spark, data_dir)
+    overlap_runs(spark, clean, overlap_path)
     full_path = f"{run_dir}/full/loaded_sales"
-    L.copy_full_refresh(spark, inputs.landed_sales(spark, data_dir), full_path)
-    return reconcile_targets(L.read_target(spark, overlap_path), L.read_target(spark, full_path))
-
-
-def reconcile_targets(target: DataFrame, source: DataFrame) -> DataFrame:
-    t = target.select(L.KEY, *[F.col(c).alias(f"t_{c}") for c in L.VALUES], F.lit(True).alias("_t"))
-    s = source.select(L.KEY, *[F.col(c).alias(f"s_{c}") for c in L.VALUES], F.lit(True).alias("_s"))
-    j = s.join(t, L.KEY, "full_outer")
-    differs = None
-    for c in L.VALUES:
-        d = ~F.col(f"s_{c}").eqNullSafe(F.col(f"t_{c}"))
-        differs = d if differs is None else (differs | d)
-    status = (F.when(F.col("_t").isNull(), "missing").when(F.col("_s").isNull(), "extra")
-              .when(differs, "changed"))
-    return (j.withColumn("status", status).where(F.col("status").isNotNull())
-            .select(L.KEY, "status", F.col("s_sale_date").alias("source_sale_date"),
-                    F.col("t_sale_date").alias("target_sale_date"),
-                    F.col("s_amount").alias("source_amount"),
-                    F.col("t_amount").alias("target_amount")))
+    L.publish_clean(spark, clean(None), full_path)
+    target, source = (read_or_empty(spark, path, L.TARGET_SCHEMA) for path in (overlap_path, full_path))
+    return reconcile.differences(target, source)
 
 
 # ------------------------------------------------------------- other tables

@@ -30,6 +30,20 @@ def matched(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFr
     return target.join(u, cond, "left_semi")
 
 
+def changes(target: DataFrame, updates: DataFrame, key: Sequence[str], partition: str) -> DataFrame:
+    """Updates that are new or differ from the target, with ``_held``, the partitions that hold their key.
+
+    The target takes part in one join, which a small batch of updates reaches by
+    broadcast; what is grouped after it is no larger than the updates."""
+    row = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema if f.name not in key])
+    old = matched(target, updates, key).select(*key, row.alias("_old"), F.struct(partition).alias("_place"))
+    new = updates.select(*key, row.alias("_new"))
+    grouped = old.unionByName(new, allowMissingColumns=True)
+    grouped = grouped.groupBy(*key).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"), F.count("_old").alias("_rows"),
+                                        F.collect_set("_place").alias("_held"))
+    return grouped.where((F.col("_rows") != 1) | ~F.col("_old").eqNullSafe(F.col("_new"))).select(*key, "_new.*", "_held")
+
+
 def _partition_folder(partition: str, value) -> str:
     return f"{partition}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
@@ -40,20 +54,23 @@ def upsert_partitioned(spark: SparkSession, updates: DataFrame, path: str,
     """Replace or insert ``updates`` (one row per key, carrying ``partition``)
     in the table at ``path``, rewriting only the touched partitions.
 
-    Keys compare NULL-safely.  A touched partition is one an update lands in
-    or one that held an older row of an updated key; the rewrite reads no
-    other.  Publishes of the table that stopped earlier are finished first.
-    Returns the number of updates.
+    Keys compare NULL-safely.  Updates that equal their row in the table are
+    left out.  A touched partition is one an update lands in or one that held an
+    older row of an updated key; the rewrite reads no other.  Publishes of the
+    table that stopped earlier are finished first.  The updates are read twice, so
+    pass a stored table if they are costly to compute.  Returns the number of new and
+    changed rows.
     """
     recover_publishes(spark, path, schema, [partition])
-    updates = materialize(updates.select(*schema.fieldNames()))
-    n = updates.count()
+    target = read_or_empty(spark, path, schema)
+    changed = materialize(changes(target, updates, key, partition))
+    n = changed.count()
     if n == 0:
         return 0
-    target = read_or_empty(spark, path, schema)
     # Partitions are bounded by their domain (months, days), so the touched set is small.
-    touched = {r[0] for r in updates.select(partition)
-               .union(matched(target, updates, key).select(partition)).distinct().collect()}
+    touched = {r[0] for r in changed.select(F.explode(F.array_union("_held", F.array(F.struct(partition)))).alias("place"))
+               .select(f"place.{partition}").distinct().collect()}
+    updates = changed.select(*schema.fieldNames())
     in_touched = F.col(partition).isin([v for v in touched if v is not None])
     if None in touched:
         in_touched = in_touched | F.col(partition).isNull()

@@ -161,11 +161,16 @@ def copy_full_refresh(spark: SparkSession, landed: DataFrame, path: str,
     next load finds either the old rows or all new ones.  With ``whole_contract``
     the feed is refused if it breaks any rule of its declared contract, instead
     of being cleaned."""
-    recover_publishes(spark, path, TARGET_SCHEMA, [PARTITION])
     if whole_contract:
         enforce(checks.validate_landed_sales(landed), "landed feed")
-    src = clean_source(landed, as_of)
+    return publish_clean(spark, clean_source(landed, as_of), path)
+
+
+def publish_clean(spark: SparkSession, src: CleanSource, path: str) -> LoadResult:
+    """Replace the target and its quarantine table with those of a clean source,
+    which several loads may share."""
     check_source(src)
+    recover_publishes(spark, path, TARGET_SCHEMA, [PARTITION])
     recover_publishes(spark, quarantine_path(path), QUARANTINE_SCHEMA)
     publish(src.quarantined, quarantine_path(path), QUARANTINE_SCHEMA)
     out = publish(with_partition(src.rows).hint("rebalance", PARTITION), path, TARGET_SCHEMA, [PARTITION],
@@ -229,12 +234,6 @@ def append_with_control(spark: SparkSession, source: DataFrame, path: str, contr
     return LoadResult(w, out["rows"], out.get("max_date"))
 
 
-def changed_rows(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Source rows that are new or differ from the target row of their id
-    (planned as a NULL-safe anti-join on all columns)."""
-    return source.select(*COLUMNS).subtract(target.select(*COLUMNS))
-
-
 def upsert_by_id(spark: SparkSession, source: DataFrame, path: str,
                  source_is_unique: bool = False) -> LoadResult:
     """Merge ``source`` into the target by sale id: an id in both takes the
@@ -249,7 +248,5 @@ def upsert_by_id(spark: SparkSession, source: DataFrame, path: str,
     recover_publishes(spark, path, TARGET_SCHEMA, [PARTITION])
     if not source_is_unique:
         require_unique(source, [KEY], "upsert source")
-    target = read_target(spark, path)
-    delta = with_partition(changed_rows(source, target))
-    n = upsert_partitioned(spark, delta, path, TARGET_SCHEMA, [KEY], PARTITION)
+    n = upsert_partitioned(spark, with_partition(source), path, TARGET_SCHEMA, [KEY], PARTITION)
     return LoadResult(None, n)

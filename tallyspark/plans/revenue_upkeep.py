@@ -56,4 +56,5 @@ def add_landed_sales(spark: SparkSession, raw_sales: DataFrame, path: str, now:
               .withColumn("avg_ticket", ratio_to_cents("revenue", "sale_count")))
     months = running_total(months, ["customer_id"], [F.col("month").asc_nulls_first()], "revenue", "cumulative_revenue")
     changed = months.where(~F.struct(*METRICS).eqNullSafe(F.struct(*[F.col(f"old.{c}").alias(c) for c in METRICS])))
-    return upsert_partitioned(spark, changed.withColumn("updated_at", F.lit(now).cast("timestamp_ntz")), path, TABLE, KEY, "part")
+    stamped = changed.withColumn("updated_at", F.lit(now).cast("timestamp_ntz"))
+    return upsert_partitioned(spark, materialize(stamped), path, TABLE, KEY, "part")

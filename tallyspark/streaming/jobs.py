@@ -14,6 +14,7 @@ from tallyspark.operators.partitioned import upsert_partitioned
 from tallyspark.plans import landed as L
 from tallyspark.plans.models import stage_sales
 from tallyspark.sources.tables import (
+    materialize,
     publish,
     read_or_empty,
     recover_publishes,
@@ -99,7 +100,7 @@ def monthly_revenue_stream(spark: SparkSession, landing: str, target: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with snapshot_scope(spark):
-            upsert_partitioned(spark, batch, target, MONTHLY_REVENUE, ["customer_id", "month"],
+            upsert_partitioned(spark, materialize(batch), target, MONTHLY_REVENUE, ["customer_id", "month"],
                                "month")
 
     _run(groups.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
@@ -132,7 +133,7 @@ def upsert_by_id_stream(spark: SparkSession, landing: str, target: str,
                    .where(F.col("_cur").isNull() | (F.col("landed_at") >= F.col("_cur")))
                    .withColumn(L.PARTITION, month_start("sale_date")))
         with snapshot_scope(spark):
-            upsert_partitioned(spark, winners, target, LATEST_SALES, [L.KEY], L.PARTITION)
+            upsert_partitioned(spark, materialize(winners), target, LATEST_SALES, [L.KEY], L.PARTITION)
 
     _run(feed.writeStream.foreachBatch(merge), checkpoint)
 
