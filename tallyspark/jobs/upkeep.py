@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current: newer customer records, corrected and
-late sales, hourly deliveries, the rollup by channel, monthly revenue, and a
-rollup set up from nothing."""
+late sales, hourly deliveries, the rollup by channel, monthly revenue, a rollup
+set up from nothing, and all feeds brought together."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from tallyspark import schemas
 from tallyspark.jobs import inputs
 from tallyspark.jobs.loads import CUTOFF, NOW, UPSERT_BY_ID_SQL, daily_state, releases_snapshots
 from tallyspark.operators.bucketed import create_bucketed, upsert_bucketed
-from tallyspark.plans import corrections, customers, daily, deliveries, models, revenue_upkeep, views
+from tallyspark.plans import consolidated, corrections, customers, daily, deliveries, models, revenue_upkeep, views
 from tallyspark.plans import landed as L
 from tallyspark.sources.tables import append_rows, publish, read_or_empty, source_path
 from tallyspark.workspace import new_run_dir
@@ -106,6 +106,17 @@ def monthly_revenue_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_or_empty(spark, path, revenue_upkeep.TABLE).drop("part")
 
 
+@releases_snapshots
+def consolidate_sale_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring all sale and customer feeds together; return revenue by month and channel."""
+    run_dir = new_run_dir(spark, "consolidate_sale_feeds")
+    sales, known = f"{run_dir}/sales", f"{run_dir}/customers"
+    changes, corrected = (inputs.read_input(spark, data_dir, name) for name in ("customer_changes", "sale_corrections"))
+    consolidated.merge_customers(spark, inputs.raw_customers(spark, data_dir), [changes, inputs.customer_arrivals(spark, data_dir)], known)
+    consolidated.merge_sales(spark, inputs.landed_sales(spark, data_dir), corrected, inputs.unnumbered_sales(spark, data_dir), sales)
+    return consolidated.revenue_by_channel(L.read_target(spark, sales), read_or_empty(spark, known, schemas.CUSTOMER_ARRIVALS))
+
+
 def top_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-by-month history of the current top 10 customers, over the SQL views."""
     return views.top_customer_history(spark, source_path(data_dir, "raw_sales"), source_path(data_dir, "raw_customers"))
@@ -121,14 +132,18 @@ SELECT customer_id, name, signup_ts, channel, landed_at FROM delivered
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY landed_at DESC NULLS LAST, turn) = 1
 """
 
-APPLY_SALE_CORRECTIONS_SQL = """
-WITH s AS (
+_MERGED_SALES_SQL = """
+s AS (
   SELECT * FROM landed_sales WHERE customer_id + product_id IS NOT NULL AND sale_date IS NOT NULL AND amount IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY landed_at DESC, sale_date DESC, amount DESC, customer_id DESC, product_id DESC) = 1),
 c AS (
   SELECT * FROM sale_corrections WHERE customer_id + product_id IS NOT NULL AND sale_date IS NOT NULL AND amount IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY landed_at DESC, sale_date DESC, amount DESC, customer_id DESC, product_id DESC) = 1),
-merged AS (SELECT * FROM c UNION ALL SELECT * FROM s WHERE sale_id NOT IN (SELECT sale_id FROM c)),
+merged AS (SELECT * FROM c UNION ALL SELECT * FROM s WHERE sale_id NOT IN (SELECT sale_id FROM c))
+"""
+
+APPLY_SALE_CORRECTIONS_SQL = f"""
+WITH {_MERGED_SALES_SQL},
 altered AS (
   SELECT s.sale_date AS old_day, c.sale_date AS new_day FROM c LEFT JOIN s USING (sale_id)
   WHERE (s.customer_id, s.product_id, s.sale_date, s.amount) IS DISTINCT FROM (c.customer_id, c.product_id, c.sale_date, c.amount))
@@ -190,3 +205,13 @@ SELECT now.*, CASE WHEN early.sale_count IS NULL OR (now.revenue, now.sale_count
                    THEN TIMESTAMP '{NOW}' ELSE TIMESTAMP '{CUTOFF}' END AS updated_at
 FROM now LEFT JOIN early ON now.customer_id IS NOT DISTINCT FROM early.customer_id AND now.month IS NOT DISTINCT FROM early.month
 """
+
+CONSOLIDATE_SALE_FEEDS_SQL = f"""
+WITH {_MERGED_SALES_SQL},
+lines AS (SELECT DISTINCT batch_id, line_no, customer_id, sale_date, amount FROM unnumbered_sales WHERE customer_id IS NOT NULL),
+sales AS (SELECT customer_id, sale_date, amount FROM merged UNION ALL SELECT customer_id, sale_date, amount FROM lines)
+SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, lower(trim(channel, ' ')) AS channel,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS revenue, count(*) AS sale_count, count(DISTINCT customer_id) AS buyers
+FROM sales LEFT JOIN ({CUSTOMER_ARRIVALS_UPSERT_SQL}) USING (customer_id)
+GROUP BY ALL
+"""

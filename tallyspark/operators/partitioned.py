@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +48,32 @@ def _partition_folder(partition: str, value) -> str:
     return f"{partition}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
 
+def _in_partitions(partition: str, values: set) -> Column:
+    inside = F.col(partition).isin([v for v in values if v is not None])
+    return inside | F.col(partition).isNull() if None in values else inside
+
+
+def _rewrite(spark: SparkSession, rows: DataFrame, touched: set, path: str, schema: T.StructType,
+             partition: str, before_overwrite=None) -> None:
+    """Replace the ``touched`` partitions of the table by ``rows``; those without any become empty."""
+    staged = stage_table(rows.hint("rebalance", partition), path, schema, [partition])
+    emptied = touched - set(partition_values(spark, staged["stage"], partition))
+    publish_stage(spark, staged, path, schema, [partition], True, before_overwrite,
+                  [_partition_folder(partition, v) for v in emptied])
+
+
+def delete_partitioned(spark: SparkSession, gone: Column, path: str, schema: T.StructType, partition: str) -> None:
+    """Delete the rows for which ``gone`` is true, rewriting only the partitions that hold some.
+
+    A condition on ``partition`` within ``gone`` spares the search the other partitions."""
+    recover_publishes(spark, path, schema, [partition])
+    target = read_or_empty(spark, path, schema)
+    touched = {r[0] for r in target.where(gone).select(partition).distinct().collect()}
+    if touched:
+        kept = target.where(_in_partitions(partition, touched) & ~F.coalesce(gone, F.lit(False)))
+        _rewrite(spark, kept, touched, path, schema, partition)
+
+
 def upsert_partitioned(spark: SparkSession, updates: DataFrame, path: str,
                        schema: T.StructType, key: Sequence[str], partition: str,
                        before_overwrite=None) -> int:
@@ -71,12 +97,6 @@ def upsert_partitioned(spark: SparkSession, updates: DataFrame, path: str,
     touched = {r[0] for r in changed.select(F.explode(F.array_union("_held", F.array(F.struct(partition)))).alias("place"))
                .select(f"place.{partition}").distinct().collect()}
     updates = changed.select(*schema.fieldNames())
-    in_touched = F.col(partition).isin([v for v in touched if v is not None])
-    if None in touched:
-        in_touched = in_touched | F.col(partition).isNull()
-    merged = upsert(target.where(in_touched), updates, key, null_safe=True)
-    staged = stage_table(merged.hint("rebalance", partition), path, schema, [partition])
-    emptied = touched - set(partition_values(spark, staged["stage"], partition))
-    publish_stage(spark, staged, path, schema, [partition], True, before_overwrite,
-                  [_partition_folder(partition, v) for v in emptied])
+    merged = upsert(target.where(_in_partitions(partition, touched)), updates, key, null_safe=True)
+    _rewrite(spark, merged, touched, path, schema, partition, before_overwrite)
     return n

@@ -8,6 +8,8 @@ apply, and repeats both steps with the same result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,18 +28,16 @@ DAY_TOTALS = T.StructType([
 ])
 
 
-def complete_sales(rows: DataFrame, set_aside_path: str) -> DataFrame:
+def complete_sales(rows: DataFrame, set_aside_path: str, rank: Sequence[str] = ("landed_at",)) -> DataFrame:
     """The latest complete delivery of each sale; rows that lack a required
     value are written to ``set_aside_path``.
 
-    Different rows that landed together are ranked by sale date, then amount,
-    customer and product, the largest first."""
-    complete = F.lit(True)
-    for c in L.VALUES:
-        complete = complete & F.col(c).isNotNull()
-    replace_rows(rows.where(~complete), set_aside_path)
-    latest = rows.where(complete).groupBy(L.KEY).agg(
-        F.max(F.struct("landed_at", "sale_date", "amount", "customer_id", "product_id")).alias("_row"))
+    ``rank`` names the columns that decide which delivery is the latest.  Different
+    rows that tie there are ranked by sale date, then amount, customer and product,
+    the largest first."""
+    replace_rows(rows.where(f"NOT ({L.COMPLETE})"), set_aside_path)
+    latest = rows.where(L.COMPLETE).groupBy(L.KEY).agg(
+        F.max(F.struct(*rank, "sale_date", "amount", "customer_id", "product_id")).alias("_row"))
     return latest.select(L.KEY, *[F.col(f"_row.{c}").alias(c) for c in L.VALUES])
 
 

@@ -47,6 +47,8 @@ from tallyspark.sources.tables import (
 KEY = "sale_id"
 VALUES = ("customer_id", "product_id", "sale_date", "amount")
 COLUMNS = [KEY, *VALUES]
+#: Condition on sales that have every required value.
+COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in VALUES)
 PARTITION = "sale_month"
 TARGET_SCHEMA = T.StructType(schemas.LOADED_SALES.fields + [T.StructField(PARTITION, T.DateType())])
 

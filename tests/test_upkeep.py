@@ -8,7 +8,8 @@ import pytest
 from tallyspark import schemas
 from tallyspark.jobs import upkeep as jobs
 from tallyspark.operators import bucketed
-from tallyspark.plans import corrections, customers, views
+from tallyspark.operators.contracts import ContractViolation
+from tallyspark.plans import consolidated, corrections, customers, repairs, views
 from tallyspark.plans import landed as L
 from tallyspark.sources.tables import read_or_empty
 from tallyspark.workspace import new_run_dir
@@ -26,6 +27,7 @@ CASES = [
     (jobs.merge_bucketed_sales, jobs.MERGE_BUCKETED_SALES_SQL),
     (jobs.load_hourly_deliveries, jobs.LOAD_HOURLY_DELIVERIES_SQL),
     (jobs.monthly_revenue_upkeep, jobs.MONTHLY_REVENUE_UPKEEP_SQL),
+    (jobs.consolidate_sale_feeds, jobs.CONSOLIDATE_SALE_FEEDS_SQL),
 ]
 
 
@@ -66,6 +68,54 @@ def test_moved_sale_changes_both_days(spark):
     assert sorted(r.sale_id for r in L.read_target(spark, sales).collect()) == [1, 2, 3]
 
 
+def test_lines_keep_their_sale_ids(spark):
+    # Made-up feeds: line (7, 2) is sent twice, (7, 3) lacks its customer, and (6, 1) arrives late.
+    path = f"{new_run_dir(spark, 'test_lines')}/sales"
+    landed = [(10, 5, 6, d(2024, 1, 31), D("3.00"), t(2024, 2, 1)), (12, 5, None, d(2024, 1, 31), D("3.00"), t(2024, 2, 1))]
+    fix = [(10, 5, 6, d(2024, 2, 2), D("3.50"), t(2024, 1, 1))]
+    lines = [(7, i, c, 6, d(2024, 3, 1), D(i), t(2024, 3, 2)) for i, c in ((2, 5), (2, 5), (1, 5), (3, None))]
+    later = [(6, 1, 8, 6, d(2024, 3, 1), D("9.00"), t(2024, 3, 9))]
+
+    def load(landed, lines):
+        feeds = [spark.createDataFrame(rows, schemas.LANDED_SALES) for rows in (landed, fix)]
+        consolidated.merge_sales(spark, *feeds, spark.createDataFrame(lines, schemas.UNNUMBERED_SALES), path)
+
+    def stored():
+        return sorted((r.sale_id, r.amount) for r in L.read_target(spark, path).collect())
+
+    want = [(10, D("3.50")), (13, D("1.00")), (14, D("2.00"))]
+    for _ in range(2):
+        load(landed, lines)
+        assert stored() == want
+    load(landed, lines + later)
+    assert stored() == [*want, (15, D("9.00"))]
+    with pytest.raises(ContractViolation):  # the feed has come to an id that a line was given
+        load([*landed, (13, 5, 6, d(2024, 3, 3), D("1.00"), t(2024, 3, 4))], lines)
+    assert stored() == [*want, (15, D("9.00"))]
+    assert [r.line_no for r in spark.read.parquet(L.quarantine_path(consolidated.lines_path(path))).collect()] == [3]
+
+
+def test_repair_frees_a_blocked_target(spark, monkeypatch):
+    # Made-up sales: 2 was loaded with a mistyped year and corrected later, 3 and 4 were missed since, 5 is still wrong.
+    path = f"{new_run_dir(spark, 'test_repair')}/sales"
+    landed = [(1, 5, 6, d(2024, 1, 31), D("3.00"), t(2024, 2, 1)), (1, 5, 6, d(2024, 1, 31), D("4.00"), t(2024, 2, 9)),
+              (2, 5, 6, d(2031, 2, 2), D("4.00"), t(2024, 2, 3)), (2, 5, 6, d(2024, 2, 2), D("4.00"), t(2024, 2, 4)),
+              (3, 5, 6, d(2024, 2, 9), D("1.00"), t(2024, 2, 9)), (3, None, 6, d(2024, 2, 9), D("1.00"), t(2024, 2, 10)),
+              (4, 5, 6, d(2024, 2, 20), D("1.00"), t(2024, 2, 20)), (5, 5, 6, d(2024, 2, 21), D("1.00"), t(2024, 2, 20))]
+    landed = spark.createDataFrame(landed, schemas.LANDED_SALES)
+    L.append_overlap(spark, landed.where("landed_at < '2024-02-04'").select(*L.COLUMNS), path)
+    append = repairs.append_rows
+    monkeypatch.setattr(repairs, "append_rows", lambda df, to, *a: append(df, to, *a) if to != path else 1 / 0)
+    with pytest.raises(ZeroDivisionError):  # stopped before the missed sales are appended
+        repairs.repair_blocked_append(spark, landed, path, d(2024, 2, 20))
+    monkeypatch.undo()
+    assert repairs.repair_blocked_append(spark, landed, path, d(2024, 2, 20)) == 3
+    assert repairs.repair_blocked_append(spark, landed, path, d(2024, 2, 20)) == 0
+    got = sorted((r.sale_id, r.sale_date, int(r.amount), r.recovered) for r in repairs.repaired_sales(spark, path).collect())
+    assert got == [(1, d(2024, 1, 31), 3, False), (2, d(2024, 2, 2), 4, True), (3, d(2024, 2, 9), 1, True), (4, d(2024, 2, 20), 1, True)]
+    assert [(r.sale_id, r.sale_date.year) for r in read_or_empty(spark, repairs.future_path(path), schemas.LOADED_SALES).collect()] == [(2, 2031)]
+
+
 def test_views_show_later_rows(spark):
     run = new_run_dir(spark, "test_views")
     sale = (1, 1, t(2024, 1, 1), "Lamp ", 2, D("1.50"), t(2024, 1, 1))
