@@ -4,8 +4,9 @@ Texts that agree in a whole band are compared in all pairs where few do.  In cro
 bands, those like the first one are linked to it.  Only pairs with one of the others
 are still missing there.  All are filed again under more and longer bands, which less
 similar texts seldom share, and these pairs are compared.  The same is done in bands
-that are crowded even then, but the others are compared with all.  So every pair that
-shares a band ends up in one connected group if it is similar.
+that are crowded even then, but the others are compared with all that no links connect
+them to yet.  So every pair that shares a band ends up in one connected group if it is
+similar.
 
 Bands that stand only once need no comparison.  A table of bits, of fixed size, tells
 them before anything is stored; once it is full, it costs speed, never results.
@@ -20,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.components import components
 from tallyspark.llm.tables import stored
 
 #: Texts that may share a band and still be compared in pairs.
@@ -90,18 +92,18 @@ def _tie(crowded: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> tupl
 
 
 def linked(pairs: DataFrame, crowded: DataFrame, file_again: Callable[[DataFrame, int], DataFrame],
-           verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
+           verified: Callable[[DataFrame], DataFrame], levels: int = len(LONGER)) -> DataFrame:
     """Verified links that connect all similar texts among what ``meet`` returned.
 
-    ``file_again`` takes ids and a level, and returns ``id, band`` rows of their
-    longer bands.  ``verified`` returns the similar ones of ``a, b`` pairs, stored.
+    ``file_again`` takes ids and a level below ``levels``, and returns ``id, band`` rows
+    of their longer bands, or of other keys that similar texts share.  ``verified`` returns the similar ones of ``a, b`` pairs, stored.
     """
     if crowded.isEmpty():
         return verified(pairs.distinct())
     links, members = _tie(crowded, verified)
     loose = stored(members.where("not tied").select("id").distinct(), "minhash-loose")
     level = 0
-    while level < len(LONGER) and not loose.isEmpty():
+    while level < levels and not loose.isEmpty():
         # Only bands that hold a loose member can have a missing pair.
         near_loose = members.join(members.where("not tied").select("band").distinct(), "band", "left_semi")
         more, crowded = meet(file_again(near_loose.select("id").distinct(), level))
@@ -111,6 +113,11 @@ def linked(pairs: DataFrame, crowded: DataFrame, file_again: Callable[[DataFrame
         near, members = _tie(crowded, verified)
         links, level = links.union(near), level + 1
         loose = stored(members.where("not tied").select("id").distinct(), "minhash-loose")
-    apart = members.where("not tied").select("band", F.col("id").alias("other"))
-    rest = apart.join(members, "band").where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-    return links.union(verified(pairs.union(rest).distinct())).distinct()
+    links = links.union(verified(pairs.distinct())).distinct()
+    if loose.isEmpty():
+        return links
+    groups = components(links.select("a", "b")).withColumnRenamed("node", "id")
+    grouped = stored(members.join(groups, "id", "left").select("band", "id", "tied", F.coalesce("root", "id").alias("root")), "minhash-groups")
+    apart = grouped.where("not tied").select("band", F.col("id").alias("other"), F.col("root").alias("other_root"))
+    rest = apart.join(grouped, (apart["band"] == grouped["band"]) & (F.col("root") != F.col("other_root")))
+    return links.union(verified(rest.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()))

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.bands import VALUES, linked, longer_bands, marked, meet, seen_twice
+from tallyspark.llm.bands import linked, marked, meet, seen_twice
+from tallyspark.llm.rare import rare_keys
 from tallyspark.llm.components import components
 from tallyspark.llm.tables import read_documents, row_slices, stored
 
@@ -35,7 +36,6 @@ PASSAGE, LINE = 0, 1
 
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(0, 2**63, (BANDS * BAND, 1), np.uint64) * np.uint64(2) + np.uint64(1)
-_MORE = _random.integers(0, 2**63, (VALUES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _TOP = np.uint64(2**64 - 1)
 
@@ -206,23 +206,15 @@ def near_links(distinct: DataFrame, shingles: Callable[[DataFrame], DataFrame])
     asked = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(crowded.select("id")).distinct()
     sets = stored(shingles(stored(asked, "paragraph-asked")), "paragraph-shingles")
 
-    def file_again(ids: DataFrame, level: int) -> DataFrame:
-        def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in row_slices(batches):
-                lists = batch.column(1)
-                flat, offsets = lists.flatten().to_numpy().view(np.uint64), lists.offsets.to_numpy()
-                values = np.minimum.reduceat(_MORE * flat, offsets[:-1] - offsets[0], axis=1).T
-                bands = longer_bands(values, level)
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), bands.shape[1])), pa.array(bands.ravel())], names=["id", "band"])
-
-        return sets.join(ids.withColumnRenamed("id", "key"), "key", "left_semi").select("key", "shingles").mapInArrow(file, "id long, band long")
+    def file_again(ids: DataFrame, _: int) -> DataFrame:
+        return rare_keys(sets.select(F.col("key").alias("id"), F.col("shingles").alias("items")).join(ids, "id", "left_semi"), SIMILARITY)
 
     def verified(pairs: DataFrame) -> DataFrame:
         left, right = (sets.select(F.col("key").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
         both = pairs.join(left, "a").join(right, "b").withColumn("same", F.size(F.array_intersect("of_a", "of_b")))
         return stored(both.where(F.col("same") >= SIMILARITY * F.size(F.array_union("of_a", "of_b"))).select("a", "b"), "paragraph-links")
 
-    return linked(pairs, crowded, file_again, verified)
+    return linked(pairs, crowded, file_again, verified, 1)
 
 
 def shared_paragraphs(docs: DataFrame) -> DataFrame:
