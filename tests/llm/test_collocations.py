@@ -55,6 +55,23 @@ def test_same_as_brute_force_also_with_cut_tries(spark, monkeypatch, limit):
     assert sorted(map(tuple, got.collect())) == brute(rows, 5, 40)
 
 
+def test_rare_phrases_are_not_spelled_out(spark, monkeypatch):
+    counted, count = [], collocations.count_phrases
+
+    def record(docs, lengths, *known):
+        counted.append((lengths, count(docs, lengths, *known)))
+        return counted[-1][1]
+
+    monkeypatch.setattr(collocations, "count_phrases", record)
+    draw = random.Random(2)
+    words = [f"word{i}" for i in range(200)]
+    rows = [("en", "new york city " + " ".join(draw.choices(words, k=50)), 1, 2) for _ in range(400)]
+    collocations.frequent_phrases(spark.createDataFrame(rows, SCHEMA))
+    phrases = [row for lengths, found in counted if lengths != [1] for row in found.collect()]
+    assert {"new york", "york city", "new york city"} <= {row["phrase"] for row in phrases}
+    assert sum(row["n"] < 30 for row in phrases) < 20
+
+
 def test_given_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     got = collocations.collocation_report(spark, f"{data_root}/odd")
