@@ -194,8 +194,26 @@ def filed_pieces(texts: DataFrame) -> DataFrame:
     return texts.select("text_id", "data").mapInArrow(cut, "key long, piece binary, places array<long>")
 
 
+def _joined(found: np.ndarray) -> pd.DataFrame:
+    """One ``text_id, spans`` row a text, from rows of text id, start and end, with touching spans joined."""
+    text_id, low, high = found[np.lexsort((found[:, 1], found[:, 0]))].T
+    other = np.concatenate([[True], text_id[1:] != text_id[:-1]])[:len(text_id)]
+    apart = np.cumsum(other) * (high.max(initial=0) + 1)  # puts the texts one after another
+    reach = np.maximum.accumulate(apart + high)
+    begins = np.flatnonzero(np.concatenate([[True], (apart + low)[1:] > reach[:-1]])[:len(text_id)])
+    ends = np.append(begins[1:], len(text_id))[:len(begins)] - 1
+    spans = np.column_stack([low[begins], (reach - apart)[ends]])
+    first = np.flatnonzero(other[begins])
+    lists = np.split(spans.ravel(), 2 * first[1:]) if len(first) else []
+    return pd.DataFrame({"text_id": text_id[begins][first], "spans": pd.Series(lists, dtype=object)})
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """Spans ``text_id, low, high`` of bytes that repeated strings cover, from ``text_id, data`` rows; they may overlap."""
+    """Bytes that repeated strings cover, as ``text_id, spans`` from ``text_id, data`` rows.
+
+    ``spans`` lists start and end of each span in turn.  A text has one row for each
+    shard that found any, and spans of different rows may overlap.
+    """
     def match(part: pd.DataFrame) -> pd.DataFrame:
         places: dict[bytes, list[np.ndarray]] = {}
         for piece, where in zip(part["piece"], part["places"]):
@@ -214,11 +232,11 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
             edges = np.flatnonzero(np.diff(np.concatenate([[False], marks, [False]]).astype(np.int8)))
             for a, b in zip(edges[::2], edges[1::2]):
                 found.append(np.column_stack([where[:, 0], where[:, 1] + a, where[:, 1] + b + LENGTH - 1]))
-        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 3), np.int64), columns=["text_id", "low", "high"])
+        return _joined(np.concatenate([np.zeros((0, 3), np.int64), *found]))
 
     volume = texts.agg(F.sum(F.length("data"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("key"), F.lit(max(1, volume // SHARD_BYTES)))
-    return filed_pieces(texts).groupBy(shard.alias("shard")).applyInPandas(match, "text_id long, low long, high long")
+    return filed_pieces(texts).groupBy(shard.alias("shard")).applyInPandas(match, "text_id long, spans array<long>")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -230,14 +248,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     data = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("text_id"), data.alias("data"))
-    spans = repeated_spans(texts).groupBy("text_id").agg(F.collect_list(F.array("low", "high")).alias("spans"))
+    spans = repeated_spans(texts).groupBy("text_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
     def remove(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(parts):
             runs, kept = [], []
             for data, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 merged: list[list[int]] = []
-                for low, high in sorted(spans or []):
+                for low, high in sorted(zip(spans[::2], spans[1::2])) if spans else ():
                     if merged and low <= merged[-1][1]:
                         merged[-1][1] = max(merged[-1][1], high)
                     else:
