@@ -3,9 +3,9 @@
 Texts that agree in a whole band are compared in all pairs where few do.  In crowded
 bands, those like the first one are linked to it.  Only pairs with one of the others
 are still missing there.  All are filed again under more and longer bands, which less
-similar texts seldom share, and these pairs are compared.  The same is done in bands
-that are crowded even then, but the others are compared with all that no links connect
-them to yet.  So every pair that shares a band ends up in one connected group if it is
+similar texts seldom share, or other keys, and these pairs are compared.  The same is
+done in bands that are crowded even then; after the last keys, the others are compared
+with all that no links connect them to yet.  So every pair that shares a band ends up in one connected group if it is
 similar.
 
 Bands that stand only once need no comparison.  A table of bits, of fixed size, tells
@@ -51,8 +51,13 @@ def longer_bands(values: np.ndarray, level: int) -> np.ndarray:
 
 
 def meet(banded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All pairs ``a, b`` that share a band with few others, and the rows of crowded bands, from ``id, band`` rows."""
-    sizes = banded.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    """All pairs ``a, b`` that share a band with few others, and the rows of crowded bands, from distinct ``id, band`` rows.
+
+    Of bands with the same members, one is kept; two hashes of the members tell them.
+    """
+    members = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"members_{i}") for i in range(2)]
+    sizes = banded.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n"), *members).where("n > 1")
+    sizes = sizes.groupBy("first", "n", "members_0", "members_1").agg(F.min("band").alias("band"))
     met = stored(banded.join(sizes, "band").select("id", "band", "first", "n"), "minhash-bands")
     few = met.where(F.col("n") <= PAIRED)
     pairs = few.select("band", F.col("id").alias("a")).join(few.select("band", F.col("id").alias("b")), "band").where("a < b")
@@ -87,7 +92,7 @@ def _tie(crowded: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> tupl
     """Links to the first member of each crowded band, and the band rows with ``tied``, whether that joins them."""
     near = verified(crowded.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
     tied = near.select(F.col("a").alias("first"), F.col("b").alias("id"), F.lit(True).alias("tied"))
-    rows = crowded.join(tied, ["first", "id"], "left").select("band", "id", F.coalesce("tied", F.col("id") == F.col("first")).alias("tied"))
+    rows = crowded.join(tied, ["first", "id"], "left").select("band", "first", "id", F.coalesce("tied", F.col("id") == F.col("first")).alias("tied"))
     return near, stored(rows, "minhash-bands")
 
 
@@ -95,8 +100,9 @@ def linked(pairs: DataFrame, crowded: DataFrame, file_again: Callable[[DataFrame
            verified: Callable[[DataFrame], DataFrame], levels: int = len(LONGER)) -> DataFrame:
     """Verified links that connect all similar texts among what ``meet`` returned.
 
-    ``file_again`` takes ids and a level below ``levels``, and returns ``id, band`` rows
-    of their longer bands, or of other keys that similar texts share.  ``verified`` returns the similar ones of ``a, b`` pairs, stored.
+    ``file_again`` takes ``crowd, id`` rows and a level below ``levels``, and returns ``id, band``
+    rows of longer bands, or of other keys that connect similar texts.  Texts that shared a crowded
+    band share a ``crowd``, and may have several.  ``verified`` returns the similar ones of ``a, b`` pairs, stored.
     """
     if crowded.isEmpty():
         return verified(pairs.distinct())
@@ -106,7 +112,7 @@ def linked(pairs: DataFrame, crowded: DataFrame, file_again: Callable[[DataFrame
     while level < levels and not loose.isEmpty():
         # Only bands that hold a loose member can have a missing pair.
         near_loose = members.join(members.where("not tied").select("band").distinct(), "band", "left_semi")
-        more, crowded = meet(file_again(near_loose.select("id").distinct(), level))
+        more, crowded = meet(file_again(near_loose.select(F.col("first").alias("crowd"), "id").distinct(), level))
         one = more.join(loose.select(F.col("id").alias("a")), "a", "left_semi").select("a", "b")
         other = more.join(loose.select(F.col("id").alias("b")), "b", "left_semi").select("a", "b")
         pairs = pairs.union(one).union(other)

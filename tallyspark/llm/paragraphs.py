@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.bands import linked, marked, meet, seen_twice
-from tallyspark.llm.rare import rare_keys
+from tallyspark.llm.rare import difference_keys, rare_keys
 from tallyspark.llm.components import components
 from tallyspark.llm.tables import read_documents, row_slices, stored
 
@@ -31,6 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Four bands of two find a pair of similarity 0.8 with probability 0.983.
 BANDS, BAND = 4, 2
+#: How often crowded passages are filed again: by their rarest shingles, then by how they differ from their crowd.
+LEVELS = 3
 #: Kinds of units; only those of one kind are compared.
 PASSAGE, LINE = 0, 1
 
@@ -206,15 +208,16 @@ def near_links(distinct: DataFrame, shingles: Callable[[DataFrame], DataFrame])
     asked = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(crowded.select("id")).distinct()
     sets = stored(shingles(stored(asked, "paragraph-asked")), "paragraph-shingles")
 
-    def file_again(ids: DataFrame, _: int) -> DataFrame:
-        return rare_keys(sets.select(F.col("key").alias("id"), F.col("shingles").alias("items")).join(ids, "id", "left_semi"), SIMILARITY)
+    def file_again(crowds: DataFrame, level: int) -> DataFrame:
+        items = sets.select(F.col("key").alias("id"), F.col("shingles").alias("items"))
+        return difference_keys(crowds, items, SIMILARITY) if level else rare_keys(items.join(crowds, "id", "left_semi"), SIMILARITY)
 
     def verified(pairs: DataFrame) -> DataFrame:
         left, right = (sets.select(F.col("key").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
         both = pairs.join(left, "a").join(right, "b").withColumn("same", F.size(F.array_intersect("of_a", "of_b")))
         return stored(both.where(F.col("same") >= SIMILARITY * F.size(F.array_union("of_a", "of_b"))).select("a", "b"), "paragraph-links")
 
-    return linked(pairs, crowded, file_again, verified, 1)
+    return linked(pairs, crowded, file_again, verified, LEVELS)
 
 
 def shared_paragraphs(docs: DataFrame) -> DataFrame:
